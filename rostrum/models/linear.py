@@ -1,0 +1,21 @@
+"""Applying a table of per-feature weights to rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rostrum.operators.encoding import align_inputs, with_level_values
+from rostrum.settings import CATEGORIES
+
+
+def with_weighted_sum(rows: DataFrame, features: DataFrame, weight: Column, name: str) -> DataFrame:
+    """Add the column ``name``: the sum over a row's features of value times ``weight``.
+
+    ``weight`` is an expression over ``features``, a manifest with further columns. The few
+    numeric weights become literals. Level weights are joined, so there may be any number.
+    """
+    numeric = features.where(F.col("level").isNull()).select("feature_index", "feature", weight)
+    factors = {feature: factor for _, feature, factor in sorted(numeric.collect())}
+    terms = [F.col(feature) * factor for feature, factor in factors.items()]
+    terms += [F.zeroifnull(f"{category}_weight") for category in CATEGORIES]
+    weighted = with_level_values(align_inputs(rows, list(factors)), features, weight, "_weight")
+    return weighted.select(*rows.columns, sum(terms).alias(name))

@@ -1,0 +1,119 @@
+"""The logistic fit for more features than fit into one broadcast vector.
+
+Coefficients, gradients and search directions are columns of a table with one row per feature.
+An iteration of preconditioned conjugate gradients is one aggregation from rows to features and
+one set of joins back, so no machine ever holds more than its share of the model.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rostrum.functions.scores import sigmoid
+from rostrum.models.linear import with_weighted_sum
+from rostrum.operators.encoding import feature_values, numeric_names
+from rostrum.settings import CATEGORIES, LABEL
+from rostrum.sources.scratch import RollingTable
+
+INTERCEPT = "_intercept"
+INTERCEPT_INDEX = -1
+# The fit ends when the objective is expected to fall by less than this per row.
+TOLERANCE = 1e-8
+LINE_SEARCH_STEPS = 20
+
+
+def solve_with_joins(
+    rows: DataFrame, features: DataFrame, max_iterations: int
+) -> tuple[DataFrame, float]:
+    """``(feature_index, coefficient)`` and the intercept, for weighted rows and scaled features."""
+    numeric = numeric_names(features)
+    n, *means = rows.agg(F.count("*"), *map(F.avg, numeric)).first()
+    # Centring the numeric features only moves the intercept, and speeds up convergence.
+    centred = [(F.col(name) - mean).alias(name) for name, mean in zip(numeric, means)]
+    rows = rows.select(LABEL, "weight", *CATEGORIES, *centred)
+    rows = rows.withColumns({INTERCEPT: F.lit(1.0), "margin": F.lit(0.0)})
+    state = _initial_state(features)
+
+    row_table, state_table = RollingTable(), RollingTable()
+    gradient, descent, direction = F.col("gradient"), F.col("descent"), F.col("direction")
+    last_progress = None
+    for _ in range(max_iterations):
+        state = state_table.advance(_with_gradient(state, rows, [INTERCEPT, *numeric]))
+        progress, overlap = state.agg(
+            -F.sum(gradient * descent), -F.sum(F.col("last_gradient") * descent)
+        ).first()
+        if progress <= TOLERANCE * n:
+            break
+        momentum = max(0.0, (progress - overlap) / last_progress) if last_progress else 0.0
+        last_progress = progress
+        state = state.withColumn("direction", descent + momentum * direction)
+        rows = row_table.advance(with_weighted_sum(rows, state, direction / F.col("scale"), "move"))
+        step = _line_search(rows, state)
+        state = state.withColumn("coefficient", F.col("coefficient") + step * direction)
+        rows = rows.withColumn("margin", F.col("margin") + step * F.col("move")).drop("move")
+
+    unscaled = F.col("coefficient") / F.col("scale")
+    slopes = dict(state.where(F.col("level").isNull()).select("feature", unscaled).collect())
+    intercept = slopes[INTERCEPT] - sum(slopes[name] * mean for name, mean in zip(numeric, means))
+    return state.where(_penalty() == 1).select("feature_index", "coefficient"), intercept
+
+
+def _penalty() -> Column:
+    return (F.col("feature_index") != INTERCEPT_INDEX).cast("int")
+
+
+def _initial_state(features: DataFrame) -> DataFrame:
+    intercept = features.sparkSession.range(1, numPartitions=1).select(
+        F.lit(INTERCEPT_INDEX).alias("feature_index"),
+        F.lit(INTERCEPT).alias("feature"),
+        F.lit(1.0).alias("scale"),
+    )
+    zeros = dict.fromkeys(["coefficient", "gradient", "direction"], F.lit(0.0))
+    return features.unionByName(intercept, allowMissingColumns=True).withColumns(zeros)
+
+
+def _loss_derivatives(margin: Column) -> tuple[Column, Column]:
+    p = sigmoid(margin)
+    return F.col("weight") * (p - F.col(LABEL)), F.col("weight") * p * (1 - p)
+
+
+def _with_gradient(state: DataFrame, rows: DataFrame, numeric: list[str]) -> DataFrame:
+    """Add each feature's new ``gradient``, and the ``descent`` that is best for it alone."""
+    slope, curvature = _loss_derivatives(F.col("margin"))
+    rows = rows.withColumns({"slope": slope, "curvature": curvature})
+    value, scale = F.col("value"), F.col("scale")
+    sums = (
+        feature_values(rows, numeric, ["slope", "curvature"])
+        .groupBy("feature")
+        .agg(
+            F.sum(F.col("slope") * value).alias("slope"),
+            F.sum(F.col("curvature") * value * value).alias("curvature"),
+        )
+    )
+    gradient = F.zeroifnull("slope") / scale + _penalty() * F.col("coefficient")
+    descent = -gradient / (F.zeroifnull("curvature") / (scale * scale) + _penalty())
+    return (
+        state.withColumn("last_gradient", F.col("gradient"))
+        .join(sums, "feature", "left")
+        .withColumns({"gradient": gradient, "descent": descent})
+        .drop("slope", "curvature")
+    )
+
+
+def _line_search(rows: DataFrame, state: DataFrame) -> float:
+    """The step along ``direction`` that minimises the objective, by bracketed Newton steps."""
+    penalised = _penalty() * F.col("direction")
+    penalty_slope, penalty_curvature = state.agg(
+        F.sum(penalised * F.col("coefficient")), F.sum(penalised * F.col("direction"))
+    ).first()
+    move = F.col("move")
+    step, low, high = 0.0, float("-inf"), float("inf")
+    for _ in range(LINE_SEARCH_STEPS):
+        first, second = _loss_derivatives(F.col("margin") + step * move)
+        slope, curvature = rows.agg(F.sum(first * move), F.sum(second * move * move)).first()
+        slope += penalty_slope + step * penalty_curvature
+        change = -slope / (curvature + penalty_curvature)
+        if abs(change) <= 0.1 * abs(step):
+            return step + change
+        low, high = (step, high) if slope < 0 else (low, step)
+        step = step + change if low < step + change < high else (low + high) / 2
+    return step
