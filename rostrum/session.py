@@ -42,5 +42,6 @@ def run_concurrently(
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need no install."""
+    """Send a module's functions along with the tasks that call them, so that executors need no
+    copy of this package. Such functions must be imported by name, not through their module."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

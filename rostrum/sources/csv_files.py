@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rostrum.functions.parsing import NULL_TOKEN, parse_as
 from rostrum.sources.schemas import Schema, require_columns
@@ -35,9 +36,13 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = T
     large files that have none; tables without text columns are always split.
     """
     multiline = multiline and "string" in schema.values()
-    text = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    text = text.toDF(*map(snake_case, text.columns))
-    require_columns(text.columns, schema, f"the header of {path}")
+    reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False)
+    header = reader.csv(path).columns
+    require_columns(map(snake_case, header), schema, f"the header of {path}")
+    # Spark invents a name for an unnamed column, but checks headers as if it were null.
+    names = [NULL_TOKEN if name == f"_c{i}" else name for i, name in enumerate(header)]
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    text = reader.schema(as_text).csv(path).toDF(*map(snake_case, header))
     return text.select(*(parse_as(F.col(name), kind).alias(name) for name, kind in schema.items()))
 
 

@@ -56,10 +56,10 @@ def read_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_best_results(
-    results: DataFrame, races: DataFrame, folder: str, interval: str | None = None
+    results: DataFrame, tables: Tables, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the best result per season, round and driver, with the number of rows seen."""
-    scheduled = scheduled_results(results, races).select(*RANKED_COLUMNS, "recorded_at")
+    scheduled = scheduled_results(results, tables.races).select(*RANKED_COLUMNS, "recorded_at")
     table = UpsertTable(results.sparkSession, f"{folder}/table", ENTRY_KEY)
     return start_batches(best_results(scheduled, n_seen=F.count("*")), table.commit, folder, interval)
 
@@ -71,7 +71,7 @@ def read_best_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_driver_form(
     results: DataFrame,
-    races: DataFrame,
+    tables: Tables,
     folder: str,
     interval: str | None = None,
     length: int = FormSettings.length,
@@ -92,7 +92,7 @@ def start_driver_form(
         history = F.collect_list(F.struct(*RANKED_COLUMNS))
         table.commit(current_form(entries, "driver_id", length, history=history), batch)
 
-    placed = placed_results(results, races).select(*RANKED_COLUMNS)
+    placed = placed_results(results, tables.races).select(*RANKED_COLUMNS)
     return start_batches(placed, update, folder, interval)
 
 

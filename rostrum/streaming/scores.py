@@ -30,6 +30,21 @@ WEEK_KEY = ("model", "week_start")
 SWEEP_KEY = ("model", "threshold")
 
 
+def _join_side(rows: DataFrame, id_column: str, time_column: str) -> DataFrame:
+    """Each row that can pair, once, with its time in microseconds.
+
+    The join columns are made non-nullable outright. Spark would infer that only in batches in
+    which this side has rows, and then reject its own stored state after a restart.
+    """
+    joined_on = [*STARTER_KEY, time_column]
+    return (
+        rows.where(all_present(joined_on))
+        .withColumn(time_column, F.unix_micros(time_column))
+        .withColumns({name: F.coalesce(name, F.lit(0)) for name in joined_on})
+        .dropDuplicates([id_column])
+    )
+
+
 def start_labelling(
     scores: DataFrame,
     results: DataFrame,
@@ -41,19 +56,13 @@ def start_labelling(
 
     Either side may arrive first.
     """
-    scores = (
-        scores.where(has_probability() & all_present(STARTER_KEY))
-        .select("score_id", "model", *STARTER_KEY, "p", "scored_at")
-        .dropDuplicates(["score_id"])
-    )
-    results = (
-        results.where(all_present([*STARTER_KEY, "position_order"]))
-        .select("result_id", *STARTER_KEY, finished_in_top().alias(LABEL), "recorded_at")
-        .dropDuplicates(["result_id"])
-    )
-    delay = F.unix_micros("recorded_at") - F.unix_micros("scored_at")
+    scores = scores.where(has_probability()).select("score_id", "model", *STARTER_KEY, "p", "scored_at")
+    results = results.where(F.isnotnull("position_order")).withColumn(LABEL, finished_in_top())
+    results = results.select("result_id", *STARTER_KEY, LABEL, "recorded_at")
+    delay = F.col("recorded_at") - F.col("scored_at")
     pairs = (
-        scores.join(results, list(STARTER_KEY))
+        _join_side(scores, "score_id", "scored_at")
+        .join(_join_side(results, "result_id", "recorded_at"), list(STARTER_KEY))
         .where(delay.between(0, horizon // timedelta(microseconds=1)))
         .select("score_id", "result_id", "model", *STARTER_KEY, "p", LABEL)
         .withColumn("squared_error", squared_error("p", LABEL))
