@@ -8,27 +8,27 @@ from pyspark.sql import functions as F
 # How the source files mark a missing value.
 NULL_TOKEN = r"\N"
 
-# Spark's casts also take '3d', 'NaN' and hexadecimal, so text is matched first.
+# Spark's casts also take '3d', 'NaN' and hexadecimal, and fail slowly, so text is matched first.
 DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
-NON_ZERO_MANTISSA = r"\A[^eE1-9]*+[1-9]"
+ZERO = r"\A\s*+[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
 def parse_double(text: Column) -> Column:
     """A finite ASCII decimal with optional sign, fraction, exponent and outer white space."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL) & (F.abs(number) <= sys.float_info.max), number)
+    number = F.when(text.rlike(DECIMAL), text).cast("double")
+    return F.when(F.abs(number) <= sys.float_info.max, number)
 
 
 def parse_whole(text: Column, kind: str = "int") -> Column:
     """A decimal that is whole and fits the integer type ``kind``; '3.0' and '3e0' are 3."""
-    number = parse_double(text)
     # A double cannot hold every BIGINT, so it only screens the text for the exact decimal type.
-    exact = text.try_cast("decimal(38, 18)")
+    in_reach = F.abs(F.when(text.rlike(DECIMAL), text).cast("double")).between(1.0, 1e19)
+    exact = F.when(in_reach, text).cast("decimal(38, 18)")
     return (
         F.when(text.rlike(INTEGER), text.try_cast(kind))
-        .when(F.abs(number).between(1.0, 1e19), F.when(exact % 1 == 0, exact.try_cast(kind)))
-        .when((number == 0) & ~text.rlike(NON_ZERO_MANTISSA), F.lit(0).cast(kind))
+        .when(text.rlike(ZERO), F.lit(0).cast(kind))
+        .when(exact % 1 == 0, exact.try_cast(kind))
     )
 
 

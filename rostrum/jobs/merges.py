@@ -92,7 +92,7 @@ def backfill_labels(table: UpsertTable, results: DataFrame) -> DataFrame:
     )
     scores = table.read()
     audit = materialize(
-        lookup(scores.withColumnRenamed("y", "logged_y"), labels, STARTER_KEY)
+        lookup(scores.withColumnRenamed("y", "logged_y"), labels, STARTER_KEY, like=scores)
         .withColumns({"y": F.coalesce(final, logged), "action": action})
         .drop("final_y")
     )

@@ -11,35 +11,37 @@ from rostrum.settings import ENTRY_KEY
 Order = Sequence[Column | str]
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Order, **totals: Column) -> DataFrame:
-    """The first row of each key in ascending ``order``, plus aggregates over all its rows."""
-    return _keep(F.min_by, rows, key, order, totals)
+def keep_top(rows: DataFrame, key: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
+
+    Spark plans the filter as a group limit, which trims each partition before the shuffle.
+    """
+    # Keys go from coarse to fine, and a sort is fastest when its first column tells rows apart.
+    number = F.row_number().over(Window.partitionBy(*reversed(key)).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Order, **totals: Column) -> DataFrame:
-    """The last row of each key in ascending ``order``, plus aggregates over all its rows."""
-    return _keep(F.max_by, rows, key, order, totals)
+def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
+    """The last ``count`` rows of each key, in the ascending order of the named columns."""
+    return keep_top(rows, key, [F.desc(name) for name in order], count, "_rank").drop("_rank")
 
 
-def _keep(choose, rows: DataFrame, key: Sequence[str], order: Order, totals: dict) -> DataFrame:
+def keep_first(rows: DataFrame, key: Sequence[str], order: Order, **totals: Column) -> DataFrame:
+    """The first row of each key in ascending ``order``, plus aggregates over all its rows.
+
+    Totals and streams need the choice to be an aggregate; otherwise the group limit is faster.
+    """
     values = [name for name in rows.columns if name not in key and name not in totals]
-    kept = choose(F.struct(*values), F.struct(*order)).alias("_kept")
+    if not totals and not rows.isStreaming:
+        return keep_top(rows, key, order, 1, "_rank").select(*key, *values)
+    kept = F.min_by(F.struct(*values), F.struct(*order)).alias("_kept")
     return (
-        rows.groupBy(*key)
+        rows.groupBy(*reversed(key))
         .agg(kept, *(total.alias(name) for name, total in totals.items()))
         .select(*key, "_kept.*", *totals)
     )
 
 
-def keep_top(rows: DataFrame, key: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
-
-    Spark plans the filter as a group limit, which trims each partition before the shuffle.
-    """
-    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn(rank, number).where(F.col(rank) <= count)
-
-
 def result_priority(columns: Collection[str]) -> list[Column]:
     """Better place, then more points, then lower result id. Absent columns are skipped."""
     terms = {

@@ -32,7 +32,8 @@ def finished_in_top(places: int = PODIUM_PLACES) -> Column:
 
 def scheduled_results(results: DataFrame, races: DataFrame) -> DataFrame:
     """Every result with the columns of its race, and NaN points as null."""
-    return lookup(results.withColumn("points", nan_to_null("points")), races, "race_id")
+    scheduled = lookup(results, races, "race_id", like=results)
+    return scheduled.withColumn("points", nan_to_null("points"))
 
 
 def placed_results(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ def best_qualifying_positions(qualifying: DataFrame) -> DataFrame:
     return runs.groupBy(*STARTER_KEY).agg(F.min("position").alias("qpos"))
 
 
-def with_qpos(rows: DataFrame, qualifying: DataFrame) -> DataFrame:
-    """Add ``qpos``, null for a starter without a qualifying position."""
-    return lookup(rows, best_qualifying_positions(qualifying), STARTER_KEY)
+def with_qpos(rows: DataFrame, qualifying: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add ``qpos``, null for a starter without a qualifying position. See ``lookup`` for ``like``."""
+    return lookup(rows, best_qualifying_positions(qualifying), STARTER_KEY, like=like)
 
 
 def with_names(rows: DataFrame, tables: Tables) -> DataFrame:
@@ -70,7 +71,7 @@ def with_team_name(rows: DataFrame, constructors: DataFrame) -> DataFrame:
 def join_entries(tables: Tables) -> DataFrame:
     """The entry table: one row per placed result, with its context from all six sources."""
     results = placed_results(tables.race_results, tables.races)
-    entries = with_names(with_qpos(results, tables.qualifying), tables)
+    entries = with_names(with_qpos(results, tables.qualifying, like=tables.race_results), tables)
     return entries.withColumn("position", parse_whole(F.col("position"))).select(*ENTRIES)
 
 
@@ -91,7 +92,7 @@ def clean_results(results: DataFrame, races: DataFrame) -> DataFrame:
 
 def race_entries(tables: Tables) -> DataFrame:
     """The cleaned entries of the main races."""
-    return clean_results(tables.race_results, tables.races)
+    return clean_results(tables.race_results, tables.calendar)
 
 
 def described_entries(tables: Tables) -> DataFrame:

@@ -45,9 +45,8 @@ def build_features(entries: DataFrame, form: FormSettings = FormSettings()) -> D
 
 def upcoming_races(races: DataFrame, results: DataFrame) -> DataFrame:
     """The races with a place in the calendar but no result at all."""
-    scheduled = races.select("race_id", "year", "round", "circuit_id")
     finished = results.select("race_id").distinct()
-    return scheduled.where(all_present(["year", "round"])).join(finished, "race_id", "left_anti")
+    return races.where(all_present(["year", "round"])).join(finished, "race_id", "left_anti")
 
 
 def qualified_starters(qualifying: DataFrame, races: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rostrum.operators.dedupe import keep_top
+from rostrum.operators.dedupe import keep_last
 from rostrum.operators.joins import lookup
 from rostrum.operators.ordered import WindowColumns, over_recent_rows
 from rostrum.settings import CHRONOLOGY, FORM_FEATURES, LABEL, FormSettings
@@ -106,8 +106,7 @@ def form_features(form: DataFrame, columns: Sequence[str] = FORM_FEATURES) -> Da
 
 def latest_entries(entries: DataFrame, group: Sequence[str], length: int) -> DataFrame:
     """The last ``length`` entries of each group."""
-    newest_first = [F.desc(name) for name in CHRONOLOGY]
-    return keep_top(entries, group, newest_first, length, "_age").drop("_age")
+    return keep_last(entries, group, CHRONOLOGY, length)
 
 
 def current_form(

@@ -3,32 +3,75 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY_HASH = "_key_hash"
+from rostrum.session import fits_broadcast, shuffle_partitions
+from rostrum.settings import SEED
+
+SALT = "_salt"
+# Hot keys are looked for in this share of the rows. Any beyond the limit are left to Spark.
+SAMPLE_SHARE = 0.01
+MIN_SAMPLED_ROWS = 100
+MAX_SALTED_KEYS = 200
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, in which any key may be hot, to a ``table`` with one row per key.
+    """Join ``rows``, in which any key may be hot, to a ``table`` with one or a few rows per key.
+
+    Null keys never match. The table is broadcast if its size is within the session's limit.
+    Otherwise both sides are shuffled, and Spark splits hot partitions over many tasks.
 
-    Null keys never match. There is no broadcast hint: Spark broadcasts the table if its size is
-    under the session's limit, and otherwise shuffles both sides and splits each hot partition
-    over many tasks. It only splits shuffles that belong to the join alone, not one shared with
-    a neighbouring aggregate or window. Joining on the key's hash as well rules out that sharing.
+    Spark judges a partition by its compressed size, so it can overlook a key made hot by copies
+    of one row. ``like`` names stored rows whose keys are spread like those of ``rows``. The hot
+    keys in a sample of them are salted outright.
     """
     key = [key] if isinstance(key, str) else list(key)
-    types = dict(table.dtypes)
-    key_hash = F.hash(*(F.col(name).try_cast(types[name]) for name in key))
-    joined = rows.withColumn(KEY_HASH, key_hash).join(
-        table.withColumn(KEY_HASH, key_hash), [*key, KEY_HASH], how
-    )
+    if fits_broadcast(table):
+        joined = rows.join(F.broadcast(table), key, how)
+    else:
+        salted_rows, salted_table = _with_salt(rows, table, key, like)
+        joined = salted_rows.join(salted_table, [*key, SALT], how)
     added = [name for name in table.columns if name not in key] if how in ("left", "inner") else []
     return joined.select(*rows.columns, *added)
 
 
+def _with_salt(
+    rows: DataFrame, table: DataFrame, key: list[str], like: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a further join column: the key's hash, varied by task for hot keys.
+
+    Even unvaried it has a use. Spark only splits a shuffle that belongs to the join alone, and
+    the further column keeps an aggregate or window on the same key from sharing it.
+    """
+    types = dict(table.dtypes)
+    key_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
+    tasks = shuffle_partitions(rows.sparkSession)
+    hot = [] if like is None or like.isStreaming else _hot_values(like, key_hash, tasks)
+    if not hot:
+        return rows.withColumn(SALT, key_hash), table.withColumn(SALT, key_hash)
+    spread = F.when(key_hash.isin(hot), tasks).otherwise(1)
+    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
+    return (
+        rows.withColumn(SALT, key_hash.bitwiseXOR(F.spark_partition_id() % spread)),
+        copies.withColumn(SALT, key_hash.bitwiseXOR(F.col(SALT))),
+    )
+
+
+def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
+    """The values that would fill at least half a task on their own."""
+    counts = rows.sample(SAMPLE_SHARE, seed=SEED).rollup(value.alias("value")).count()
+    top = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
+    enough = max(top.pop(None, 0) / (2 * tasks), MIN_SAMPLED_ROWS)
+    return [candidate for candidate, count in top.items() if count >= enough]
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

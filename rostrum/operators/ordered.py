@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rostrum.operators.dedupe import Order, keep_top
+from rostrum.operators.dedupe import Order, keep_last
+from rostrum.session import shuffle_partitions
 from rostrum.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -24,7 +25,8 @@ def slice_by_range(rows: DataFrame, order: Order) -> DataFrame:
 
     Spark samples the bounds, so the result is stored to give every reader the same slices.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(
@@ -66,7 +68,7 @@ def over_recent_rows(
     ``order`` must have no ties within a group.
     """
     sliced = slice_by_range(rows, [*group, *order])
-    tails = keep_top(sliced, [*group, SLICE], [F.desc(name) for name in order], reach, "_age")
+    tails = keep_last(sliced, [SLICE, *group], order, reach)
     # A slice can be shorter than the reach, so one row may be needed by several later slices.
     following = Window.partitionBy(*group).orderBy(*order).rowsBetween(1, reach)
     readers = F.array_remove(F.collect_set(SLICE).over(following), F.col(SLICE))
@@ -86,6 +88,7 @@ def _over_slices(
     return (
         sliced.withColumn(CARRIED, F.lit(False))
         .unionByName(carried.withColumn(CARRIED, F.lit(True)), allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
         .withColumns(dict(columns(window)))
         .where(~F.col(CARRIED))
         .drop(SLICE, CARRIED)

@@ -49,7 +49,8 @@ def per_team_report(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = race_entries(tables).where(in_split("test"))
     outcomes = entries.select(*STARTER_KEY, "constructor_id", F.col(LABEL).alias("y"))
     scores = tables.score_log.where(has_probability()).select("model", *STARTER_KEY, "p")
-    report = evaluate(lookup(scores, outcomes, STARTER_KEY, "inner"), ["model", "constructor_id"])
+    judged = lookup(scores, outcomes, STARTER_KEY, "inner", like=scores)
+    report = evaluate(judged, ["model", "constructor_id"])
     named = with_team_name(report.where(F.col("n") >= MIN_GROUP_SIZE), tables.constructors)
     return named.select("model", "constructor_id", "constructor_name", "n", *QUALITY)
 
@@ -57,12 +58,12 @@ def per_team_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def errors_by_finish_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each model's test error falls on breakdowns, crashes and other endings."""
     tables = Tables(spark, data_dir)
-    ranked = ["result_id", "position_order", "points"]
-    results = best_results(tables.race_results.select(*STARTER_KEY, *ranked, "status_id"), STARTER_KEY)
-    endings = results.where(F.isnotnull("status_id")).drop(*ranked)
+    results = best_results(tables.race_results, STARTER_KEY)
+    endings = results.where(F.isnotnull("status_id")).select(*STARTER_KEY, "status_id")
+    scores = usable_scores(tables.score_log, "test")
     selected, positive = F.col("p") >= DECISION_THRESHOLD, F.col("y") == 1
     errors = (
-        lookup(usable_scores(tables.score_log, "test"), endings, STARTER_KEY, "inner")
+        lookup(scores, endings, STARTER_KEY, "inner", like=scores)
         .groupBy("model", "status_id")
         .agg(
             F.count("*").alias("n"),

@@ -129,7 +129,7 @@ def latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def upcoming_race_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the drivers who have qualified for a race that has no results yet."""
     tables = Tables(spark, data_dir)
-    races = upcoming_races(tables.races, tables.race_results)
+    races = upcoming_races(tables.calendar, tables.race_results)
     starters = materialize(qualified_starters(tables.qualifying, races))
     history = race_entries(tables).select(*HISTORY_COLUMNS)
     timelines = {entity: form_timeline(history, entity) for entity in ENTITIES}

@@ -45,7 +45,7 @@ def upsert_entries(
     stored = UpsertTable(spark, scratch_folder(spark, "entries"), ENTRY_KEY)
     for batch in batches:
         results = tables.filed_results.where(_batch_of(utc_year("recorded_at"), batches) == batch)
-        upsert_result_batch(stored, results, tables.races, batch)
+        upsert_result_batch(stored, results, tables.calendar, batch)
     return stored.read()
 
 
@@ -67,8 +67,8 @@ def refresh_form_after_late_rows(
     tables = Tables(spark, data_dir)
     on_time = F.col("recorded_at") < built_at
     stored = RepairableFeatures(spark, scratch_folder(spark, "features"))
-    stored.build(tables.filed_results.where(on_time), tables.races)
-    return stored.absorb(tables.filed_results.where(~on_time), tables.races)
+    stored.build(tables.filed_results.where(on_time), tables.calendar)
+    return stored.absorb(tables.filed_results.where(~on_time), tables.calendar)
 
 
 def backfill_score_labels(spark: SparkSession, data_dir: str) -> DataFrame:

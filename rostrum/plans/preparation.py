@@ -67,7 +67,7 @@ def export_entries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best result per season, round and driver, with the number of rows that it displaced."""
     tables = Tables(spark, data_dir)
-    results = scheduled_results(tables.race_results, tables.races).select(*RESOLVED_COLUMNS)
+    results = scheduled_results(tables.race_results, tables.calendar).select(*RESOLVED_COLUMNS)
     return store_resolved(results, scratch_folder(spark, "resolved"))
 
 
@@ -85,7 +85,7 @@ def race_and_sprint_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sessions = {"race": tables.race_results, "sprint": tables.sprint_results}
     entries = stack(
-        clean_results(results, tables.races).withColumn("session_type", F.lit(session))
+        clean_results(results, tables.calendar).withColumn("session_type", F.lit(session))
         for session, results in sessions.items()
     )
     return entries.select("session_type", *ENTRY_IDS, "grid", "position_order", "points", LABEL)

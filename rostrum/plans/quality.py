@@ -18,7 +18,7 @@ def validation_report(spark: SparkSession, data_dir: str, strict: bool = False)
     With ``strict``, a rule that is still broken after resolving raises ``ValueError``.
     """
     tables = Tables(spark, data_dir)
-    joined = scheduled_results(tables.race_results, tables.races).select(*CORE_COLUMNS)
+    joined = scheduled_results(tables.race_results, tables.calendar).select(*CORE_COLUMNS)
     stages = {"joined": joined, "resolved": best_results(joined)}
     if strict:
         validate(stages["resolved"])
@@ -31,8 +31,8 @@ def validation_report(spark: SparkSession, data_dir: str, strict: bool = False)
 def incomplete_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results that training cannot use, and why. They are quarantined whole."""
     tables = Tables(spark, data_dir)
-    calendar = tables.races.select("race_id", "year", "round")
-    incomplete = incomplete_rows(lookup(tables.filed_results, calendar, "race_id"))
+    results = tables.filed_results
+    incomplete = incomplete_rows(lookup(results, tables.calendar, "race_id", like=results))
     quarantined = write_table(incomplete, scratch_folder(spark, "incomplete"), "quarantine")
     return quarantined.select("result_id", "race_id", "stage", "missing")
 

@@ -1,6 +1,7 @@
 """Small documents and folder listings, on any file system that Spark can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,13 +39,13 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create and return a new folder in ``parent``, to be removed when the application ends."""
+    folder = f"{parent}/rostrum-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return folder
 
 
 def remove(spark: SparkSession, folder: str) -> None:

@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +10,8 @@ from rostrum.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -23,16 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/rostrum-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, and that lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    owner = spark.sparkContext.applicationId, shared_folder(spark)
+    if owner not in _application_folders:
+        _application_folders[owner] = files.make_temporary_folder(spark, shared_folder(spark))
+    return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:

@@ -54,6 +54,11 @@ class Tables:
         """One row per scheduled race."""
         return self._read("races", schemas.RACES)
 
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """When and where each race is held: ``races`` without its text, so far smaller to join."""
+        return self.races.select("race_id", "year", "round", "circuit_id")
+
     @cached_property
     def qualifying(self) -> DataFrame:
         """One row per qualifying run."""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostrum.operators.dedupe import best_results
 from rostrum.operators.entries import (
+    CORE_COLUMNS,
     finished_in_top,
     placed_results,
     scheduled_results,
@@ -19,9 +20,10 @@ from rostrum.operators.entries import (
 from rostrum.operators.form import current_form
 from rostrum.operators.joins import lookup
 from rostrum.settings import ENTRY_KEY, LABEL, STARTER_KEY, FormSettings
-from rostrum.sources.tables import Tables
+from rostrum.sources.scratch import RollingTable
+from rostrum.sources.tables import Tables, write_table
 from rostrum.sources.upsert_table import UpsertTable
-from rostrum.streaming.runner import start_appending, start_batches
+from rostrum.streaming.runner import start_batches
 
 ENTRY_COLUMNS = (
     "result_id",
@@ -45,21 +47,30 @@ def start_entries(
     results: DataFrame, tables: Tables, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each arriving result once, joined with the static tables."""
-    placed = placed_results(results.dropDuplicates(["result_id"]), tables.races)
-    entries = with_names(with_qpos(placed, tables.qualifying), tables)
-    return start_appending(entries.select(*ENTRY_COLUMNS), folder, interval)
+
+    def append(new_results: DataFrame, batch: int) -> None:
+        with RollingTable() as scratch:
+            placed = scratch.advance(new_results)
+            # Qualifying is as large as the results, so only the runs of this batch are shuffled.
+            races = placed.select("race_id").distinct()
+            runs = lookup(tables.qualifying, races, "race_id", "left_semi")
+            entries = with_names(with_qpos(placed, runs), tables).select(*ENTRY_COLUMNS)
+            write_table(entries, folder, f"table/batch={batch}")
+
+    unseen = placed_results(results.dropDuplicates(["result_id"]), tables.calendar)
+    return start_batches(unseen.select(*CORE_COLUMNS), append, folder, interval, mode="append")
 
 
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The entries appended so far."""
-    return spark.read.parquet(f"{folder}/table")
+    return spark.read.parquet(f"{folder}/table").drop("batch")
 
 
 def start_best_results(
     results: DataFrame, tables: Tables, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the best result per season, round and driver, with the number of rows seen."""
-    scheduled = scheduled_results(results, tables.races).select(*RANKED_COLUMNS, "recorded_at")
+    scheduled = scheduled_results(results, tables.calendar).select(*RANKED_COLUMNS, "recorded_at")
     table = UpsertTable(results.sparkSession, f"{folder}/table", ENTRY_KEY)
     return start_batches(best_results(scheduled, n_seen=F.count("*")), table.commit, folder, interval)
 
@@ -92,7 +103,7 @@ def start_driver_form(
         history = F.collect_list(F.struct(*RANKED_COLUMNS))
         table.commit(current_form(entries, "driver_id", length, history=history), batch)
 
-    placed = placed_results(results, tables.races).select(*RANKED_COLUMNS)
+    placed = placed_results(results, tables.calendar).select(*RANKED_COLUMNS)
     return start_batches(placed, update, folder, interval)
 
 

@@ -11,6 +11,7 @@ from rostrum.operators.dedupe import keep_first, keep_top
 from rostrum.operators.joins import lookup
 from rostrum.operators.ordered import over_recent_rows, running_totals
 from rostrum.plans import evaluation, form, preparation
+from rostrum.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 
 
@@ -73,15 +74,30 @@ def test_a_shuffled_lookup_splits_its_hot_key_even_between_aggregates(spark, ses
     assert "skew=true" in plan_of(summed)
 
 
-def test_lookup_matches_keys_of_different_widths_but_never_nulls(spark):
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_lookup_spreads_its_hot_key_and_equals_a_plain_join(spark, session_conf, how):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, 1) AS key")
+    table = spark.range(500).selectExpr("id AS key", "-id AS value")
+    joined = lookup(rows, table, "key", how, like=rows)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20_000
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_lookup_matches_keys_of_different_widths_but_never_nulls(spark, session_conf, limit):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": limit})
     rows = spark.createDataFrame([(1,), (2,), (None,)], "key int")
     table = spark.createDataFrame([(1, "one"), (None, "none")], "key long, name string")
-    assert_same_rows(lookup(rows, table, "key"), [(1, "one"), (2, None), (None, None)])
+    joined = lookup(rows, materialize(table), "key")
+    assert_same_rows(joined, [(1, "one"), (2, None), (None, None)])
+    assert ("Broadcast" in plan_of(joined)) == (limit != "-1")
 
 
 def test_rows_are_chosen_before_the_shuffle(spark):
     rows = skewed_rows(spark, 10)
-    assert "partial_min_by" in plan_of(keep_first(rows, ["group"], ["moment"]))
+    assert "partial_min_by" in plan_of(keep_first(rows, ["group"], ["moment"], n=F.sum("n")))
+    assert "Partial" in plan_of(keep_first(rows, ["group"], ["moment"]).where("n > 0"))
     assert "Partial" in plan_of(keep_top(rows, ["group"], ["moment"], 3, "rank"))
 
 
