@@ -80,15 +80,19 @@ class ClassBalance(NamedTuple):
         """The number of rows."""
         return self.positives + self.negatives
 
+    @property
+    def odds(self) -> float:
+        """The number of negatives per positive, or 1 without positives."""
+        return self.negatives / self.positives if self.positives else 1.0
+
     def balanced_weight(self) -> Column:
         """A weight under which each class totals half the number of rows."""
         class_size = F.when(F.col(LABEL) == 1, self.positives).otherwise(self.negatives)
         return F.try_divide(F.lit(self.n / 2), class_size)
 
     def tree_weight(self) -> Column:
-        """1 for a negative row, and for a positive one the number of negatives per positive."""
-        odds = self.negatives / self.positives if self.positives else 1.0
-        return F.when(F.col(LABEL) == 1, odds).otherwise(1.0)
+        """The weight under which boosting sees a row: ``odds`` if it is positive, else 1."""
+        return F.when(F.col(LABEL) == 1, self.odds).otherwise(1.0)
 
 
 def sample_entries(entries: DataFrame, size: int, seed: int = SEED) -> DataFrame:

@@ -74,7 +74,10 @@ def test_every_split_is_the_best_and_every_leaf_a_newton_step(features, manifest
     assert (model.forest["feature_index"] >= 8).any()
 
 
-def test_shuffled_histograms_and_another_layout_give_the_same_trees(features, manifest, model):
+def test_shuffled_histograms_and_another_layout_give_the_same_trees(
+    features, manifest, model, monkeypatch
+):
+    monkeypatch.setattr("rostrum.models.blocks.ROWS_PER_BLOCK", 100)
     other = fit_boosted(features.repartition(3), manifest, SAMPLED, max_fetched_cells=0)
     np.testing.assert_array_equal(other.forest, model.forest)
 
