@@ -1,9 +1,6 @@
 """Extending and repairing stored form features without rebuilding them."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.operators.dedupe import best_results
@@ -77,9 +74,8 @@ class RepairableFeatures:
     def build(self, results: DataFrame, races: DataFrame) -> None:
         """Store the features of ``results``, replacing whatever was stored."""
         best = best_results(placed_results(results, races).select(*RESOLVED_COLUMNS))
-        untouched = {entity: F.lit(None) for entity in ENTITIES}
-        touched = {f"{entity}_touched": F.lit(True) for entity in ENTITIES}
-        self.table.replace(self._recompute(best.withColumns(untouched | touched)))
+        blank = {name: F.lit(None) for name in ENTITIES}
+        self.table.replace(self._recompute(best.withColumns(blank | _all_touched())))
 
     def read(self) -> DataFrame:
         """The label and the four form features of every entry."""
@@ -91,37 +87,42 @@ class RepairableFeatures:
         ``change_type`` is ``insert``, ``update`` or ``delete``; an entry is deleted when a better
         result without a team displaces it. Absorbing the same results again changes nothing.
         """
-        stored, key = self.table.read(), list(ENTRY_KEY)
-        arrived = placed_results(results, races).select(*RESOLVED_COLUMNS)
-        held = lookup(stored, arrived.select(*key).distinct(), key, "left_semi")
-        rivals = held.withColumn("held_id", F.col("result_id")).unionByName(arrived, True)
-        former_team = F.max(F.when(F.isnotnull("held_id"), F.col("constructor_id")))
-        winners = best_results(rivals, key, held_id=F.max("held_id"), former_team=former_team)
-        winners = materialize(winners.where(~F.col("result_id").eqNullSafe(F.col("held_id"))))
-
-        teams = winners.select(F.explode(F.array("constructor_id", "former_team")))
-        touched = {"driver": winners.select("driver_id"), "team": teams.toDF("constructor_id")}
-        flags = {f"{entity}_touched": F.lit(True) for entity in ENTITIES}
-        for entity, ids in touched.items():
-            marked = ids.distinct().withColumn(f"{entity}_touched", F.lit(True))
-            stored = lookup(stored, marked, ENTITIES[entity])
-        before = materialize(stored.where(reduce(or_, map(F.col, flags))))
-
-        replacements = winners.withColumns(flags).select(*before.columns)
-        after = before.join(winners, key, "left_anti").unionByName(replacements)
-        after = materialize(self._recompute(after))
-        self.table.commit(after.subtract(before.select(*after.columns)))
-        return _differences(_features(before), _features(after))
+        state = F.struct("result_id", "constructor_id", "position_order", *ENTITIES)
+        arrived = materialize(best_results(placed_results(results, races).select(*RESOLVED_COLUMNS)))
+        held = self.table.find(arrived).withColumn("was", state)
+        best = best_results(held.unionByName(arrived, allowMissingColumns=True), was=F.max("was"))
+        winners = materialize(best.where(~F.col("result_id").eqNullSafe(F.col("was.result_id"))))
+
+        others = lookup(self._touched_by(winners), winners.select(*ENTRY_KEY), ENTRY_KEY, "left_anti")
+        scope = others.withColumn("was", state).unionByName(winners.withColumns(_all_touched()))
+        changed = materialize(self._recompute(scope).where(~state.eqNullSafe(F.col("was"))))
+        self.table.commit(changed.drop("was"))
+        return _differences(_features(changed.select(*ENTRY_KEY, "was.*")), _features(changed))
+
+    def _touched_by(self, winners: DataFrame) -> DataFrame:
+        """The stored rows of each winner's driver, its team and the team that it displaced."""
+        teams = F.explode(F.array("constructor_id", "was.constructor_id")).alias("constructor_id")
+        rows = self.table.read()
+        for entity, ids in {"driver": F.col("driver_id"), "team": teams}.items():
+            marked = winners.select(ids).distinct().withColumn(f"{entity}_touched", F.lit(True))
+            rows = lookup(rows, marked, ENTITIES[entity])
+        return rows.where(F.col("driver_touched") | F.col("team_touched"))
 
     def _recompute(self, rows: DataFrame) -> DataFrame:
-        """Renew the ``driver`` and ``team`` structs where ``rows`` holds the whole history."""
+        """Renew the ``driver`` and ``team`` form of rows that are marked as touched for it."""
+        columns = [name for name in rows.columns if name not in _all_touched()]
+        # A result without a team is no entry: it has no form and is in nobody's history.
+        without_team = rows.where(F.isnull("constructor_id")).select(*columns).drop(*ENTITIES)
         entries = label_entries(rows)
         for entity in ("team", "driver"):
             form = F.struct(*(f"{entity}_{name}" for name in (*MEASURES, "debut")))
             renewed = F.when(F.col(f"{entity}_touched"), form).otherwise(F.col(entity))
             entries = with_entity_form(entries, entity, self.length).withColumn(entity, renewed)
-        without_team = rows.where(F.isnull("constructor_id")).select(*RESOLVED_COLUMNS)
-        return entries.select(*RESOLVED_COLUMNS, *ENTITIES).unionByName(without_team, True)
+        return entries.select(*columns).unionByName(without_team, allowMissingColumns=True)
+
+
+def _all_touched() -> dict[str, Column]:
+    return {f"{entity}_touched": F.lit(True) for entity in ENTITIES}
 
 
 def _features(stored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from rostrum.operators.dedupe import best_results, keep_first, keep_last, result
 from rostrum.operators.entries import RESOLVED_COLUMNS, finished_in_top, placed_results
 from rostrum.operators.joins import lookup
 from rostrum.settings import ENTRY_KEY, STARTER_KEY
-from rostrum.sources.scratch import materialize
+from rostrum.sources.scratch import materialize, stored_briefly
 from rostrum.sources.upsert_table import UpsertTable
 
 RESULT_COLUMNS = (
@@ -43,14 +43,16 @@ def merge_corrections(table: UpsertTable, accepted: DataFrame) -> None:
     """
     version = ["sent_at", "line_id"]
     newest = keep_last(accepted.select(*RESULT_COLUMNS, *version), ["result_id"], version)
-    stored = table.read().select("result_id", "action", F.struct(*version).alias("stored_version"))
+    is_newer = F.isnull("stored_version") | (F.struct(*version) > F.col("stored_version"))
     was_filed = F.col("action").isin("kept", "updated")
-    table.commit(
-        newest.join(stored, "result_id", "left")
-        .where(F.isnull("stored_version") | (F.struct(*version) > F.col("stored_version")))
-        .withColumn("action", F.when(was_filed, "updated").otherwise("inserted"))
-        .drop("stored_version")
-    )
+    with stored_briefly(newest) as changes:
+        stored = table.find(changes).withColumn("stored_version", F.struct(*version))
+        table.commit(
+            changes.join(stored.select("result_id", "action", "stored_version"), "result_id", "left")
+            .where(is_newer)
+            .withColumn("action", F.when(was_filed, "updated").otherwise("inserted"))
+            .drop("stored_version")
+        )
 
 
 def upsert_result_batch(table: UpsertTable, results: DataFrame, races: DataFrame, batch: int) -> None:
@@ -61,15 +63,16 @@ def upsert_result_batch(table: UpsertTable, results: DataFrame, races: DataFrame
     last = table.last_batch()
     if last is not None and batch <= last:
         return
-    arrived = best_results(placed_results(results, races).select(*RESOLVED_COLUMNS))
-    arrived = arrived.withColumns({"first_batch": F.lit(batch), "kept_batch": F.lit(batch)})
-    if last is not None:
-        held = table.read().join(arrived, list(ENTRY_KEY), "left_semi")
+    best = best_results(placed_results(results, races).select(*RESOLVED_COLUMNS))
+    best = best.withColumns({"first_batch": F.lit(batch), "kept_batch": F.lit(batch)})
+    if last is None:
+        table.commit(best, batch)
+        return
+    with stored_briefly(best) as arrived:
+        rivals = arrived.unionByName(table.find(arrived))
         order = [*result_priority(RESOLVED_COLUMNS), "kept_batch"]
-        rivals = held.unionByName(arrived)
-        best = keep_first(rivals, ENTRY_KEY, order, first_batch=F.min("first_batch"))
-        arrived = best.where(F.col("kept_batch") == batch)
-    table.commit(arrived, batch)
+        winners = keep_first(rivals, ENTRY_KEY, order, first_batch=F.min("first_batch"))
+        table.commit(winners.where(F.col("kept_batch") == batch), batch)
 
 
 def backfill_labels(table: UpsertTable, results: DataFrame) -> DataFrame:

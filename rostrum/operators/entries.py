@@ -95,7 +95,7 @@ def race_entries(tables: Tables) -> DataFrame:
     return clean_results(tables.race_results, tables.calendar)
 
 
-def described_entries(tables: Tables) -> DataFrame:
-    """The cleaned entries with the context that the models use."""
-    entries = with_names(with_qpos(race_entries(tables), tables.qualifying), tables)
-    return entries.select(*CORE_COLUMNS, LABEL, *CONTEXT_COLUMNS)
+def describe(entries: DataFrame, tables: Tables) -> DataFrame:
+    """Add the context that the models use to cleaned entries."""
+    described = with_names(with_qpos(entries, tables.qualifying), tables)
+    return described.select(*entries.columns, *CONTEXT_COLUMNS)

@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.missing import all_present, nulls_last
 from rostrum.operators.dedupe import keep_first
-from rostrum.operators.form import (
-    HISTORY_COLUMNS,
-    form_features,
-    with_form,
-    with_form_as_of,
-)
+from rostrum.operators.entries import describe, race_entries
+from rostrum.operators.form import HISTORY_COLUMNS, form_features, with_form, with_form_as_of
 from rostrum.operators.joins import lookup
 from rostrum.settings import (
     CATEGORIES,
@@ -23,24 +19,34 @@ from rostrum.settings import (
     FormSettings,
 )
 from rostrum.sources.schemas import require_columns
+from rostrum.sources.tables import Tables
 
 
-def with_numeric_features(entries: DataFrame, form: FormSettings = FormSettings()) -> DataFrame:
-    """Add the form features that are switched on, and fill a missing ``qpos`` from ``grid``."""
-    require_columns(entries.columns, START_FEATURES, "the entries")
-    featured = entries.withColumn("qpos", F.coalesce("qpos", "grid"))
+def with_form_features(entries: DataFrame, form: FormSettings = FormSettings()) -> DataFrame:
+    """Add the form features that are switched on."""
     if not form.columns:
-        return featured
+        return entries
+    history = entries
     if not form.points and "points" not in entries.columns:
-        featured = featured.withColumn("points", F.lit(None).cast("double"))
-    require_columns(featured.columns, HISTORY_COLUMNS, "the entries")
-    return form_features(with_form(featured, form)).select(*entries.columns, *form.columns)
+        history = entries.withColumn("points", F.lit(None).cast("double"))
+    require_columns(history.columns, HISTORY_COLUMNS, "the entries")
+    return form_features(with_form(history, form)).select(*entries.columns, *form.columns)
+
+
+def fill_qpos(entries: DataFrame) -> DataFrame:
+    """Let the starting place stand in for a missing qualifying position."""
+    return entries.withColumn("qpos", F.coalesce("qpos", "grid"))
 
 
 def build_features(entries: DataFrame, form: FormSettings = FormSettings()) -> DataFrame:
     """Cleaned entries with every model input. History crosses seasons, so split afterwards."""
-    require_columns(entries.columns, [*CATEGORIES, LABEL], "the entries")
-    return with_numeric_features(entries, form)
+    require_columns(entries.columns, [*START_FEATURES, *CATEGORIES, LABEL], "the entries")
+    return fill_qpos(with_form_features(entries, form))
+
+
+def features_from_sources(tables: Tables, form: FormSettings = FormSettings()) -> DataFrame:
+    """The same from a data folder. Context is joined last, so that the windows sort narrow rows."""
+    return fill_qpos(describe(with_form_features(race_entries(tables), form), tables))
 
 
 def upcoming_races(races: DataFrame, results: DataFrame) -> DataFrame:

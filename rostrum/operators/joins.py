@@ -37,7 +37,7 @@ def lookup(
         joined = rows.join(F.broadcast(table), key, how)
     else:
         salted_rows, salted_table = _with_salt(rows, table, key, like)
-        joined = salted_rows.join(salted_table, [*key, SALT], how)
+        joined = salted_rows.join(salted_table, [SALT, *key], how)
     added = [name for name in table.columns if name not in key] if how in ("left", "inner") else []
     return joined.select(*rows.columns, *added)
 

@@ -11,8 +11,8 @@ from rostrum.operators.encoding import (
     with_level_indexes,
     with_scales,
 )
-from rostrum.operators.entries import described_entries, race_entries, with_names, with_qpos
-from rostrum.operators.features import build_features, with_numeric_features
+from rostrum.operators.entries import race_entries, with_names, with_qpos
+from rostrum.operators.features import features_from_sources, fill_qpos, with_form_features
 from rostrum.operators.splits import by_split, first_split, in_split
 from rostrum.settings import CATEGORIES, ENTRY_KEY, NUMERIC_FEATURES, SPLITS, Seasons
 from rostrum.sources.scratch import materialize, scratch_folder
@@ -32,7 +32,7 @@ def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default feature table, computed once for plans that read it several times."""
-    return materialize(build_features(described_entries(Tables(spark, data_dir))))
+    return materialize(features_from_sources(Tables(spark, data_dir)))
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each numeric feature per split, to show drift between them."""
     tables = Tables(spark, data_dir)
-    features = with_numeric_features(with_qpos(race_entries(tables), tables.qualifying))
+    features = fill_qpos(with_qpos(with_form_features(race_entries(tables)), tables.qualifying))
     fractions = [pct / 100 for pct in PERCENTILES]
     sketches = (
         F.percentile_approx(F.col(name).cast("double"), fractions, QUANTILE_ACCURACY).alias(name)

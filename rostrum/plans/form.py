@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.missing import nan_to_null
 from rostrum.operators.dedupe import best_results
-from rostrum.operators.entries import described_entries, race_entries, with_qpos
+from rostrum.operators.entries import race_entries, with_qpos
 from rostrum.operators.features import (
-    build_features,
+    features_from_sources,
     qualified_starters,
     upcoming_races,
     with_form_before_race,
@@ -48,7 +48,7 @@ def feature_table(
     spark: SparkSession, data_dir: str, form: FormSettings = FormSettings()
 ) -> DataFrame:
     """What the models learn from: each entry's start, recent form, categories, label and split."""
-    features = build_features(described_entries(Tables(spark, data_dir)), form)
+    features = features_from_sources(Tables(spark, data_dir), form)
     inputs = ["grid", "qpos", *form.columns, *CATEGORIES]
     return features.select(*ENTRY_KEY, "race_id", *inputs, LABEL, first_split().alias("split"))
 
@@ -84,10 +84,10 @@ def debut_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and feature, how many values are filled in rather than observed."""
     tables = Tables(spark, data_dir)
-    entries = with_qpos(race_entries(tables).select(*HISTORY_COLUMNS), tables.qualifying)
+    form = mask_debuts(with_form(race_entries(tables).select(*HISTORY_COLUMNS)))
     filled = ["qpos", *FORM_FEATURES]
     return (
-        by_split(mask_debuts(with_form(entries)))
+        by_split(with_qpos(form, tables.qualifying))
         .groupBy("split")
         .agg(F.count("*").alias("n"), *(F.count_if(F.isnull(name)).alias(name) for name in filled))
         .unpivot(["split", "n"], filled, "feature", "n_imputed")
@@ -131,7 +131,7 @@ def upcoming_race_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     races = upcoming_races(tables.calendar, tables.race_results)
     starters = materialize(qualified_starters(tables.qualifying, races))
-    history = race_entries(tables).select(*HISTORY_COLUMNS)
+    history = materialize(race_entries(tables).select(*HISTORY_COLUMNS))
     timelines = {entity: form_timeline(history, entity) for entity in ENTITIES}
     features = with_form_before_race(starters, timelines)
     return features.select(*STARTER_KEY, "year", "round", "constructor_id", "qpos", *FORM_FEATURES)

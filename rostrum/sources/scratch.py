@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -73,3 +75,10 @@ class RollingTable:
 
     def __exit__(self, *exception) -> None:
         self._discard()
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for work that recurs: the table goes when the block ends."""
+    with RollingTable() as table:
+        yield table.advance(rows)

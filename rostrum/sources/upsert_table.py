@@ -40,15 +40,25 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table held before the given batch."""
-        paths = list(self._live_folders(before).values())
-        if not paths:
-            raise FileNotFoundError(f"No batch has been committed to {self.folder}")
-        rows = self.spark.read.parquet(paths[0])
-        if paths[1:]:
-            changes = self.spark.read.schema(rows.schema).parquet(*paths[1:])
+        base, *later = self._live_paths(before)
+        rows = self.spark.read.parquet(base)
+        if later:
+            changes = self.spark.read.schema(rows.schema).parquet(*later)
             unchanged = lookup(rows, changes.select(*self.key), self.key, "left_anti")
             rows = unchanged.unionByName(keep_last(changes, self.key, [BATCH]))
-        return rows.where(~F.col(DELETED)).drop(BATCH, DELETED)
+        return _visible(rows)
+
+    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for just the keys that occur in ``wanted``, which is read twice.
+
+        The range of the first key column is pushed into the scan, and only the rows found are
+        merged.
+        """
+        low, high = wanted.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+        versions = self.spark.read.parquet(*self._live_paths(before))
+        in_range = versions.where(F.col(self.key[0]).between(low, high))
+        found = lookup(in_range, wanted.select(*self.key), self.key, "left_semi")
+        return _visible(keep_last(found, self.key, [BATCH]))
 
     def commit(
         self, changes: DataFrame, batch: int | None = None, deleted: Column | None = None
@@ -82,6 +92,12 @@ class UpsertTable:
         rows.withColumns(marks).write.parquet(f"{self.folder}/{prefix}{attempt:04d}-{kind}")
         return batch
 
+    def _live_paths(self, before: int | None) -> list[str]:
+        paths = list(self._live_folders(before).values())
+        if not paths:
+            raise FileNotFoundError(f"No batch has been committed to {self.folder}")
+        return paths
+
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
         """The paths of the newest snapshot and the batches after it, by ascending number."""
         live = {}
@@ -95,3 +111,7 @@ class UpsertTable:
                 if parts["kind"] == SNAPSHOT:
                     break
         return dict(reversed(live.items()))
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(BATCH, DELETED)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rostrum.jobs.scoring import UpcomingScorer
 from rostrum.operators.features import qualified_starters
 from rostrum.settings import STARTER_KEY
-from rostrum.sources.scratch import RollingTable
+from rostrum.sources.scratch import stored_briefly
 from rostrum.sources.tables import Tables
 from rostrum.sources.upsert_table import UpsertTable
 from rostrum.streaming.runner import start_batches
@@ -24,8 +24,8 @@ def start_predictions(
     table = UpsertTable(tables.spark, f"{folder}/table", STARTER_KEY)
 
     def predict(starters: DataFrame, batch: int) -> None:
-        with RollingTable() as changed:
-            table.commit(scorer.score(changed.advance(starters)), batch)
+        with stored_briefly(starters) as changed:
+            table.commit(scorer.score(changed), batch)
 
     return start_batches(qualified_starters(qualifying, scorer.races), predict, folder, interval)
 

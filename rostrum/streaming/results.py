@@ -17,13 +17,13 @@ from rostrum.operators.entries import (
     with_names,
     with_qpos,
 )
-from rostrum.operators.form import current_form
+from rostrum.operators.form import current_form, latest_entries
 from rostrum.operators.joins import lookup
 from rostrum.settings import ENTRY_KEY, LABEL, STARTER_KEY, FormSettings
-from rostrum.sources.scratch import RollingTable
+from rostrum.sources.scratch import stored_briefly
 from rostrum.sources.tables import Tables, write_table
 from rostrum.sources.upsert_table import UpsertTable
-from rostrum.streaming.runner import start_batches
+from rostrum.streaming.runner import first_arrivals, start_batches
 
 ENTRY_COLUMNS = (
     "result_id",
@@ -48,17 +48,16 @@ def start_entries(
 ) -> StreamingQuery:
     """Append each arriving result once, joined with the static tables."""
 
-    def append(new_results: DataFrame, batch: int) -> None:
-        with RollingTable() as scratch:
-            placed = scratch.advance(new_results)
+    def append(arrived: DataFrame, batch: int) -> None:
+        with stored_briefly(arrived) as new:
             # Qualifying is as large as the results, so only the runs of this batch are shuffled.
-            races = placed.select("race_id").distinct()
+            races = new.select("race_id").distinct()
             runs = lookup(tables.qualifying, races, "race_id", "left_semi")
-            entries = with_names(with_qpos(placed, runs), tables).select(*ENTRY_COLUMNS)
+            entries = with_names(with_qpos(new, runs, like=new), tables).select(*ENTRY_COLUMNS)
             write_table(entries, folder, f"table/batch={batch}")
 
-    unseen = placed_results(results.dropDuplicates(["result_id"]), tables.calendar)
-    return start_batches(unseen.select(*CORE_COLUMNS), append, folder, interval, mode="append")
+    placed = placed_results(results, tables.calendar).select(*CORE_COLUMNS)
+    return start_batches(first_arrivals(placed, "result_id"), append, folder, interval, "append")
 
 
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,15 +92,15 @@ def start_driver_form(
     added or improved, so one that has dropped out of the last few cannot return.
     """
     table = UpsertTable(results.sparkSession, f"{folder}/table", ["driver_id"])
+    history = F.collect_list(F.struct(*RANKED_COLUMNS))
 
     def update(arrived: DataFrame, batch: int) -> None:
-        if table.last_batch(before=batch) is not None:
-            drivers = arrived.select("driver_id").distinct()
-            stored = lookup(table.read(before=batch), drivers, "driver_id", "left_semi")
-            arrived = arrived.unionByName(stored.select(F.inline("history")))
-        entries = best_results(arrived).withColumn(LABEL, finished_in_top())
-        history = F.collect_list(F.struct(*RANKED_COLUMNS))
-        table.commit(current_form(entries, "driver_id", length, history=history), batch)
+        with stored_briefly(latest_entries(best_results(arrived), ["driver_id"], length)) as rows:
+            if table.last_batch(before=batch) is not None:
+                stored = table.find(rows, before=batch).select(F.inline("history"))
+                rows = best_results(rows.unionByName(stored))
+            entries = rows.withColumn(LABEL, finished_in_top())
+            table.commit(current_form(entries, "driver_id", length, history=history), batch)
 
     placed = placed_results(results, tables.calendar).select(*RANKED_COLUMNS)
     return start_batches(placed, update, folder, interval)

@@ -1,7 +1,9 @@
 """Reading folders as streams, and starting queries that can be stopped and resumed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -9,6 +11,14 @@ from rostrum.sources.schemas import Schema, ddl
 
 # Bounds a micro-batch, and with it the work that a backlog causes at once.
 FILES_PER_BATCH = 1000
+# Without a watermark, state grows with the stream, so it must not have to fit in the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(
@@ -19,9 +29,17 @@ def read_stream(
     return reader.options(maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 
-def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id's row once, however late or often it comes.
+
+    Spark sends all copies of a row to one task, so neighbouring copies are thinned out first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
 
 
 def start_appending(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
@@ -31,7 +49,7 @@ def start_appending(rows: DataFrame, folder: str, interval: str | None) -> Strea
     query runs until it is stopped; without one it ends when it has caught up.
     """
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
-    return _start(writer, folder, interval)
+    return _start(rows.sparkSession, writer, folder, interval)
 
 
 def start_batches(
@@ -42,4 +60,23 @@ def start_batches(
     mode: str = "update",
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``write``, which may see the last one again."""
-    return _start(rows.writeStream.outputMode(mode).foreachBatch(write), folder, interval)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write)
+    return _start(rows.sparkSession, writer, folder, interval)
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+) -> StreamingQuery:
+    """Start a query with the state settings that the session leaves open.
+
+    The query copies the session's settings, so they are only lent to it for the start.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    lent = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    try:
+        for name in lent:
+            spark.conf.set(name, STATE_DEFAULTS[name])
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    finally:
+        for name in lent:
+            spark.conf.unset(name)

@@ -7,7 +7,7 @@ keeps its table and its progress in ``folder``, and resumes from there.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,25 +24,25 @@ from rostrum.operators.entries import finished_in_top
 from rostrum.operators.thresholds import THRESHOLDS, best_threshold, sweep_counts, threshold_counts
 from rostrum.settings import LABEL, STARTER_KEY
 from rostrum.sources.upsert_table import UpsertTable
-from rostrum.streaming.runner import start_appending, start_batches
+from rostrum.streaming.runner import first_arrivals, start_appending, start_batches
 
 WEEK_KEY = ("model", "week_start")
 SWEEP_KEY = ("model", "threshold")
 
 
-def _join_side(rows: DataFrame, id_column: str, time_column: str) -> DataFrame:
+def _join_side(rows: DataFrame, id_column: str, time_column: str, *values: str) -> DataFrame:
     """Each row that can pair, once, with its time in microseconds.
 
     The join columns are made non-nullable outright. Spark would infer that only in batches in
     which this side has rows, and then reject its own stored state after a restart.
     """
     joined_on = [*STARTER_KEY, time_column]
-    return (
+    pairable = (
         rows.where(all_present(joined_on))
         .withColumn(time_column, F.unix_micros(time_column))
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in joined_on})
-        .dropDuplicates([id_column])
+        .select(id_column, *values, *(F.coalesce(name, F.lit(0)).alias(name) for name in joined_on))
     )
+    return first_arrivals(pairable, id_column)
 
 
 def start_labelling(
@@ -54,16 +54,23 @@ def start_labelling(
 ) -> StreamingQuery:
     """Append each score once for every result of its starter filed within ``horizon`` after it.
 
-    Either side may arrive first.
+    Either side may arrive first. Rows only meet within a period of a few horizons, so even a
+    starter with very many rows costs little more than its pairs.
     """
-    scores = scores.where(has_probability()).select("score_id", "model", *STARTER_KEY, "p", "scored_at")
+    reach = horizon // timedelta(microseconds=1)
+    scored_at, recorded_at = F.col("scored_at"), F.col("recorded_at")
+
+    def period(moment: Column) -> Column:
+        return F.shiftright(moment, reach.bit_length() + 2)
+
+    scores = _join_side(scores.where(has_probability()), "score_id", "scored_at", "model", "p")
+    reached = F.sequence(period(scored_at), period(scored_at + reach))
     results = results.where(F.isnotnull("position_order")).withColumn(LABEL, finished_in_top())
-    results = results.select("result_id", *STARTER_KEY, LABEL, "recorded_at")
-    delay = F.col("recorded_at") - F.col("scored_at")
+    results = _join_side(results, "result_id", "recorded_at", LABEL)
     pairs = (
-        _join_side(scores, "score_id", "scored_at")
-        .join(_join_side(results, "result_id", "recorded_at"), list(STARTER_KEY))
-        .where(delay.between(0, horizon // timedelta(microseconds=1)))
+        scores.withColumn("period", F.explode(reached))
+        .join(results.withColumn("period", period(recorded_at)), [*STARTER_KEY, "period"])
+        .where(recorded_at.between(scored_at, scored_at + reach))
         .select("score_id", "result_id", "model", *STARTER_KEY, "p", LABEL)
         .withColumn("squared_error", squared_error("p", LABEL))
     )
@@ -80,7 +87,7 @@ def start_monitor(scores: DataFrame, folder: str, interval: str | None = None) -
     selected, positive = F.col("p") >= DECISION_THRESHOLD, F.col("y") == 1
     f1 = f1_score(F.count_if(selected & positive), F.count_if(selected), F.count_if(positive))
     weeks = (
-        scores.dropDuplicates(["score_id"])
+        first_arrivals(scores.select("score_id", "model", "scored_at", "p", "y"), "score_id")
         .select(
             "model",
             utc_week_start("scored_at").alias("week_start"),

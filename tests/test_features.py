@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostrum.operators.encoding import align_to_manifest, build_manifest, replace_numeric, with_scales
-from rostrum.operators.entries import described_entries
+from rostrum.operators.entries import describe, race_entries
 from rostrum.operators.features import build_features
 from rostrum.operators.form import mask_debuts, with_form, with_lagged_means
 from rostrum.plans import encoding, form_sql
@@ -29,7 +29,8 @@ WORKED_EXAMPLE = [
 
 @pytest.fixture(scope="module")
 def entries(spark, rough_dir):
-    return materialize(described_entries(Tables(spark, rough_dir)))
+    tables = Tables(spark, rough_dir)
+    return materialize(describe(race_entries(tables), tables))
 
 
 @pytest.fixture
