@@ -11,7 +11,7 @@ NULL_TOKEN = r"\N"
 # Spark's casts also take '3d', 'NaN' and hexadecimal, and fail slowly, so text is matched first.
 DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
-ZERO = r"\A\s*+[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?\s*+\z"
+ZERO = r"\A[^1-9eE]*+(?:[eE]|\z)"
 
 
 def parse_double(text: Column) -> Column:
@@ -22,14 +22,18 @@ def parse_double(text: Column) -> Column:
 
 def parse_whole(text: Column, kind: str = "int") -> Column:
     """A decimal that is whole and fits the integer type ``kind``; '3.0' and '3e0' are 3."""
+    # Inside a lambda the rare case is interpreted. Inlined for every column of a table, it would
+    # make the generated method too large for the JVM to compile.
+    rare = F.transform(F.array(text), lambda value: _whole_decimal(value, kind))[0]
+    return F.when(text.rlike(INTEGER), text.try_cast(kind)).when(text.rlike(DECIMAL), rare)
+
+
+def _whole_decimal(decimal: Column, kind: str) -> Column:
     # A double cannot hold every BIGINT, so it only screens the text for the exact decimal type.
-    in_reach = F.abs(F.when(text.rlike(DECIMAL), text).cast("double")).between(1.0, 1e19)
-    exact = F.when(in_reach, text).cast("decimal(38, 18)")
-    return (
-        F.when(text.rlike(INTEGER), text.try_cast(kind))
-        .when(text.rlike(ZERO), F.lit(0).cast(kind))
-        .when(exact % 1 == 0, exact.try_cast(kind))
-    )
+    in_reach = F.abs(decimal.cast("double")).between(1.0, 1e19)
+    exact = F.when(in_reach, decimal).cast("decimal(38, 18)")
+    zero = F.when(decimal.rlike(ZERO), F.lit(0).cast(kind))
+    return zero.when(exact % 1 == 0, exact.try_cast(kind))
 
 
 def parse_as(text: Column, kind: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.operators.dedupe import best_results
-from rostrum.operators.entries import RESOLVED_COLUMNS, label_entries, placed_results
+from rostrum.operators.entries import label_entries, resolve_results
 from rostrum.operators.form import (
     ENTITIES,
     HISTORY_COLUMNS,
@@ -73,7 +73,7 @@ class RepairableFeatures:
 
     def build(self, results: DataFrame, races: DataFrame) -> None:
         """Store the features of ``results``, replacing whatever was stored."""
-        best = best_results(placed_results(results, races).select(*RESOLVED_COLUMNS))
+        best = resolve_results(results, races)
         blank = {name: F.lit(None) for name in ENTITIES}
         self.table.replace(self._recompute(best.withColumns(blank | _all_touched())))
 
@@ -88,12 +88,12 @@ class RepairableFeatures:
         result without a team displaces it. Absorbing the same results again changes nothing.
         """
         state = F.struct("result_id", "constructor_id", "position_order", *ENTITIES)
-        arrived = materialize(best_results(placed_results(results, races).select(*RESOLVED_COLUMNS)))
+        arrived = materialize(resolve_results(results, races))
         held = self.table.find(arrived).withColumn("was", state)
         best = best_results(held.unionByName(arrived, allowMissingColumns=True), was=F.max("was"))
         winners = materialize(best.where(~F.col("result_id").eqNullSafe(F.col("was.result_id"))))
 
-        others = lookup(self._touched_by(winners), winners.select(*ENTRY_KEY), ENTRY_KEY, "left_anti")
+        others = self._touched_by(winners).join(winners, list(ENTRY_KEY), "left_anti")
         scope = others.withColumn("was", state).unionByName(winners.withColumns(_all_touched()))
         changed = materialize(self._recompute(scope).where(~state.eqNullSafe(F.col("was"))))
         self.table.commit(changed.drop("was"))

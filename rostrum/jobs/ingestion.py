@@ -44,4 +44,7 @@ def ingest_result_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Data
     parsed = materialize(parsed)
     accepted = parsed.where(~rejected).select("line_id", "sent_at", *OUTCOME)
     quarantine = parsed.where(rejected).drop(*OUTCOME)
-    return write_table(accepted, out_dir, "accepted"), write_table(quarantine, out_dir, "quarantine")
+    return (
+        write_table(accepted, out_dir, "accepted"),
+        write_table(quarantine, out_dir, "quarantine"),
+    )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.missing import all_present, nan_to_null
-from rostrum.operators.dedupe import best_results, keep_first, keep_last, result_priority
-from rostrum.operators.entries import RESOLVED_COLUMNS, finished_in_top, placed_results
+from rostrum.operators.dedupe import keep_first, keep_last, result_priority
+from rostrum.operators.entries import RESOLVED_COLUMNS, finished_in_top, resolve_results
 from rostrum.operators.joins import lookup
 from rostrum.settings import ENTRY_KEY, STARTER_KEY
 from rostrum.sources.scratch import materialize, stored_briefly
@@ -47,15 +47,18 @@ def merge_corrections(table: UpsertTable, accepted: DataFrame) -> None:
     was_filed = F.col("action").isin("kept", "updated")
     with stored_briefly(newest) as changes:
         stored = table.find(changes).withColumn("stored_version", F.struct(*version))
+        stored = stored.select("result_id", "action", "stored_version")
         table.commit(
-            changes.join(stored.select("result_id", "action", "stored_version"), "result_id", "left")
+            changes.join(stored, "result_id", "left")
             .where(is_newer)
             .withColumn("action", F.when(was_filed, "updated").otherwise("inserted"))
             .drop("stored_version")
         )
 
 
-def upsert_result_batch(table: UpsertTable, results: DataFrame, races: DataFrame, batch: int) -> None:
+def upsert_result_batch(
+    table: UpsertTable, results: DataFrame, races: DataFrame, batch: int
+) -> None:
     """Hold the best result so far per season, round and driver. A finished batch is skipped.
 
     ``first_batch`` is the batch that inserted a key, ``kept_batch`` the one its row came from.
@@ -63,7 +66,7 @@ def upsert_result_batch(table: UpsertTable, results: DataFrame, races: DataFrame
     last = table.last_batch()
     if last is not None and batch <= last:
         return
-    best = best_results(placed_results(results, races).select(*RESOLVED_COLUMNS))
+    best = resolve_results(results, races)
     best = best.withColumns({"first_batch": F.lit(batch), "kept_batch": F.lit(batch)})
     if last is None:
         table.commit(best, batch)

@@ -21,7 +21,9 @@ def keep_top(rows: DataFrame, key: Sequence[str], order: Order, count: int, rank
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
+def keep_last(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int = 1
+) -> DataFrame:
     """The last ``count`` rows of each key, in the ascending order of the named columns."""
     return keep_top(rows, key, [F.desc(name) for name in order], count, "_rank").drop("_rank")
 

@@ -86,7 +86,9 @@ def align_inputs(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: blanks[name] for name in blanks if name not in rows.columns})
 
 
-def with_level_values(rows: DataFrame, features: DataFrame, value: Column, suffix: str) -> DataFrame:
+def with_level_values(
+    rows: DataFrame, features: DataFrame, value: Column, suffix: str
+) -> DataFrame:
     """Add ``<category><suffix>`` per category: ``value`` of the level's row in ``features``.
 
     ``features`` is a manifest with any further columns. Null, unknown and left-out levels get null.
@@ -104,7 +106,7 @@ def with_level_indexes(rows: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def feature_values(rows: DataFrame, numeric: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The sparse feature matrix: ``keep`` with ``(feature, value)`` for each value that is not 0."""
+    """The sparse feature matrix: ``keep`` with ``(feature, value)`` for each non-zero value."""
 
     def cell(feature: Column, value: Column) -> Column:
         return F.struct(feature.alias("feature"), value.cast("double").alias("value"))
@@ -130,7 +132,7 @@ def with_scales(manifest: DataFrame, train: DataFrame) -> DataFrame:
     numeric = numeric_names(manifest)
     spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in numeric)
     n, *deviations = train.agg(F.count("*"), *spreads).first()
-    numeric_scales = F.map_from_arrays(F.lit(numeric), F.lit([value or 1.0 for value in deviations]))
+    numeric_scales = F.map_from_arrays(F.lit(numeric), F.lit([sd or 1.0 for sd in deviations]))
 
     counts = category_levels(train).groupBy(_level_feature().alias("feature")).count()
     ones = F.col("count").cast("double")

@@ -18,7 +18,8 @@ NEEDED_BY_STAGE = {
     "features": ("constructor_id",),
 }
 # Which result stands for an entry, for which team, and how it ended.
-RESOLVED_COLUMNS = (*ENTRY_KEY, "result_id", "race_id", "constructor_id", "position_order", "points")
+ENTRY_IDS = (*ENTRY_KEY, "result_id", "race_id", "constructor_id")
+RESOLVED_COLUMNS = (*ENTRY_IDS, "position_order", "points")
 # What a cleaned entry knows from the result and its race alone.
 CORE_COLUMNS = (*RESOLVED_COLUMNS, "circuit_id", "grid")
 # What it knows from the other four sources.
@@ -41,6 +42,11 @@ def placed_results(results: DataFrame, races: DataFrame) -> DataFrame:
     return scheduled_results(results, races).where(all_present(NEEDED_BY_STAGE["join"]))
 
 
+def resolve_results(results: DataFrame, races: DataFrame) -> DataFrame:
+    """The best placed result per season, round and driver, whether or not it names a team."""
+    return best_results(placed_results(results, races).select(*RESOLVED_COLUMNS))
+
+
 def best_qualifying_positions(qualifying: DataFrame) -> DataFrame:
     """``qpos``, the best position over all runs, per race and driver."""
     runs = qualifying.where(all_present(STARTER_KEY))
@@ -48,7 +54,7 @@ def best_qualifying_positions(qualifying: DataFrame) -> DataFrame:
 
 
 def with_qpos(rows: DataFrame, qualifying: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add ``qpos``, null for a starter without a qualifying position. See ``lookup`` for ``like``."""
+    """Add ``qpos``, null without a qualifying position. See ``lookup`` for ``like``."""
     return lookup(rows, best_qualifying_positions(qualifying), STARTER_KEY, like=like)
 
 

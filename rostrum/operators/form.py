@@ -53,7 +53,9 @@ def with_lagged_means(
     return over_history(entries, group, max(lengths.values()), means)
 
 
-def with_entity_form(entries: DataFrame, entity: str, length: int = FormSettings.length) -> DataFrame:
+def with_entity_form(
+    entries: DataFrame, entity: str, length: int = FormSettings.length
+) -> DataFrame:
     """Add the form of the entry's ``"driver"`` or ``"team"``, in columns that start with that word.
 
     Besides the measures, ``_history`` counts the entries looked at, ``_debut`` marks the first
@@ -139,7 +141,7 @@ def form_timeline(entries: DataFrame, entity: str, length: int = FormSettings.le
     id_column = ENTITIES[entity]
     history = Window.partitionBy(id_column).orderBy(*CHRONOLOGY)
     recent = history.rowsBetween(1 - length, Window.currentRow)
-    means = (F.avg(value).over(recent).alias(f"{entity}_{name}") for name, value in MEASURES.items())
+    means = (F.avg(MEASURES[name]).over(recent).alias(f"{entity}_{name}") for name in MEASURES)
     moment = F.struct("year", "round")
     return (
         latest_entries(entries, [id_column, "year", "round"], length)

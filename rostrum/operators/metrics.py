@@ -46,7 +46,7 @@ def grid_rule_scores(entries: DataFrame, cutoff: int = PODIUM_PLACES) -> DataFra
 
 
 def score_histogram(scores: DataFrame, group: Sequence[str], **sums: Column) -> DataFrame:
-    """``n`` and ``positives`` per group and distinct score. Heavy ties collapse before a shuffle."""
+    """``n`` and ``positives`` per group and distinct score. Ties collapse before the shuffle."""
     return scores.groupBy(*group, "p").agg(
         F.count("*").alias("n"),
         F.sum("y").alias("positives"),

@@ -15,7 +15,13 @@ from rostrum.jobs.evaluation import publish_group_report, publish_season_report
 from rostrum.operators.dedupe import best_results, keep_last, keep_top
 from rostrum.operators.entries import race_entries, with_team_name
 from rostrum.operators.joins import lookup
-from rostrum.operators.metrics import MIN_GROUP_SIZE, QUALITY, UNKNOWN_GROUP, evaluate, usable_scores
+from rostrum.operators.metrics import (
+    MIN_GROUP_SIZE,
+    QUALITY,
+    UNKNOWN_GROUP,
+    evaluate,
+    usable_scores,
+)
 from rostrum.operators.splits import in_split
 from rostrum.settings import LABEL, PODIUM_PLACES, STARTER_KEY, TOLERANCE
 from rostrum.sources.scratch import scratch_folder
@@ -100,7 +106,8 @@ def season_country_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
 def race_podium_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's three favourites for every race, with the outcome where it is known."""
     scores = _latest_scores(Tables(spark, data_dir).score_log.where(has_probability()))
-    picks = keep_top(scores, ["model", "race_id"], [F.desc("p"), "driver_id"], PODIUM_PLACES, "pick")
+    favourites_first = [F.desc("p"), "driver_id"]
+    picks = keep_top(scores, ["model", "race_id"], favourites_first, PODIUM_PLACES, "pick")
     outcome = F.when(has_outcome(), F.col("y"))
     return picks.select("model", "race_id", "pick", "driver_id", "p", outcome.alias("y"))
 

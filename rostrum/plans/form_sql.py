@@ -19,7 +19,8 @@ _TEAMMATES = "teammates AS (PARTITION BY constructor_id, race_id ORDER BY driver
 
 
 def _previous(length: int, group: str = "driver_id") -> str:
-    return f"(PARTITION BY {group} ORDER BY year, round ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING)"
+    frame = f"ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
+    return f"(PARTITION BY {group} ORDER BY year, round {frame})"
 
 
 def _form_before_race(entity: str, id_column: str) -> str:

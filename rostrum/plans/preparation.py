@@ -11,10 +11,14 @@ from rostrum.jobs.preparation import (
     store_resolved,
     store_splits,
 )
+from rostrum.operators.context import SHOWN_COLUMNS, with_context
 from rostrum.operators.entries import (
+    ENTRY_IDS,
     RESOLVED_COLUMNS,
     best_qualifying_positions,
     clean_results,
+    finished_in_top,
+    join_entries,
     race_entries,
     scheduled_results,
 )
@@ -31,7 +35,6 @@ from rostrum.sources.schemas import OUTCOME
 from rostrum.sources.scratch import materialize, scratch_folder
 from rostrum.sources.tables import Tables
 
-ENTRY_IDS = (*ENTRY_KEY, "result_id", "race_id", "constructor_id")
 NUMBERS_HELD_AS_TEXT = ("number", "position", "milliseconds", "fastest_lap")
 
 
@@ -64,6 +67,12 @@ def export_entries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_entry_table(spark, data_dir, scratch_folder(spark, "entries"), as_csv=True)
 
 
+def prediction_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the entry table as it is shown beside a score, with stand-ins for gaps."""
+    entries = join_entries(Tables(spark, data_dir)).withColumn(LABEL, finished_in_top())
+    return with_context(entries).select("result_id", "year", "round", *SHOWN_COLUMNS, LABEL)
+
+
 def resolve_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best result per season, round and driver, with the number of rows that it displaced."""
     tables = Tables(spark, data_dir)

@@ -61,6 +61,12 @@ _BLANKS_AS_NULL = ", ".join(rf"nullif(nullif({c}, ''), '\N') AS {c}" for c in _T
 
 ENTRY_TABLE_THROUGH_CSV = f"SELECT * REPLACE ({_BLANKS_AS_NULL}) FROM ({ENTRY_TABLE})"
 
+SHOWN_CONTEXT = f"""
+SELECT result_id, year, coalesce(round, -1) AS round, name AS event_name, country, driver_ref,
+       constructor_name, grid, coalesce(qpos::VARCHAR, 'NA') AS qpos_text,
+       (position_order <= 3)::INT AS y_podium
+FROM ({ENTRY_TABLE})"""
+
 RESOLVED_RESULTS = f"""
 WITH {JOINED}
 SELECT year, round, driver_id, result_id, race_id, constructor_id, position_order, points,

@@ -14,7 +14,8 @@ def number(text: str) -> str:
     """A text expression read as a finite ASCII decimal."""
     pattern = r"[\s\v]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\s\v]*"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    readable = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {readable} THEN {value} END"
 
 
 def whole(text: str, kind: str) -> str:
@@ -63,7 +64,8 @@ def with_form(entries: str) -> str:
            avg(points) OVER d AS driver_points_ln, avg(points) OVER t AS team_points_ln,
            avg(y_podium) OVER d AS driver_podiumrate_ln, avg(y_podium) OVER t AS team_podiumrate_ln
     FROM {entries}
-    WINDOW d AS (PARTITION BY driver_id {previous}), t AS (PARTITION BY constructor_id {previous})"""
+    WINDOW d AS (PARTITION BY driver_id {previous}),
+           t AS (PARTITION BY constructor_id {previous})"""
 
 
 def imputed(form: str) -> str:

@@ -5,6 +5,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Spark writes this marker last, so a folder that holds it is whole.
 SUCCESS_MARKER = "_SUCCESS"
@@ -29,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> int:
+    """A number that changes with the name, size or age of any file under ``paths``."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write into a folder finished."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

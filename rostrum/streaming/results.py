@@ -71,7 +71,8 @@ def start_best_results(
     """Keep the best result per season, round and driver, with the number of rows seen."""
     scheduled = scheduled_results(results, tables.calendar).select(*RANKED_COLUMNS, "recorded_at")
     table = UpsertTable(results.sparkSession, f"{folder}/table", ENTRY_KEY)
-    return start_batches(best_results(scheduled, n_seen=F.count("*")), table.commit, folder, interval)
+    best = best_results(scheduled, n_seen=F.count("*"))
+    return start_batches(best, table.commit, folder, interval)
 
 
 def read_best_results(spark: SparkSession, folder: str) -> DataFrame:

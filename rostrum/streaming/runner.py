@@ -76,7 +76,7 @@ def _start(
     try:
         for name in lent:
             spark.conf.set(name, STATE_DEFAULTS[name])
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     finally:
         for name in lent:
             spark.conf.unset(name)

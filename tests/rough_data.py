@@ -20,12 +20,14 @@ ARROW_TYPES = {
 # Deliberately corrupted text.
 NAMES = [
     *["", " ", "\\N", "NA", "Alba", "alba", " Alba ", "Zoë", "Zoë", "Ａ", "\U0001f3c1"],
-    *['say "hi"', '"', "a,b", "back\\", '\\"', "two\nlines", "dos\r\nlines", "cr\ronly", "#1", "\t"],
+    *['say "hi"', '"', "a,b", "back\\", '\\"'],
+    *["two\nlines", "dos\r\nlines", "cr\ronly", "#1", "\t"],
     "long " * 1000,
 ]
 NUMBERS = ["3", " 3\t", "+3", "03", "3.0", "3e0", "3.", ".5", "-3", "3d", "3,0", "NaN", "1e999", ""]
 MODELS = ["atlas", "Atlas ", "", "a/b=c", "\U0001f3c1", "Ａ", "1"]
-LINE_FAULTS = ["", "1;2;3", '1,2,3,4,5,6,"R,8,9,10', "x,2,3,4,5,6,7,8,9,10", "1,2,3,4,5,6,7,8,9,10,11"]
+LINE_FAULTS = ["", "1;2;3", '1,2,3,4,5,6,"R,8,9,10', "x,2,3,4,5,6,7,8,9,10", "1," * 10 + "1"]
+TEXT_FIELDS = ['"R"', '""', "\\N", '"\\N"', '"a, ""b"""', " x ", '"' + "y" * 2000 + '"']
 YEARS = [2016, 2017, 2018, 2018, 2019, 2020, 2021, 2022, 2023, 2024, 2026]
 # Ids that a double cannot tell apart, and a negative one.
 DRIVER_IDS = [-4, *range(1, 38), 2**53, 2**53 + 1]
@@ -84,7 +86,7 @@ class _Maker(random.Random):
 
     def line(self, line_id: int) -> dict:
         fields = [str(self.hot(range(1460, 1540))), *self.choices(NUMBERS[:10], k=9)]
-        fields[6] = self.choice(['"R"', '""', "\\N", '"\\N"', '"a, ""b"""', " x ", '"' + "y" * 2000 + '"'])
+        fields[6] = self.choice(TEXT_FIELDS)
         return {
             "line_id": line_id,
             "file_name": f"{line_id // 20}.csv",
@@ -117,11 +119,15 @@ def write_rough_tables(folder: Path, seed: int = 1) -> None:
     make = _Maker(seed)
     races = make.named(schemas.RACES, range(2, 64))
     for race in races:
-        race.update(year=make.choice(YEARS), round=make.randint(1, 6), circuit_id=make.hot(range(14)))
-    runs = [{"qualify_id": i, **make.starter(66), "position": make.randint(0, 9)} for i in range(1200)]
+        race.update(year=make.choice(YEARS), round=make.randint(1, 6))
+        race["circuit_id"] = make.hot(range(14))
+    runs = [
+        {"qualify_id": i, **make.starter(66), "position": make.randint(0, 9)} for i in range(1200)
+    ]
+    known_drivers = DRIVER_IDS[:-3] + DRIVER_IDS[-1:]
     keyed = {
         "races": (schemas.RACES, races),
-        "drivers": (schemas.DRIVERS, make.named(schemas.DRIVERS, DRIVER_IDS[:-3] + DRIVER_IDS[-1:])),
+        "drivers": (schemas.DRIVERS, make.named(schemas.DRIVERS, known_drivers)),
         "constructors": (schemas.CONSTRUCTORS, make.named(schemas.CONSTRUCTORS, range(1, 12))),
         "circuits": (schemas.CIRCUITS, make.named(schemas.CIRCUITS, range(12))),
         "statuses": (schemas.STATUSES, make.named(schemas.STATUSES, range(1, 6))),

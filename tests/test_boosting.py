@@ -107,7 +107,7 @@ def test_importance_is_the_mean_gain_per_split(manifest, model):
         row.feature: model.forest["gain"][model.forest["feature_index"] == row.feature_index]
         for row in manifest.collect()
     }
-    used = sorted((-float(gain.mean()), name, len(gain)) for name, gain in gains.items() if len(gain))
+    used = sorted((-float(g.mean()), name, len(g)) for name, g in gains.items() if len(g))
     expected = [(rank, name, -gain, n) for rank, (gain, name, n) in enumerate(used[:5], start=1)]
     assert_same_rows(ranking, expected)
 

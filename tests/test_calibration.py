@@ -22,15 +22,17 @@ def example(spark):
 
 
 def test_the_curve_on_a_worked_example(example):
-    bins = [(0, 1, 0.2, 0.0), (1, 1, 0.4, 1.0), (3, 1, 0.6, 0.0), (5, 2, 0.8, 0.5), (9, 1, 0.9, 1.0)]
+    bins = [(0, 1, 0.2, 0.0), (1, 1, 0.4, 1.0), (3, 1, 0.6, 0.0)]
+    bins += [(5, 2, 0.8, 0.5), (9, 1, 0.9, 1.0)]
     assert_same_rows(reliability_curve(example, []), bins)
     assert_same_rows(reliability_curve(example.where("p = 0.9"), []), [(0, 1, 0.9, 1.0)])
 
 
 def test_the_map_interpolates_and_clamps(spark, example):
-    expected = [(0.0, 0.0), (0.3, 0.25), (0.4, 0.5), (0.5, 0.5), (0.85, 0.75), (0.9, 1.0), (1.0, 1.0)]
-    scores = spark.createDataFrame([(p,) for p, _ in expected], "p double")
-    assert_same_rows(isotonic.with_calibrated(scores, isotonic.fit_isotonic(example, []), []), expected)
+    expected = {0.0: 0.0, 0.3: 0.25, 0.4: 0.5, 0.5: 0.5, 0.85: 0.75, 0.9: 1.0, 1.0: 1.0}
+    scores = spark.createDataFrame([(p,) for p in expected], "p double")
+    maps = isotonic.fit_isotonic(example, [])
+    assert_same_rows(isotonic.with_calibrated(scores, maps, []), list(expected.items()))
 
 
 @settings(derandomize=True, deadline=None, database=None)

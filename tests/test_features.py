@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rostrum.operators.encoding import align_to_manifest, build_manifest, replace_numeric, with_scales
+from rostrum.operators.context import SHOWN_COLUMNS, with_context
+from rostrum.operators.encoding import (
+    align_to_manifest,
+    build_manifest,
+    replace_numeric,
+    with_scales,
+)
 from rostrum.operators.entries import describe, race_entries
 from rostrum.operators.features import build_features
 from rostrum.operators.form import mask_debuts, with_form, with_lagged_means
@@ -88,6 +94,13 @@ def test_a_missing_source_column_is_an_error(entries, column):
         build_features(entries.drop(column))
 
 
+def test_context_has_stand_ins_for_absent_columns(spark):
+    bare = spark.createDataFrame([(2021, None)], "year int, round int")
+    shown = with_context(bare).select("year", "round", *SHOWN_COLUMNS, "y_podium")
+    assert_same_rows(shown, [(2021, -1, "Grand Prix", "", "NA", "NA", -1, "NA", 0)])
+    assert with_context(bare.withColumn("circuit_name", F.lit("Ring"))).first().event_name == "Ring"
+
+
 def test_levels_ascend_and_lose_their_first(categories):
     manifest = build_manifest(categories, ["grid"])
     levels = ["driver_ref_B", "driver_ref_b", "circuit_id_9", "circuit_id_10"]
@@ -98,8 +111,8 @@ def test_levels_ascend_and_lose_their_first(categories):
 
 def test_alignment_drops_unknown_features_and_zeroes_missing_ones(categories):
     manifest = build_manifest(categories, ["qpos", "grid"])
-    newer = categories.where("circuit_id = 9").drop("country").withColumn("driver_ref", F.lit("new"))
-    aligned = align_to_manifest(newer, manifest, [])
+    newer = categories.where("circuit_id = 9").drop("country")
+    aligned = align_to_manifest(newer.withColumn("driver_ref", F.lit("new")), manifest, [])
     assert_same_rows(aligned, [(1, "grid", 1.0), (4, "circuit_id_9", 1.0)])
 
 

@@ -56,7 +56,7 @@ def test_a_second_backfill_changes_no_label(spark, rough_dir, tmp_path):
         assert_agrees_with(labels, maintenance_sql.BACKFILLED_LABELS, rough_dir)
 
 
-def test_appending_again_replaces_a_batch_and_spares_earlier_ones(spark, tables, rough_dir, tmp_path):
+def test_appending_again_replaces_only_that_batch(spark, tables, rough_dir, tmp_path):
     entries, stored = race_entries(tables), SeasonFeatures(spark, str(tmp_path))
     stored.append(entries.where("year <= 2019"), 1)
     earlier = set((tmp_path / "features/1").iterdir())

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from rostrum.functions.draws import uniform_draws
 from rostrum.jobs.evaluation import publish_log_evaluation
 from rostrum.operators.bootstrap import POISSON_CDF, metric_intervals
-from rostrum.operators.metrics import bounded_average_precision, evaluate, group_report, usable_scores
+from rostrum.operators.metrics import (
+    bounded_average_precision,
+    evaluate,
+    group_report,
+    usable_scores,
+)
 from rostrum.operators.thresholds import THRESHOLDS, sweep, tune
 from rostrum.plans import evaluation
 from rostrum.sources.tables import Tables
@@ -67,9 +72,9 @@ def test_publishing_again_replaces_earlier_reports(spark, rough_dir, tmp_path):
     publish_log_evaluation(log, str(tmp_path))
     metrics = publish_log_evaluation(log.where("model = 'atlas'"), str(tmp_path))
     assert {row.model for row in metrics.collect()} == {"atlas"}
-    written = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("reports/*/scorer=*"))
-    reports = ["by_circuit", "by_season", "calibration", "thresholds"]
-    assert written == [f"reports/{name}/scorer=atlas" for name in reports]
+    written = sorted(tmp_path.glob("reports/*/scorer=*"))
+    reports = ["by_circuit", "by_season", "calibration_curve", "thresholds"]
+    assert written == [tmp_path / f"reports/{name}/scorer=atlas" for name in reports]
 
 
 @pytest.mark.parametrize("squeeze", [1.0, 1e-9])
@@ -91,7 +96,10 @@ def test_intervals_equal_those_of_the_same_resamples_done_plainly(spark, rough_d
     scores = usable_scores(Tables(spark, rough_dir).score_log)
     # Most scores tie, so that the tie spans several slices.
     scores = scores.selectExpr(
-        "IF(model = '', model, 'm') AS model", "IF(p < 0.8, 0.3, p) AS p", "y", "score_id % 500 race_id"
+        "IF(model = '', model, 'm') AS model",
+        "IF(p < 0.8, 0.3, p) AS p",
+        "y",
+        "score_id % 500 AS race_id",
     )
     local = scores.withColumn("key", F.xxhash64(F.lit(7), "race_id")).toPandas()
     expected = []
@@ -116,7 +124,8 @@ def test_intervals_agree_with_drawing_races_with_replacement(spark, medium_dir):
         rows = scores[scores.model == row.model]
         race, races = pd.factorize(rows.race_id, use_na_sentinel=False)
         assert row.n_races == len(races)
-        times = np.random.default_rng(0).multinomial(len(races), [1 / len(races)] * len(races), 5000)
+        chances = [1 / len(races)] * len(races)
+        times = np.random.default_rng(0).multinomial(len(races), chances, 5000)
         briers = times[:, race] @ ((rows.p - rows.y) ** 2) / times[:, race].sum(axis=1)
         low, high = np.percentile(briers, [2.5, 97.5])
         assert (row.ci_low, row.ci_high) == pytest.approx((low, high), abs=(high - low) / 6)

@@ -77,7 +77,8 @@ def test_metrics_are_nested_and_read_back_exactly(spark, tmp_path):
     path = write_metrics(metrics, str(tmp_path), "metrics.json")
     assert_same_rows(read_metrics(spark, path), rows, tolerance=0)
     lines = [line for part in Path(path).glob("part-*") for line in part.read_text().splitlines()]
-    assert {"atlas": {"val": {"f1@0.5": 1 / 3}, "test": {"f1@0.5": 1 / 3}}} in map(json.loads, lines)
+    document = {"atlas": {"val": {"f1@0.5": 1 / 3}, "test": {"f1@0.5": 1 / 3}}}
+    assert document in map(json.loads, lines)
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
@@ -111,10 +112,14 @@ class TestUpsertTable:
 
     def test_it_behaves_like_a_dictionary_across_snapshots(self, table, rows, tmp_path):
         expected = {}
-        for changes in [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"a": None}, {"d": 4}, {"a": 5, "c": None}]:
+        batches = [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"a": None}, {"d": 4}, {"a": 5, "c": None}]
+        for changes in batches:
             table.commit(rows(**changes), deleted=F.isnull("value"))
             expected = {k: v for k, v in (expected | changes).items() if v is not None}
             assert dict(table.read().collect()) == expected
+            found = {key: value for key, value in expected.items() if key in "ac"}
+            assert dict(table.find(rows(a=0, c=0)).collect()) == found
+        assert table.find(rows()).isEmpty()
         assert list(tmp_path.glob("*snapshot"))
 
     def test_a_failed_write_leaves_the_earlier_rows(self, table, rows):

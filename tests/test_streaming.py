@@ -76,7 +76,8 @@ def test_each_result_becomes_one_entry(spark, site):
 def test_a_better_result_wins_however_late_and_a_worse_one_never(spark, site):
     site.deliver("results", result(1, 1, 5), result(2, 2, 1))
     site.run("stream-best-results", "results", "data")
-    site.deliver("results", result(3, 1, 4, at=MONDAY - 100 * WEEK), result(4, 2, 2), result(2, 2, 1))
+    late = result(3, 1, 4, at=MONDAY - 100 * WEEK)
+    site.deliver("results", late, result(4, 2, 2), result(2, 2, 1))
     site.run("stream-best-results", "results", "data")
     best = results.read_best_results(spark, site.job)
     assert_same_rows(best.select("round", "result_id", "n_seen"), [(1, 3, 2), (2, 2, 3)])
