@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     with chdir(tmp_path_factory.mktemp("jvm")):
