@@ -1,23 +1,24 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.jobs.evaluation import publish_log_evaluation
-from rostrum.jobs.ingestion import ingest_result_lines, load_sources
-from rostrum.jobs.merges import backfill_labels, merge_corrections, store_results
+from rostrum.jobs.ingestion import load_sources
 from rostrum.jobs.preparation import build_entry_table
 from rostrum.jobs.scoring import score_test_entries, score_upcoming_races
 from rostrum.jobs.training import STEPS, train
+from rostrum.plans.maintenance import backfill_score_labels, merge_result_corrections
 from rostrum.session import build_session
 from rostrum.settings import SEED, FormSettings, Seasons, TrainingOptions, TreeSettings
 from rostrum.sources import schemas
 from rostrum.sources.tables import Tables, write_table
-from rostrum.sources.upsert_table import UpsertTable
 from rostrum.streaming import predictions, results, scores
 from rostrum.streaming.runner import read_stream
 
@@ -29,6 +30,7 @@ PATH_HELP = {
     "data_dir": "folder with one <table>.parquet per table",
     "source": "a data folder, or an entry table stored as Parquet or CSV",
     "model_dir": "a saved model, such as <training folder>/models/boosted",
+    "plan": "a module of rostrum.plans and a query in it, such as form.latest_form",
     "out_dir": "folder to write to",
     "results_feed": "folder in which Parquet files of results land",
     "scores_feed": "folder in which Parquet files of scores land",
@@ -95,22 +97,20 @@ def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _correct(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge delivered result lines into a stored copy of the results."""
-    tables = Tables(spark, args.data_dir)
-    stored = UpsertTable(spark, f"{args.out_dir}/results", ["result_id"])
-    if stored.last_batch() is None:
-        store_results(stored, tables.race_results)
-    accepted, _ = ingest_result_lines(tables.result_lines, args.out_dir)
-    merge_corrections(stored, accepted)
-    return stored.read().groupBy("action").count()
+    return merge_result_corrections(spark, args.data_dir, args.out_dir).groupBy("action").count()
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fill and correct the outcomes in a stored copy of the score log."""
-    tables = Tables(spark, args.data_dir)
-    stored = UpsertTable(spark, f"{args.out_dir}/score_log", ["score_id"])
-    if stored.last_batch() is None:
-        stored.replace(tables.score_log.distinct())
-    return backfill_labels(stored, tables.race_results).groupBy("action").count()
+    return backfill_score_labels(spark, args.data_dir, args.out_dir).groupBy("action").count()
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query, and store its rows as the table ``result``."""
+    plan = pkgutil.resolve_name(f"rostrum.plans.{args.plan}")
+    writes = "out_dir" in inspect.signature(plan).parameters
+    rows = plan(spark, args.data_dir, **({"out_dir": args.out_dir} if writes else {}))
+    return write_table(rows, args.out_dir, "result")
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -169,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_settings(command("evaluate", _evaluate, "data_dir"), Seasons)
     command("correct", _correct, "data_dir")
     command("backfill", _backfill, "data_dir")
+    command("query", _query, "plan", "data_dir")
     for name, (start, *inputs) in STREAMS.items():
         streaming = command(name, _stream, *inputs, described_by=start)
         streaming.add_argument("--interval", help="such as '1 minute'; default: catch up and end")

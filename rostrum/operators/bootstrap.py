@@ -117,14 +117,16 @@ def metric_intervals(
     hashed = sliced.withColumn("race_hash", F.xxhash64(F.lit(seed), "race_id")).drop("race_id")
 
     original, value, tail = F.col("resample") == ORIGINAL, F.col("value"), (1 - confidence) / 2
+    # Rounding hides the last bits, which depend on where the slices were cut.
+    resampled = F.when(~original, F.round(value, 12))
     intervals = (
         resampled_metrics(hashed, resamples)
         .unpivot(["model", "resample"], ["pr_auc", "brier"], "metric", "value")
         .groupBy("model", "metric")
         .agg(
             F.max(F.when(original, value)).alias("value"),
-            F.percentile(F.when(~original, value), tail).alias("ci_low"),
-            F.percentile(F.when(~original, value), 1 - tail).alias("ci_high"),
+            F.percentile(resampled, tail).alias("ci_low"),
+            F.percentile(resampled, 1 - tail).alias("ci_high"),
         )
     )
     return intervals.join(race_counts, "model").select(

@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query that runs a job points it at a fresh scratch folder. The ``*_sql`` module beside each
-module states the same results in DuckDB SQL, which the tests compare with.
+A query that stores tables, reports or models puts them in ``out_dir``, or else in a scratch
+folder. The ``*_sql`` module beside a module states the same results in DuckDB SQL, which the
+tests compare with.
 """

@@ -24,7 +24,7 @@ from rostrum.operators.metrics import (
 )
 from rostrum.operators.splits import in_split
 from rostrum.settings import LABEL, PODIUM_PLACES, STARTER_KEY, TOLERANCE
-from rostrum.sources.scratch import scratch_folder
+from rostrum.sources.scratch import output_folder
 from rostrum.sources.tables import Tables
 
 
@@ -36,17 +36,21 @@ def _latest_scores(scores: DataFrame) -> DataFrame:
 
 
 def per_circuit_report(
-    spark: SparkSession, data_dir: str, column: str = "circuit_id", min_size: int = MIN_GROUP_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    column: str = "circuit_id",
+    min_size: int = MIN_GROUP_SIZE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Each model's test quality per circuit, without the small groups; also written as CSV."""
     scores = usable_scores(Tables(spark, data_dir).score_log, "test")
-    return publish_group_report(scores, scratch_folder(spark, "reports"), column, min_size)
+    return publish_group_report(scores, output_folder(spark, out_dir), column, min_size)
 
 
-def per_season_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_season_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each model's quality per test season; also written as CSV."""
     scores = usable_scores(Tables(spark, data_dir).score_log, "test")
-    return publish_season_report(scores, scratch_folder(spark, "reports"))
+    return publish_season_report(scores, output_folder(spark, out_dir))
 
 
 def per_team_report(spark: SparkSession, data_dir: str) -> DataFrame:

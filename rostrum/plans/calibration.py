@@ -9,7 +9,7 @@ from rostrum.operators.isotonic import calibrate, fit_isotonic, with_calibrated
 from rostrum.operators.metrics import QUALITY, held_out_scores, usable_scores
 from rostrum.operators.reliability import reliability_curve, sketched_reliability_curve
 from rostrum.operators.thresholds import evaluate_with_tuning
-from rostrum.sources.scratch import materialize, scratch_folder
+from rostrum.sources.scratch import materialize, output_folder
 from rostrum.sources.tables import Tables, write_table
 
 
@@ -33,10 +33,10 @@ def approx_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketched_reliability_curve(scores, ["model"])
 
 
-def isotonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def isotonic_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each model's saved map from score to probability, learnt on the validation seasons."""
     maps = _validation_maps(Tables(spark, data_dir).score_log)
-    return write_table(maps, scratch_folder(spark, "calibration"), "maps")
+    return write_table(maps, output_folder(spark, out_dir), "maps")
 
 
 def isotonic_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +59,18 @@ def calibration_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def calibrated_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrated_threshold_sweep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The test threshold sweep after calibration, also written as CSV."""
-    return publish_sweep(_calibrated_test_scores(spark, data_dir), scratch_folder(spark, "reports"))
+    return publish_sweep(_calibrated_test_scores(spark, data_dir), output_folder(spark, out_dir))
 
 
-def calibrated_circuit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrated_circuit_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Calibrated test quality per circuit beside the raw Brier score, also written as CSV."""
-    scores, folder = _calibrated_test_scores(spark, data_dir), scratch_folder(spark, "reports")
+    scores, folder = _calibrated_test_scores(spark, data_dir), output_folder(spark, out_dir)
     return publish_group_report(scores, folder, raw_brier=squared_error("p_raw"))
 
 

@@ -15,7 +15,7 @@ from rostrum.operators.entries import race_entries, with_names, with_qpos
 from rostrum.operators.features import features_from_sources, fill_qpos, with_form_features
 from rostrum.operators.splits import by_split, first_split, in_split
 from rostrum.settings import CATEGORIES, ENTRY_KEY, NUMERIC_FEATURES, SPLITS, Seasons
-from rostrum.sources.scratch import materialize, scratch_folder
+from rostrum.sources.scratch import materialize, output_folder
 from rostrum.sources.tables import Tables, write_table
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -35,10 +35,10 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(features_from_sources(Tables(spark, data_dir)))
 
 
-def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The saved list of features in training order: numbers first, then category levels."""
     manifest = build_manifest(_categories(spark, data_dir))
-    saved = write_table(manifest, scratch_folder(spark, "encoding"), "manifest")
+    saved = write_table(manifest, output_folder(spark, out_dir), "manifest")
     return saved.select("feature_index", "feature")
 
 
@@ -57,13 +57,16 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_features(
-    spark: SparkSession, data_dir: str, last_known_year: int = Seasons.val_end
+    spark: SparkSession,
+    data_dir: str,
+    last_known_year: int = Seasons.val_end,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The non-zero features of newer entries, in the terms of a saved older manifest."""
     features = stored_features(spark, data_dir)
     known = F.col("year") <= last_known_year
     older = build_manifest(features.where(known))
-    saved = write_table(older, scratch_folder(spark, "encoding"), "manifest")
+    saved = write_table(older, output_folder(spark, out_dir), "older_manifest")
     return align_to_manifest(features.where(~known), saved, ENTRY_KEY)
 
 

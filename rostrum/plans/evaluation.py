@@ -18,7 +18,7 @@ from rostrum.operators.metrics import (
     usable_scores,
 )
 from rostrum.operators.thresholds import THRESHOLDS, sweep_with_optimum, tune
-from rostrum.sources.scratch import scratch_folder
+from rostrum.sources.scratch import output_folder
 from rostrum.sources.tables import Tables
 
 
@@ -69,11 +69,14 @@ def evaluate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Sequence[float] = THRESHOLDS,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Each model's test precision, recall and F1 at every threshold, also written as CSV."""
     scores = usable_scores(Tables(spark, data_dir).score_log, "test")
-    return publish_sweep(scores, scratch_folder(spark, "reports"), thresholds)
+    return publish_sweep(scores, output_folder(spark, out_dir), thresholds)
 
 
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +100,10 @@ def tuned_threshold_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the metrics document and the report files, and return the document's values."""
     log = Tables(spark, data_dir).score_log
-    return publish_log_evaluation(log, scratch_folder(spark, "evaluation"))
+    return publish_log_evaluation(log, output_folder(spark, out_dir))
 
 
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

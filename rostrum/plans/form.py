@@ -36,7 +36,7 @@ from rostrum.settings import (
     TOLERANCE,
     FormSettings,
 )
-from rostrum.sources.scratch import materialize, scratch_folder
+from rostrum.sources.scratch import materialize, output_folder
 from rostrum.sources.tables import Tables, write_table
 
 
@@ -107,7 +107,7 @@ def lagged_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select(*ENTRY_KEY, *lengths, at_known_circuit.alias("circuit_qpos_l5"))
 
 
-def latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored snapshot of the form that every driver and team takes into its next race."""
     history = materialize(_history(spark, data_dir))
 
@@ -123,7 +123,7 @@ def latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     forms = stack(snapshot(entity, id_column) for entity, id_column in ENTITIES.items())
-    return write_table(forms, scratch_folder(spark, "form"), "latest_form")
+    return write_table(forms, output_folder(spark, out_dir), "latest_form")
 
 
 def upcoming_race_features(spark: SparkSession, data_dir: str) -> DataFrame:

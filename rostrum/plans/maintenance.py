@@ -17,7 +17,7 @@ from rostrum.jobs.merges import (
 from rostrum.operators.entries import race_entries
 from rostrum.operators.form import HISTORY_COLUMNS
 from rostrum.settings import ENTRY_KEY
-from rostrum.sources.scratch import materialize, scratch_folder
+from rostrum.sources.scratch import materialize, output_folder
 from rostrum.sources.tables import Tables
 from rostrum.sources.upsert_table import UpsertTable
 
@@ -27,22 +27,28 @@ def _batch_of(year: Column, batches: range) -> Column:
     return F.least(F.greatest(year, F.lit(batches[0])), F.lit(batches[-1]))
 
 
-def merge_result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_result_corrections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The stored results after the delivered corrections and additions have been merged in."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "corrections")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
     stored = UpsertTable(spark, f"{folder}/results", ["result_id"])
-    store_results(stored, tables.race_results)
+    if stored.last_batch() is None:
+        store_results(stored, tables.race_results)
     accepted, _ = ingest_result_lines(tables.result_lines, folder)
     merge_corrections(stored, accepted)
     return stored.read().drop("sent_at")
 
 
 def upsert_entries(
-    spark: SparkSession, data_dir: str, batches: range = range(2018, 2025)
+    spark: SparkSession,
+    data_dir: str,
+    batches: range = range(2018, 2025),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The best result per season, round and driver, upserted by the year of filing."""
     tables = Tables(spark, data_dir)
-    stored = UpsertTable(spark, scratch_folder(spark, "entries"), ENTRY_KEY)
+    stored = UpsertTable(spark, f"{output_folder(spark, out_dir)}/best_results", ENTRY_KEY)
     for batch in batches:
         results = tables.filed_results.where(_batch_of(utc_year("recorded_at"), batches) == batch)
         upsert_result_batch(stored, results, tables.calendar, batch)
@@ -50,31 +56,40 @@ def upsert_entries(
 
 
 def append_season_features(
-    spark: SparkSession, data_dir: str, batches: range = range(2021, 2025)
+    spark: SparkSession,
+    data_dir: str,
+    batches: range = range(2021, 2025),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The form features appended season by season after a first batch of all earlier years."""
     entries = materialize(race_entries(Tables(spark, data_dir)).select(*HISTORY_COLUMNS))
-    stored = SeasonFeatures(spark, scratch_folder(spark, "seasons"))
+    stored = SeasonFeatures(spark, f"{output_folder(spark, out_dir)}/seasons")
     for batch in batches:
         stored.append(entries.where(_batch_of(F.col("year"), batches) == batch), batch)
     return stored.read().where(F.col("year") > batches[0])
 
 
 def refresh_form_after_late_rows(
-    spark: SparkSession, data_dir: str, built_at: datetime = datetime(2023, 1, 1, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    built_at: datetime = datetime(2023, 1, 1, tzinfo=UTC),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The feature rows that change when results filed from ``built_at`` on are absorbed."""
     tables = Tables(spark, data_dir)
     on_time = F.col("recorded_at") < built_at
-    stored = RepairableFeatures(spark, scratch_folder(spark, "features"))
+    stored = RepairableFeatures(spark, f"{output_folder(spark, out_dir)}/form")
     stored.build(tables.filed_results.where(on_time), tables.calendar)
     return stored.absorb(tables.filed_results.where(~on_time), tables.calendar)
 
 
-def backfill_score_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_score_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each logged score with its outcome filled in or corrected from the final results."""
     tables = Tables(spark, data_dir)
-    stored = UpsertTable(spark, scratch_folder(spark, "scores"), ["score_id"])
-    stored.replace(tables.score_log.distinct())
+    stored = UpsertTable(spark, f"{output_folder(spark, out_dir)}/score_log", ["score_id"])
+    if stored.last_batch() is None:
+        stored.replace(tables.score_log.distinct())
     audit = backfill_labels(stored, tables.race_results)
     return audit.select("score_id", "model", "logged_y", "y", "action")

@@ -32,16 +32,18 @@ from rostrum.operators.splits import (
 )
 from rostrum.settings import ENTRY_KEY, LABEL, SEED, Seasons
 from rostrum.sources.schemas import OUTCOME
-from rostrum.sources.scratch import materialize, scratch_folder
+from rostrum.sources.scratch import materialize, output_folder
 from rostrum.sources.tables import Tables
 
 NUMBERS_HELD_AS_TEXT = ("number", "position", "milliseconds", "fastest_lap")
 
 
-def ingest_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_result_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every delivered result line, as typed fields or with the reason why it was quarantined."""
     lines = Tables(spark, data_dir).result_lines
-    accepted, quarantine = ingest_result_lines(lines, scratch_folder(spark, "ingestion"))
+    accepted, quarantine = ingest_result_lines(lines, output_folder(spark, out_dir))
     every_line = accepted.unionByName(quarantine, allowMissingColumns=True)
     return every_line.select("line_id", "reject_reason", *OUTCOME)
 
@@ -57,14 +59,14 @@ def best_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_qualifying_positions(Tables(spark, data_dir).qualifying)
 
 
-def build_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The entry table that training and scoring read, joined from six sources and stored."""
-    return build_entry_table(spark, data_dir, scratch_folder(spark, "entries"))
+    return build_entry_table(spark, data_dir, output_folder(spark, out_dir))
 
 
-def export_entries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_entries_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The entry table handed over as CSV and read back, where empty text and ``\\N`` are null."""
-    return build_entry_table(spark, data_dir, scratch_folder(spark, "entries"), as_csv=True)
+    return build_entry_table(spark, data_dir, output_folder(spark, out_dir), as_csv=True)
 
 
 def prediction_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +75,16 @@ def prediction_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_context(entries).select("result_id", "year", "round", *SHOWN_COLUMNS, LABEL)
 
 
-def resolve_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The best result per season, round and driver, with the number of rows that it displaced."""
     tables = Tables(spark, data_dir)
     results = scheduled_results(tables.race_results, tables.calendar).select(*RESOLVED_COLUMNS)
-    return store_resolved(results, scratch_folder(spark, "resolved"))
+    return store_resolved(results, output_folder(spark, out_dir))
 
 
-def clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored entry table as validated, labelled entries, one per season, round and driver."""
-    folder = scratch_folder(spark, "entries")
+    folder = output_folder(spark, out_dir)
     cleaned = clean_entry_table(build_entry_table(spark, data_dir, folder), folder)
     outcome = ["grid", "qpos", "position_order", "points", LABEL]
     names = ["driver_ref", "constructor_name", "country"]
@@ -100,10 +102,12 @@ def race_and_sprint_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("session_type", *ENTRY_IDS, "grid", "position_order", "points", LABEL)
 
 
-def season_split(spark: SparkSession, data_dir: str, seasons: Seasons = Seasons()) -> DataFrame:
+def season_split(
+    spark: SparkSession, data_dir: str, seasons: Seasons = Seasons(), out_dir: str | None = None
+) -> DataFrame:
     """The labelled entries with a flag per split. Each split is also stored on its own."""
     entries = race_entries(Tables(spark, data_dir)).select(*ENTRY_KEY, "result_id", LABEL)
-    return store_splits(entries, scratch_folder(spark, "splits"), seasons)
+    return store_splits(entries, output_folder(spark, out_dir), seasons)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from rostrum.operators.entries import CORE_COLUMNS, race_entries, scheduled_resu
 from rostrum.operators.joins import lookup, stack
 from rostrum.operators.validation import count_violations, incomplete_rows, key_coverage, validate
 from rostrum.settings import LABEL, STARTER_KEY
-from rostrum.sources.scratch import scratch_folder
+from rostrum.sources.scratch import output_folder
 from rostrum.sources.tables import Tables, write_table
 
 
@@ -28,12 +28,12 @@ def validation_report(spark: SparkSession, data_dir: str, strict: bool = False)
     )
 
 
-def incomplete_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The results that training cannot use, and why. They are quarantined whole."""
     tables = Tables(spark, data_dir)
     results = tables.filed_results
     incomplete = incomplete_rows(lookup(results, tables.calendar, "race_id", like=results))
-    quarantined = write_table(incomplete, scratch_folder(spark, "incomplete"), "quarantine")
+    quarantined = write_table(incomplete, output_folder(spark, out_dir), "quarantine")
     return quarantined.select("result_id", "race_id", "stage", "missing")
 
 

@@ -34,6 +34,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """``out_dir``, or a scratch folder if the caller has no use for the files."""
+    return out_dir or scratch_folder(spark, "output")
+
+
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read back from a scratch table.
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rostrum.cli import main
 from rostrum.operators.context import SHOWN_COLUMNS, with_context
 from rostrum.operators.encoding import (
     align_to_manifest,
@@ -94,6 +95,14 @@ def test_a_missing_source_column_is_an_error(entries, column):
         build_features(entries.drop(column))
 
 
+def test_a_new_form_snapshot_replaces_the_earlier_one(spark, small_dir, rough_dir, tmp_path):
+    for data_dir in (small_dir, rough_dir):
+        main(["query", "form.latest_form", data_dir, str(tmp_path)], spark)
+    for table in ("latest_form", "result"):
+        stored = spark.read.parquet(f"{tmp_path}/{table}")
+        assert_same_rows(stored, run_sql(form_sql.LATEST_FORM, rough_dir))
+
+
 def test_context_has_stand_ins_for_absent_columns(spark):
     bare = spark.createDataFrame([(2021, None)], "year int, round int")
     shown = with_context(bare).select("year", "round", *SHOWN_COLUMNS, "y_podium")
