@@ -11,11 +11,6 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_year(timestamp: Column | str) -> Column:
-    """The year in which a moment falls in UTC."""
-    return F.year(utc_date(timestamp))
-
-
 def utc_week_start(timestamp: Column | str) -> Column:
     """The Monday of the week in which a moment falls in UTC."""
     return F.trunc(utc_date(timestamp), "week")

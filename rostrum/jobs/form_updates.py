@@ -42,6 +42,9 @@ class SeasonFeatures:
         earlier = [number for number in self._batches() if number < batch]
         if earlier:
             history = self.spark.read.parquet(f"{self.folder}/history/{earlier[-1]}")
+            [last_year] = history.agg(F.max("year")).first()
+            if not entries.where(F.col("year") <= last_year).isEmpty():
+                raise ValueError(f"The entries of batch {batch} must follow the year {last_year}")
             rows = rows.unionByName(history.withColumn("is_new", F.lit(False)))
 
         features = form_features(with_form(rows, self.form)).where("is_new")
@@ -87,6 +90,7 @@ class RepairableFeatures:
         ``change_type`` is ``insert``, ``update`` or ``delete``; an entry is deleted when a better
         result without a team displaces it. Absorbing the same results again changes nothing.
         """
+        # Each row carries the state that it ``was`` in, so changes show without another join.
         state = F.struct("result_id", "constructor_id", "position_order", *ENTITIES)
         arrived = materialize(resolve_results(results, races))
         held = self.table.find(arrived).withColumn("was", state)

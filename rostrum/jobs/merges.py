@@ -57,22 +57,23 @@ def merge_corrections(table: UpsertTable, accepted: DataFrame) -> None:
 
 
 def upsert_result_batch(
-    table: UpsertTable, results: DataFrame, races: DataFrame, batch: int
+    table: UpsertTable, results: DataFrame, races: DataFrame, batch: int, is_open: bool = False
 ) -> None:
-    """Hold the best result so far per season, round and driver. A finished batch is skipped.
+    """Hold the best result so far per season, round and driver.
 
+    A batch that was applied before is skipped, unless it ``is_open`` and so may have grown.
     ``first_batch`` is the batch that inserted a key, ``kept_batch`` the one its row came from.
     """
     last = table.last_batch()
-    if last is not None and batch <= last:
+    if last is not None and batch <= last and not is_open:
         return
     best = resolve_results(results, races)
     best = best.withColumns({"first_batch": F.lit(batch), "kept_batch": F.lit(batch)})
-    if last is None:
+    if table.last_batch(before=batch) is None:
         table.commit(best, batch)
         return
     with stored_briefly(best) as arrived:
-        rivals = arrived.unionByName(table.find(arrived))
+        rivals = arrived.unionByName(table.find(arrived, before=batch))
         order = [*result_priority(RESOLVED_COLUMNS), "kept_batch"]
         winners = keep_first(rivals, ENTRY_KEY, order, first_batch=F.min("first_batch"))
         table.commit(winners.where(F.col("kept_batch") == batch), batch)

@@ -93,11 +93,13 @@ def with_level_values(
 
     ``features`` is a manifest with any further columns. Null, unknown and left-out levels get null.
     """
+    joined = rows
     for name in CATEGORIES:
         levels = features.where(F.col("column_name") == name)
         levels = levels.select(F.col("level").alias("_level"), value.alias(name + suffix))
-        rows = lookup(rows.withColumn("_level", F.col(name).cast("string")), levels, "_level")
-    return rows.drop("_level")
+        key = {"_level": F.col(name).cast("string")}
+        joined = lookup(joined.withColumns(key), levels, "_level", like=rows.withColumns(key))
+    return joined.drop("_level")
 
 
 def with_level_indexes(rows: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -123,7 +125,8 @@ def feature_values(rows: DataFrame, numeric: Sequence[str], keep: Sequence[str])
 def align_to_manifest(rows: DataFrame, manifest: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The sparse feature matrix in a manifest's terms; features that it lacks are dropped."""
     values = feature_values(rows, numeric_names(manifest), keep)
-    aligned = lookup(values, manifest.select("feature", "feature_index"), "feature", "inner")
+    indexes = manifest.select("feature", "feature_index")
+    aligned = lookup(values, indexes, "feature", "inner", like=values)
     return aligned.select(*keep, "feature_index", "feature", "value")
 
 

@@ -58,20 +58,26 @@ def with_qpos(rows: DataFrame, qualifying: DataFrame, like: DataFrame | None = N
     return lookup(rows, best_qualifying_positions(qualifying), STARTER_KEY, like=like)
 
 
-def with_names(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add what the sources say about each row's circuit, driver and team."""
+def with_names(rows: DataFrame, tables: Tables, like: DataFrame | None = None) -> DataFrame:
+    """Add what the sources say about each row's circuit, driver and team.
+
+    Hot drivers and teams are looked for in ``like``, by default the results.
+    """
+    like = tables.race_results if like is None else like
     circuits = tables.circuits.select(
         "circuit_id", F.col("name").alias("circuit_name"), "location", "country"
     )
-    rows = lookup(rows, circuits, "circuit_id")
-    rows = lookup(rows, tables.drivers, "driver_id")
-    return with_team_name(rows, tables.constructors)
+    rows = lookup(rows, circuits, "circuit_id", like=tables.races)
+    rows = lookup(rows, tables.drivers, "driver_id", like=like)
+    return with_team_name(rows, tables.constructors, like)
 
 
-def with_team_name(rows: DataFrame, constructors: DataFrame) -> DataFrame:
+def with_team_name(
+    rows: DataFrame, constructors: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Add ``constructor_name``."""
     names = constructors.select("constructor_id", F.col("name").alias("constructor_name"))
-    return lookup(rows, names, "constructor_id")
+    return lookup(rows, names, "constructor_id", like=like)
 
 
 def join_entries(tables: Tables) -> DataFrame:

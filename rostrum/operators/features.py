@@ -57,7 +57,8 @@ def upcoming_races(races: DataFrame, results: DataFrame) -> DataFrame:
 
 def qualified_starters(qualifying: DataFrame, races: DataFrame) -> DataFrame:
     """The best run of each driver who qualified for one of ``races``. Runs may be a stream."""
-    runs = lookup(qualifying.where(all_present(STARTER_KEY)), races, "race_id", "inner")
+    keyed = qualifying.where(all_present(STARTER_KEY))
+    runs = lookup(keyed, races, "race_id", "inner", like=keyed)
     best = keep_first(runs, STARTER_KEY, [*nulls_last(F.col("position")), "qualify_id"])
     return best.withColumnRenamed("position", "qpos").drop("qualify_id")
 

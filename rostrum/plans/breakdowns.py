@@ -97,8 +97,9 @@ def season_country_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     countries = tables.circuits.select("circuit_id", "country")
     grain, country = F.col("grain"), F.coalesce("country", F.lit(UNKNOWN_GROUP))
+    test = usable_scores(tables.score_log, "test")
     scores = (
-        lookup(usable_scores(tables.score_log, "test"), countries, "circuit_id")
+        lookup(test, countries, "circuit_id", like=test)
         .withColumn("grain", F.explode(F.lit(["year_country", "year", "country", "all"])))
         .withColumn("year", F.when(grain.isin("year_country", "year"), F.col("year")))
         .withColumn("country", F.when(grain.isin("year_country", "country"), country))

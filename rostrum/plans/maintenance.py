@@ -1,11 +1,11 @@
 """Stored tables brought up to date batch by batch."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.functions.dates import utc_year
 from rostrum.jobs.form_updates import RepairableFeatures, SeasonFeatures
 from rostrum.jobs.ingestion import ingest_result_lines
 from rostrum.jobs.merges import (
@@ -22,9 +22,18 @@ from rostrum.sources.tables import Tables
 from rostrum.sources.upsert_table import UpsertTable
 
 
-def _batch_of(year: Column, batches: range) -> Column:
-    """The year itself, with earlier years in the first batch and later ones in the last."""
-    return F.least(F.greatest(year, F.lit(batches[0])), F.lit(batches[-1]))
+def _in_batch(column: str, year: int, batches: range, start_of: Callable = int) -> Column:
+    """Whether a row belongs to a year's batch, as a range that the scan can skip files by.
+
+    The first batch also takes all earlier years, and the last all later ones.
+    """
+    has_begun = F.lit(year == batches[0]) | (F.col(column) >= start_of(year))
+    has_not_ended = F.lit(year == batches[-1]) | (F.col(column) < start_of(year + 1))
+    return has_begun & has_not_ended
+
+
+def _new_year(year: int) -> datetime:
+    return datetime(year, 1, 1, tzinfo=UTC)
 
 
 def merge_result_corrections(
@@ -50,8 +59,9 @@ def upsert_entries(
     tables = Tables(spark, data_dir)
     stored = UpsertTable(spark, f"{output_folder(spark, out_dir)}/best_results", ENTRY_KEY)
     for batch in batches:
-        results = tables.filed_results.where(_batch_of(utc_year("recorded_at"), batches) == batch)
-        upsert_result_batch(stored, results, tables.calendar, batch)
+        results = tables.filed_results.where(_in_batch("recorded_at", batch, batches, _new_year))
+        is_open = batch == batches[-1]
+        upsert_result_batch(stored, results, tables.calendar, batch, is_open)
     return stored.read()
 
 
@@ -65,14 +75,14 @@ def append_season_features(
     entries = materialize(race_entries(Tables(spark, data_dir)).select(*HISTORY_COLUMNS))
     stored = SeasonFeatures(spark, f"{output_folder(spark, out_dir)}/seasons")
     for batch in batches:
-        stored.append(entries.where(_batch_of(F.col("year"), batches) == batch), batch)
+        stored.append(entries.where(_in_batch("year", batch, batches)), batch)
     return stored.read().where(F.col("year") > batches[0])
 
 
 def refresh_form_after_late_rows(
     spark: SparkSession,
     data_dir: str,
-    built_at: datetime = datetime(2023, 1, 1, tzinfo=UTC),
+    built_at: datetime = _new_year(2023),
     out_dir: str | None = None,
 ) -> DataFrame:
     """The feature rows that change when results filed from ``built_at`` on are absorbed."""

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostrum.operators.dedupe import best_results
 from rostrum.operators.entries import (
-    CORE_COLUMNS,
     finished_in_top,
     placed_results,
     scheduled_results,
@@ -50,14 +49,17 @@ def start_entries(
 
     def append(arrived: DataFrame, batch: int) -> None:
         with stored_briefly(arrived) as new:
-            # Qualifying is as large as the results, so only the runs of this batch are shuffled.
-            races = new.select("race_id").distinct()
-            runs = lookup(tables.qualifying, races, "race_id", "left_semi")
-            entries = with_names(with_qpos(new, runs, like=new), tables).select(*ENTRY_COLUMNS)
-            write_table(entries, folder, f"table/batch={batch}")
+            # Of the two largest static tables, only the races of this batch are shuffled.
+            race_ids = new.select("race_id").distinct()
+            races, runs = (
+                lookup(table, race_ids, "race_id", "left_semi")
+                for table in (tables.calendar, tables.qualifying)
+            )
+            entries = with_names(with_qpos(placed_results(new, races), runs, new), tables, new)
+            write_table(entries.select(*ENTRY_COLUMNS), folder, f"table/batch={batch}")
 
-    placed = placed_results(results, tables.calendar).select(*CORE_COLUMNS)
-    return start_batches(first_arrivals(placed, "result_id"), append, folder, interval, "append")
+    needed = results.select(*(name for name in results.columns if name in ENTRY_COLUMNS))
+    return start_batches(first_arrivals(needed, "result_id"), append, folder, interval, "append")
 
 
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,15 +98,15 @@ def start_driver_form(
     history = F.collect_list(F.struct(*RANKED_COLUMNS))
 
     def update(arrived: DataFrame, batch: int) -> None:
-        with stored_briefly(latest_entries(best_results(arrived), ["driver_id"], length)) as rows:
+        placed = placed_results(arrived, tables.calendar).select(*RANKED_COLUMNS)
+        with stored_briefly(latest_entries(best_results(placed), ["driver_id"], length)) as rows:
             if table.last_batch(before=batch) is not None:
                 stored = table.find(rows, before=batch).select(F.inline("history"))
                 rows = best_results(rows.unionByName(stored))
             entries = rows.withColumn(LABEL, finished_in_top())
             table.commit(current_form(entries, "driver_id", length, history=history), batch)
 
-    placed = placed_results(results, tables.calendar).select(*RANKED_COLUMNS)
-    return start_batches(placed, update, folder, interval)
+    return start_batches(results, update, folder, interval)
 
 
 def read_driver_form(spark: SparkSession, folder: str) -> DataFrame:

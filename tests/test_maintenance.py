@@ -48,6 +48,15 @@ def test_upserts_resume_and_ignore_rows_seen_before(spark, tables, rough_dir, tm
     assert_same_rows(stored.read(), held)
 
 
+def test_an_open_batch_takes_the_rows_that_came_since(spark, tables, rough_dir, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), ENTRY_KEY)
+    for batch, arrived in [(0, "< 500"), (1, "BETWEEN 500 AND 600"), (1, ">= 500")]:
+        results = tables.race_results.where(f"result_id {arrived}")
+        upsert_result_batch(stored, results, tables.races, batch, is_open=True)
+    held = stored.read().drop("first_batch", "kept_batch")
+    assert_agrees_with(held, maintenance_sql.UPSERTED_ENTRIES, rough_dir)
+
+
 def test_a_second_backfill_changes_no_label(spark, rough_dir, tmp_path):
     stored = UpsertTable(spark, f"{tmp_path}/score_log", ["score_id"])
     for _ in range(2):
@@ -63,6 +72,8 @@ def test_appending_again_replaces_only_that_batch(spark, tables, rough_dir, tmp_
     stored.append(entries.limit(0), 2)
     stored.append(entries.where("year = 2022"), 3)
     stored.append(entries.where("year > 2019"), 3)
+    with pytest.raises(ValueError, match="must follow"):
+        stored.append(entries.where("year = 2020"), 4)
     assert set((tmp_path / "features/1").iterdir()) == earlier
     assert_agrees_with(stored.read().drop("constructor_id"), form_sql.FEATURE_TABLE, rough_dir)
 

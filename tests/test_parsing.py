@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rostrum.functions.dates import utc_week_start, utc_year
+from rostrum.functions.dates import utc_date, utc_week_start
 from rostrum.functions.parsing import parse_as
 from rostrum.sources.result_lines import parse_result_lines
 
@@ -64,5 +64,5 @@ def test_calendar_fields_are_in_utc(spark):
         datetime(1969, 12, 28, 23, 59, 59, 999_999, tzinfo=UTC): (1969, date(1969, 12, 22)),
     }
     moments = spark.createDataFrame([(moment,) for moment in expected], "at timestamp")
-    fields = moments.select(utc_year("at"), utc_week_start("at")).collect()
+    fields = moments.select(F.year(utc_date("at")), utc_week_start("at")).collect()
     assert list(map(tuple, fields)) == list(expected.values())
