@@ -22,6 +22,7 @@ from rostrum.plans import (
     quality,
     quality_sql,
 )
+from rostrum.session import run_concurrently
 from tests.comparison import assert_matches_sql
 
 PLANS = [
@@ -93,8 +94,9 @@ PLANS = [
 ]
 
 
-@pytest.mark.parametrize("data", ["small_dir", "rough_dir"])
 @pytest.mark.parametrize(("plan", "sql"), PLANS, ids=[plan.__name__ for plan, _ in PLANS])
-def test_plan_matches_its_sql(spark, request, plan, sql, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(plan(spark, data_dir), sql, data_dir)
+def test_plan_matches_its_sql_on_typical_and_rough_data(spark, small_dir, rough_dir, plan, sql):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(plan(spark, data_dir), sql, data_dir)
+
+    run_concurrently(spark, compare, [small_dir, rough_dir])
