@@ -43,7 +43,7 @@ class FormSettings:
     """How recent form is measured.
 
     ``length`` is the number of previous entries averaged. ``points`` and ``rates`` each switch
-    on a pair of features, one for the driver and one for the team. ``strict`` keeps a
+    on a pair of features, one for drivers and one for teams. ``strict`` keeps a
     teammate's result from the same race out of team form.
     """
 

@@ -17,7 +17,7 @@ def start_predictions(
 ) -> StreamingQuery:
     """Keep one probability per qualified driver of each race that has no results yet.
 
-    A better run replaces the driver's earlier score. The model, the open races and the form of
+    A better run replaces a starter's earlier score. The model, the open races and the form of
     drivers and teams are read once, so a restart picks up newer results.
     """
     scorer = UpcomingScorer(tables, model_dir)
