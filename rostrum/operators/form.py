@@ -135,7 +135,7 @@ def current_form(
 def form_timeline(entries: DataFrame, entity: str, length: int = FormSettings.length) -> DataFrame:
     """The form that each driver or team had after every round in which it started.
 
-    Only the last ``length`` entries of a round bear on later rounds. Keeping just those bounds
+    Only a team's last ``length`` entries of a round bear on later ones. Keeping just those bounds
     even the largest team's window by the calendar.
     """
     id_column = ENTITIES[entity]
@@ -143,9 +143,10 @@ def form_timeline(entries: DataFrame, entity: str, length: int = FormSettings.le
     recent = history.rowsBetween(1 - length, Window.currentRow)
     means = (F.avg(MEASURES[name]).over(recent).alias(f"{entity}_{name}") for name in MEASURES)
     moment = F.struct("year", "round")
+    if entity == "team":
+        entries = latest_entries(entries, ["year", "round", id_column], length)
     return (
-        latest_entries(entries, [id_column, "year", "round"], length)
-        .withColumn("form", F.struct(*means))
+        entries.withColumn("form", F.struct(*means))
         .withColumn("round_goes_on", F.lead(moment).over(history).eqNullSafe(moment))
         .where(~F.col("round_goes_on"))
         .select(id_column, "year", "round", "form")

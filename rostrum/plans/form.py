@@ -132,7 +132,11 @@ def upcoming_race_features(spark: SparkSession, data_dir: str) -> DataFrame:
     races = upcoming_races(tables.calendar, tables.race_results)
     starters = materialize(qualified_starters(tables.qualifying, races))
     history = materialize(race_entries(tables).select(*HISTORY_COLUMNS))
-    timelines = {entity: form_timeline(history, entity) for entity in ENTITIES}
+    timelines = {}
+    for entity, id_column in ENTITIES.items():
+        starting = starters.select(id_column).distinct()
+        own_history = lookup(history, starting, id_column, "left_semi", like=history)
+        timelines[entity] = form_timeline(own_history, entity)
     features = with_form_before_race(starters, timelines)
     return features.select(*STARTER_KEY, "year", "round", "constructor_id", "qpos", *FORM_FEATURES)
 

@@ -19,13 +19,14 @@ ARROW_TYPES = {
 }
 # Deliberately corrupted text.
 NAMES = [
-    *["", " ", "\\N", "NA", "Alba", "alba", " Alba ", "Zoë", "Zoë", "Ａ", "\U0001f3c1"],
+    *["", " ", "\\N", "NA", "Alba", "alba", " Alba "],
+    *["Zo\u00eb", "Zoe\u0308", "\uff21", "\U0001f3c1"],
     *['say "hi"', '"', "a,b", "back\\", '\\"'],
     *["two\nlines", "dos\r\nlines", "cr\ronly", "#1", "\t"],
     "long " * 1000,
 ]
 NUMBERS = ["3", " 3\t", "+3", "03", "3.0", "3e0", "3.", ".5", "-3", "3d", "3,0", "NaN", "1e999", ""]
-MODELS = ["atlas", "Atlas ", "", "a/b=c", "\U0001f3c1", "Ａ", "1"]
+MODELS = ["atlas", "Atlas ", "", "a/b=c", "\U0001f3c1", "\uff21", "1"]
 LINE_FAULTS = ["", "1;2;3", '1,2,3,4,5,6,"R,8,9,10', "x,2,3,4,5,6,7,8,9,10", "1," * 10 + "1"]
 TEXT_FIELDS = ['"R"', '""', "\\N", '"\\N"', '"a, ""b"""', " x ", '"' + "y" * 2000 + '"']
 YEARS = [2016, 2017, 2018, 2018, 2019, 2020, 2021, 2022, 2023, 2024, 2026]

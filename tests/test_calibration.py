@@ -45,7 +45,9 @@ def test_pooling_gives_the_least_squares_fit(rows):
     assert starts.tolist() == np.unique(fitted, return_index=True)[1].tolist()
 
 
-def test_merging_slices_in_several_stages_changes_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("expected_slices", [1, 8])
+def test_the_number_of_merge_stages_changes_nothing(spark, monkeypatch, expected_slices):
+    monkeypatch.setattr(isotonic, "shuffle_partitions", lambda _: expected_slices)
     monkeypatch.setattr(isotonic, "SLICES_PER_MERGE", 2)
     random = np.random.default_rng(3)
     p = random.random(3000).round(3) ** 4

@@ -9,8 +9,8 @@ from rostrum.functions.dates import utc_date, utc_week_start
 from rostrum.functions.parsing import parse_as
 from rostrum.sources.result_lines import parse_result_lines
 
-JUNK = [None, "", " ", "\\N", "n/a", "3d", "3f", "3,0", "３", "NaN", "Infinity", "0x3", ".", "e3"]
-JUNK += ["3e", "+-3", "3 3", "1e999", "3\x00", " 3"]
+JUNK = [None, "", " ", "\\N", "n/a", "3d", "3f", "3,0", "\uff13", "NaN", "Infinity", "0x3"]
+JUNK += [".", "e3", "3e", "+-3", "3 3", "1e999", "3\x00", "\u00a03"]
 CASES = {
     "double": {"3.": 3.0, ".5": 0.5, " -03e-1\n": -0.3, "\x0b+3\x0c": 3.0, "1e-999": 0.0},
     "int": {

@@ -33,7 +33,7 @@ def test_writing_a_table_replaces_only_that_table(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_every_character(spark, tmp_path):
-    texts = [*NAMES, "\r", "\n", "\r\n", "\n\n", "x\r", '""', "﻿mark", "nul\0", None]
+    texts = [*NAMES, "\r", "\n", "\r\n", "\n\n", "x\r", '""', "\ufeffmark", "nul\0", None]
     rows = [(text, number) for number, text in enumerate(texts)] + [(None, None)]
     frame = spark.createDataFrame(rows, "name string, driver_id bigint")
     loaded = read_csv(spark, write_csv(frame, str(tmp_path), "t.csv"), NAMED)

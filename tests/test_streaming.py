@@ -11,6 +11,7 @@ from rostrum.plans.modelling import saved_logistic_model
 from rostrum.sources import schemas
 from rostrum.sources.tables import Tables
 from rostrum.streaming import predictions, results, scores
+from rostrum.streaming.runner import STATE_DEFAULTS
 from tests.comparison import assert_same_rows
 from tests.rough_data import write_table
 
@@ -116,6 +117,13 @@ def test_late_scores_update_their_week(spark, site):
     assert_same_rows(scores.read_monitor(spark, site.job), expected)
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, site):
+    site.deliver("scores", score(1, 0.5, 1))
+    site.run("stream-monitor", "scores")
+    assert "RocksDB" in (site.folder / "job/checkpoint/offsets/0").read_text()
+    assert not any(spark.conf.get(name, None) for name in STATE_DEFAULTS)
+
+
 def test_the_best_threshold_is_published_after_every_batch(spark, site):
     for row, best in [(score(1, 0.9, 1), 0.05), (score(2, 0.4, 0), 0.45)]:
         site.deliver("scores", row, row)
