@@ -8,9 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rostrum.session import session_settings
 from rostrum.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -53,6 +55,40 @@ def _store(rows: DataFrame, folder: str, schema: StructType | None = None) -> Da
     return rows.sparkSession.read.schema(schema or rows.schema).parquet(folder)
 
 
+class Workspace:
+    """The scratch tables of a job of several steps. They go when its block ends.
+
+    A step's shuffle files go as soon as its table is written, so the job needs the disk of its
+    largest step, not of all steps together.
+    """
+
+    def __init__(self):
+        self._tables: dict[int, tuple[DataFrame, str]] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as read back."""
+        folder = scratch_folder(rows.sparkSession, "step")
+        with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            stored = _store(rows, folder)
+        self._tables[id(stored)] = stored, folder
+        return stored
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``store``, for a result: it lasts until the application ends."""
+        return self._tables.pop(id(self.store(rows)))[0]
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove stored tables that no later step reads."""
+        for table in tables:
+            files.remove(table.sparkSession, self._tables.pop(id(table))[1])
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self.discard(*(table for table, _ in self._tables.values()))
+
+
 class RollingTable:
     """The state of an iteration, as a scratch table that gives way to its next version."""
 
