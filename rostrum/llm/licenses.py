@@ -17,6 +17,8 @@ from rostrum.operators.joins import lookup
 from rostrum.sources.scratch import Workspace
 
 MIN_COSINE = 0.65
+# One word alone can come close to a short template by chance.
+MIN_COMMON_TERMS = 2
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([-_][^/]*|\.(txt|md|rst|lesser))?\z"
@@ -158,9 +160,9 @@ def _own_licenses(
         .select("file", "passage", own_weight.alias("own"), norm.alias("norm"), "uses")
         .select("file", "passage", "own", "norm", F.inline("uses"))
         .groupBy("file", "passage", "norm", "template", "license")
-        .agg(F.sum(F.col("own") * F.col("weight")).alias("common"))
+        .agg(F.sum(F.col("own") * F.col("weight")).alias("common"), F.count("*").alias("n_terms"))
         .withColumn("cosine", F.round(F.col("common") / F.col("norm"), 9))
-        .where(F.col("cosine") >= min_cosine)
+        .where((F.col("cosine") >= min_cosine) & (F.col("n_terms") >= MIN_COMMON_TERMS))
         .groupBy("file", "passage")
         .agg(best("cosine"))
         .select("file", "best.*")

@@ -24,6 +24,7 @@ from rostrum.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 N_PIVOTS = 1024
+SAMPLE_PER_PIVOT = 4
 PREFIX_LENGTH = 128
 SHARD_VECTORS = 4096
 QUERIES_PER_BLOCK = 4096
@@ -48,6 +49,16 @@ def _matrix(vectors: Values, dimension: int) -> np.ndarray:
     return values.astype(np.float64).reshape(len(vectors), dimension)
 
 
+def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
+    """Farthest-first traversal. Pivots from one tight cluster would all tell the same."""
+    chosen, gaps = [], np.full(len(sample), np.inf)
+    while len(chosen) < count and gaps.max(initial=0) > 0:
+        chosen.append(gaps.argmax())
+        offsets = sample - sample[chosen[-1]]
+        gaps = np.minimum(gaps, np.einsum("ij,ij->i", offsets, offsets))
+    return sample[chosen]
+
+
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
     distances = np.square(pivots).sum(axis=1) - 2 * vectors @ pivots.T
     nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
@@ -73,14 +84,15 @@ class PermutationIndex:
     ) -> "PermutationIndex":
         """Index all ``usable_vectors`` of the most common length; the shorter length on a tie.
 
-        The pivots are a sample of at most ``n_pivots`` of them. Other columns are ignored.
+        The ``n_pivots`` pivots are chosen from a sample of at most ``SAMPLE_PER_PIVOT`` times as
+        many vectors. Other columns are ignored.
         """
         vectors = materialize(usable_vectors(rows))
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
         dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         vectors = vectors.where(F.size("embedding") == dimension)
-        sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(n_pivots).toArrow()
-        pivots = np.unique(_matrix(sample["embedding"], dimension), axis=0)
+        sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(SAMPLE_PER_PIVOT * n_pivots)
+        pivots = _far_apart(_matrix(sample.toArrow()["embedding"], dimension), n_pivots)
         prefix_length, n_shards = min(prefix_length, len(pivots)), n_vectors // shard_vectors + 1
         shared = rows.sparkSession.sparkContext.broadcast(pivots)
 

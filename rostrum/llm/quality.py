@@ -31,7 +31,8 @@ MAX_SAMPLE_ROWS = 20_000
 CORPUS_PASSES = 6
 
 _WARM_UP_STEPS, _WARM_UP_RATE, _CORPUS_RATE = 300, 0.05, 0.02
-_PENALTY = 3e-4
+# The weight of the L2 penalty, against that of one trusted row.
+_PENALTY = 2
 _MAX_DEVIATIONS = 6
 _SCORE_BINS = 1000
 _PRIOR_ERROR_RATE = 0.1
@@ -77,7 +78,8 @@ def score_quality(
     ``trusted_ids`` and all texts.
 
     Null text is empty and is scored like any other. Repeated rows each get their score, null ids
-    are never trusted, and other columns are ignored. With nothing trusted, every score is 0.5.
+    are never trusted, and other columns are ignored. With fewer than two trusted
+    documents, every score is 0.5.
     """
     corpus = materialize(describe(docs))
     trusted = lookup(corpus, trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -102,16 +104,16 @@ def fit_quality(
     mean, spread = np.nan_to_num(np.array(moments.first(), float))
     model = QualityModel(mean, np.maximum(spread, 1e-3), np.zeros(1 + 2 * len(MEASURES)))
     good, mixed = (model.inputs(_sample(rows, max_sample_rows)) for rows in (trusted, corpus))
-    if not len(good) or not len(mixed):
+    if len(good) < 2 or not len(mixed):
         return model
 
-    model = replace(model, weights=_tell_apart(good, mixed))
-    prior = _estimate_prior(model, good, corpus)
+    prior = _estimate_prior(model, good, mixed, corpus)
 
     def over_corpus(weights: np.ndarray) -> tuple[float, np.ndarray]:
         return _mean_corpus_score(replace(model, weights=weights), corpus)
 
-    weights = model.weights + np.r_[np.log(prior / (1 - prior)), np.zeros(2 * len(MEASURES))]
+    weights = _tell_apart(good, mixed)
+    weights[0] += np.log(prior / (1 - prior))
     for unlabelled, steps, rate in (
         (lambda weights: _mean_score(mixed, weights), _WARM_UP_STEPS, _WARM_UP_RATE),
         (over_corpus, passes, _CORPUS_RATE),
@@ -160,17 +162,24 @@ def _tell_apart(good: np.ndarray, mixed: np.ndarray, steps: int = 12) -> np.ndar
     return weights
 
 
-def _estimate_prior(ranker: QualityModel, good: np.ndarray, corpus: DataFrame) -> float:
+def _estimate_prior(
+    model: QualityModel, good: np.ndarray, mixed: np.ndarray, corpus: DataFrame
+) -> float:
     """Best-bin estimation (Garg et al., 2021).
 
     Above a score that only good documents reach, the corpus's share is the prior times the share
     of the trusted rows. The score is chosen for the lowest upper confidence bound on that ratio.
+    Each half of the trusted rows is ranked by a model that saw only the other half.
     """
-    bins = F.least(F.floor(ranker.score() * _SCORE_BINS), F.lit(_SCORE_BINS - 1))
-    filled, counts = np.array(corpus.groupBy(bins).count().collect()).T
+    halves = good[::2], good[1::2]
+    rankers = [replace(model, weights=_tell_apart(half, mixed)) for half in reversed(halves)]
+    scores = corpus.select(F.explode(F.array(*(ranker.score() for ranker in rankers))).alias("p"))
+    bins = F.least(F.floor(F.col("p") * _SCORE_BINS), F.lit(_SCORE_BINS - 1))
+    filled, counts = np.array(scores.groupBy(bins).count().collect()).T
+    unseen = np.hstack([_sigmoid(half @ ranker.weights) for half, ranker in zip(halves, rankers)])
     histograms = (
-        np.bincount(filled, counts, _SCORE_BINS),
-        np.histogram(_sigmoid(good @ ranker.weights), _SCORE_BINS, (0, 1))[0],
+        np.bincount(filled, counts / len(rankers), _SCORE_BINS),
+        np.histogram(unseen, _SCORE_BINS, (0, 1))[0],
     )
     corpus_above, good_above = (np.cumsum(rows[::-1]) / rows.sum() for rows in histograms)
     margin = sum(np.sqrt(np.log(4 / _PRIOR_ERROR_RATE) / (2 * rows.sum())) for rows in histograms)
@@ -193,7 +202,7 @@ def _minimise_risk(
     """
     best, lowest = weights, np.inf
     momentum, energy = np.zeros((2, len(weights)))
-    penalty = np.r_[0, np.full(len(weights) - 1, _PENALTY)]
+    penalty = np.r_[0, np.full(len(weights) - 1, _PENALTY / len(good))]
     for step in range(1, steps + 1):
         good_score, good_slope = _mean_score(good, weights)
         mixed_score, mixed_slope = unlabelled(weights)

@@ -112,6 +112,8 @@ def _merge_sort(suffixes: _Suffixes) -> np.ndarray:
             able = np.flatnonzero(trial <= right_size)
             passed = suffixes.precedes(order[(right_start + trial - 1)[able]], members[able])
             rank[able] += passed << bit
+        # Only a collision lets ranks fall within a run. The order must survive it to be verified.
+        rank = np.maximum.accumulate(right_start + rank) - right_start
         merged = np.full(size, -1)
         merged[left + rank] = members
         merged[merged < 0] = order[~in_left_run]

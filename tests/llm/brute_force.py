@@ -1,11 +1,16 @@
 """The corpus operators stated as plainly as possible, for small inputs."""
 
+import hashlib
 import math
 import re
 from collections import Counter
 from itertools import combinations
 
 
+def sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def words(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
