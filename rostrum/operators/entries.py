@@ -8,6 +8,7 @@ from rostrum.functions.parsing import parse_whole
 from rostrum.operators.dedupe import best_results
 from rostrum.operators.joins import lookup
 from rostrum.settings import ENTRY_KEY, LABEL, PODIUM_PLACES, STARTER_KEY
+from rostrum.sources.hot_keys import HotKeys
 from rostrum.sources.schemas import ENTRIES
 from rostrum.sources.tables import Tables
 
@@ -31,15 +32,24 @@ def finished_in_top(places: int = PODIUM_PLACES) -> Column:
     return (F.col("position_order") <= places).cast("int")
 
 
-def scheduled_results(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Every result with the columns of its race, and NaN points as null."""
-    scheduled = lookup(results, races, "race_id", like=results)
+def scheduled_results(
+    results: DataFrame, races: DataFrame, like: HotKeys | None = None, how: str = "left"
+) -> DataFrame:
+    """Every result with the columns of its race, and NaN points as null.
+
+    ``like`` is the profile of the results, if other joins share one.
+    """
+    scheduled = lookup(results, races, "race_id", how, like or results)
     return scheduled.withColumn("points", nan_to_null("points"))
 
 
-def placed_results(results: DataFrame, races: DataFrame) -> DataFrame:
+def placed_results(results: DataFrame, races: DataFrame, like: HotKeys | None = None) -> DataFrame:
     """The scheduled results that have a finishing place, a starting place and a season."""
-    return scheduled_results(results, races).where(all_present(NEEDED_BY_STAGE["join"]))
+    results, races = (
+        side.where(all_present([name for name in NEEDED_BY_STAGE["join"] if name in side.columns]))
+        for side in (results, races)
+    )
+    return scheduled_results(results, races, like, "inner")
 
 
 def resolve_results(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -53,27 +63,27 @@ def best_qualifying_positions(qualifying: DataFrame) -> DataFrame:
     return runs.groupBy(*STARTER_KEY).agg(F.min("position").alias("qpos"))
 
 
-def with_qpos(rows: DataFrame, qualifying: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def with_qpos(rows: DataFrame, qualifying: DataFrame, like: HotKeys | None = None) -> DataFrame:
     """Add ``qpos``, null without a qualifying position. See ``lookup`` for ``like``."""
     return lookup(rows, best_qualifying_positions(qualifying), STARTER_KEY, like=like)
 
 
-def with_names(rows: DataFrame, tables: Tables, like: DataFrame | None = None) -> DataFrame:
+def with_names(rows: DataFrame, tables: Tables, like: HotKeys | None = None) -> DataFrame:
     """Add what the sources say about each row's circuit, driver and team.
 
-    Hot drivers and teams are looked for in ``like``, by default the results.
+    ``like`` knows the hot drivers and teams; by default they are those of the results.
     """
-    like = tables.race_results if like is None else like
+    like = like or tables.hot_results
     circuits = tables.circuits.select(
         "circuit_id", F.col("name").alias("circuit_name"), "location", "country"
     )
-    rows = lookup(rows, circuits, "circuit_id", like=tables.races)
+    rows = lookup(rows, circuits, "circuit_id", like=tables.hot_races)
     rows = lookup(rows, tables.drivers, "driver_id", like=like)
     return with_team_name(rows, tables.constructors, like)
 
 
 def with_team_name(
-    rows: DataFrame, constructors: DataFrame, like: DataFrame | None = None
+    rows: DataFrame, constructors: DataFrame, like: HotKeys | None = None
 ) -> DataFrame:
     """Add ``constructor_name``."""
     names = constructors.select("constructor_id", F.col("name").alias("constructor_name"))
@@ -82,8 +92,8 @@ def with_team_name(
 
 def join_entries(tables: Tables) -> DataFrame:
     """The entry table: one row per placed result, with its context from all six sources."""
-    results = placed_results(tables.race_results, tables.races)
-    entries = with_names(with_qpos(results, tables.qualifying, like=tables.race_results), tables)
+    results = placed_results(tables.race_results, tables.races, tables.hot_results)
+    entries = with_names(with_qpos(results, tables.qualifying, tables.hot_results), tables)
     return entries.withColumn("position", parse_whole(F.col("position"))).select(*ENTRIES)
 
 
@@ -93,18 +103,18 @@ def label_entries(resolved: DataFrame) -> DataFrame:
     return usable.withColumn(LABEL, finished_in_top())
 
 
-def clean_results(results: DataFrame, races: DataFrame) -> DataFrame:
+def clean_results(results: DataFrame, races: DataFrame, like: HotKeys | None = None) -> DataFrame:
     """One labelled entry per season, round and driver, with the core columns.
 
     Duplicates are resolved before rows without a team go, so a worse duplicate never stands in
     for a best result that lacks its team.
     """
-    return label_entries(best_results(placed_results(results, races).select(*CORE_COLUMNS)))
+    return label_entries(best_results(placed_results(results, races, like).select(*CORE_COLUMNS)))
 
 
 def race_entries(tables: Tables) -> DataFrame:
     """The cleaned entries of the main races."""
-    return clean_results(tables.race_results, tables.calendar)
+    return clean_results(tables.race_results, tables.calendar, tables.hot_results)
 
 
 def describe(entries: DataFrame, tables: Tables) -> DataFrame:

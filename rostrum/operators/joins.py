@@ -1,27 +1,23 @@
 """Joins against keyed tables, and stacking."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.session import fits_broadcast, shuffle_partitions
-from rostrum.settings import SEED
+from rostrum.sources.hot_keys import HotKeys, Key, columns_of
 
 SALT = "_salt"
-# Hot keys are looked for in this share of the rows. Any beyond the limit are left to Spark.
-SAMPLE_SHARE = 0.01
-MIN_SAMPLED_ROWS = 100
-MAX_SALTED_KEYS = 200
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str | Sequence[str],
+    key: Key,
     how: str = "left",
-    like: DataFrame | None = None,
+    like: HotKeys | DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with one or a few rows per key.
 
@@ -29,21 +25,35 @@ def lookup(
     Otherwise both sides are shuffled, and Spark splits hot partitions over many tasks.
 
     Spark judges a partition by its compressed size, so it can overlook a key made hot by copies
-    of one row. ``like`` names stored rows whose keys are spread like those of ``rows``. The hot
-    keys in a sample of them are salted outright.
+    of one row. ``like`` names stored rows whose keys are spread like those of ``rows``, or their
+    profile, which several joins can share. Their hot keys are salted outright. Spark moves no
+    filter below the salt, so filter ``rows`` first.
     """
-    key = [key] if isinstance(key, str) else list(key)
-    if fits_broadcast(table):
-        joined = rows.join(F.broadcast(table), key, how)
-    else:
-        salted_rows, salted_table = _with_salt(rows, table, key, like)
-        joined = salted_rows.join(salted_table, [SALT, *key], how)
-    added = [name for name in table.columns if name not in key] if how in ("left", "inner") else []
-    return joined.select(*rows.columns, *added)
+    if not fits_broadcast(table):
+        return shuffled_lookup(rows, table, key, how, like)
+    key = list(columns_of(key))
+    return _in_order(rows.join(F.broadcast(table), key, how), rows)
+
+
+def shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Key,
+    how: str = "left",
+    like: HotKeys | DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for a table that is not known to be small."""
+    key = list(columns_of(key))
+    salted_rows, salted_table = _with_salt(rows, table, key, like)
+    return _in_order(salted_rows.join(salted_table, [SALT, *key], how), rows)
+
+
+def _in_order(joined: DataFrame, rows: DataFrame) -> DataFrame:
+    return joined.select(*rows.columns, *joined.drop(SALT, *rows.columns).columns)
 
 
 def _with_salt(
-    rows: DataFrame, table: DataFrame, key: list[str], like: DataFrame | None
+    rows: DataFrame, table: DataFrame, key: list[str], like: HotKeys | DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a further join column: the key's hash, varied by task for hot keys.
 
@@ -52,11 +62,11 @@ def _with_salt(
     """
     types = dict(table.dtypes)
     key_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
-    tasks = shuffle_partitions(rows.sparkSession)
-    hot = [] if like is None or like.isStreaming else _hot_values(like, key_hash, tasks)
-    if not hot:
+    profile = HotKeys(like, key) if isinstance(like, DataFrame) else like
+    is_hot = profile.is_hot(key) if profile else None
+    if is_hot is None:
         return rows.withColumn(SALT, key_hash), table.withColumn(SALT, key_hash)
-    spread = F.when(key_hash.isin(hot), tasks).otherwise(1)
+    spread = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
     return (
         rows.withColumn(SALT, key_hash.bitwiseXOR(F.spark_partition_id() % spread)),
@@ -64,14 +74,6 @@ def _with_salt(
     )
 
 
-def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values that would fill at least half a task on their own."""
-    counts = rows.sample(SAMPLE_SHARE, seed=SEED).rollup(value.alias("value")).count()
-    top = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
-    enough = max(top.pop(None, 0) / (2 * tasks), MIN_SAMPLED_ROWS)
-    return [candidate for candidate, count in top.items() if count >= enough]
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

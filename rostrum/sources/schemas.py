@@ -1,6 +1,6 @@
 """Declared schemas, as mappings from column name to Spark SQL type."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 Schema = Mapping[str, str]
 
@@ -129,3 +129,12 @@ def require_columns(present: Iterable[str], required: Iterable[str], what: str)
     missing = [name for name in required if name not in present]
     if missing:
         raise ValueError(f"Columns missing from {what}: {', '.join(missing)}")
+
+
+def available_columns(
+    present: Iterable[str], schema: Schema, optional: Collection[str], what: str
+) -> Schema:
+    """The part of ``schema`` that is present. Only ``optional`` columns may be missing."""
+    present = set(present)
+    require_columns(present, (name for name in schema if name not in optional), what)
+    return {name: kind for name, kind in schema.items() if name in present}

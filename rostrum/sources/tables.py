@@ -1,16 +1,24 @@
 """Parquet tables with declared schemas."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostrum.settings import STARTER_KEY
 from rostrum.sources import schemas
-from rostrum.sources.schemas import Schema, ddl, require_columns
+from rostrum.sources.hot_keys import HotKeys
+from rostrum.sources.schemas import Schema, available_columns, ddl
 
+# The keys by which results are joined to the other tables.
+RESULT_KEYS = ("race_id", STARTER_KEY, "driver_id", "constructor_id")
 
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read the declared columns. A missing one is an error, where Spark would read nulls."""
-    require_columns(spark.read.parquet(path).columns, schema, path)
+
+def read_table(
+    spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()
+) -> DataFrame:
+    """Read the declared columns. A missing one is an error unless it is ``optional``."""
+    schema = available_columns(spark.read.parquet(path).columns, schema, optional, path)
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
@@ -39,6 +47,16 @@ class Tables:
         """One row per filed result of a main race."""
         return self._read("race_results", schemas.RESULTS)
 
+    @cached_property
+    def hot_results(self) -> HotKeys:
+        """The hot races, starters, drivers and teams among the results."""
+        return HotKeys(self.race_results, *RESULT_KEYS)
+
+    @cached_property
+    def hot_races(self) -> HotKeys:
+        """The circuits that host a large share of the races."""
+        return HotKeys(self.races, "circuit_id")
+
     @cached_property
     def filed_results(self) -> DataFrame:
         """``race_results`` with the time of filing, which only incremental jobs need."""

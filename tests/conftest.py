@@ -45,16 +45,36 @@ def session_conf(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def profiled(spark, monkeypatch) -> list[str]:
+    """The files behind every frame that the test samples for hot keys."""
+    frame, paths = type(spark.range(0)), []
+    sample = frame.sample
+
+    def recording(rows, *arguments, **options):
+        paths.extend(rows.inputFiles())
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(frame, "sample", recording)
+    return paths
+
+
+def typical_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About 2,000 results of typical data."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return typical_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About 20,000 results of typical data."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return typical_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
