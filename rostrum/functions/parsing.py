@@ -12,6 +12,7 @@ NULL_TOKEN = r"\N"
 DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 ZERO = r"\A[^1-9eE]*+(?:[eE]|\z)"
+INFINITE = r"\A\s*+[+-]?(?i:inf|infinity)\s*+\z"
 
 
 def parse_double(text: Column) -> Column:
@@ -33,7 +34,15 @@ def _whole_decimal(decimal: Column, kind: str) -> Column:
     in_reach = F.abs(decimal.cast("double")).between(1.0, 1e19)
     exact = F.when(in_reach, decimal).cast("decimal(38, 18)")
     zero = F.when(decimal.rlike(ZERO), F.lit(0).cast(kind))
-    return zero.when(exact % 1 == 0, exact.try_cast(kind))
+    return zero.when(_decimal_places(decimal) <= 0, exact.try_cast(kind))
+
+
+def _decimal_places(decimal: Column) -> Column:
+    """How far behind the point the last digit other than 0 stands, once the exponent is applied."""
+    digits = F.regexp_replace(decimal, r"(?s)[eE].*|[^0-9]", "")
+    n_before_point = F.length(F.regexp_extract(decimal, r"\A\s*+[+-]?(\d*+)", 1))
+    exponent = F.zeroifnull(F.regexp_extract(decimal, r"[eE]([+-]?\d++)", 1).try_cast("double"))
+    return F.length(F.rtrim(digits, F.lit("0"))) - n_before_point - exponent
 
 
 def parse_as(text: Column, kind: str) -> Column:
@@ -43,3 +52,22 @@ def parse_as(text: Column, kind: str) -> Column:
     if kind == "double":
         return parse_double(text)
     return F.when(~text.isin("", NULL_TOKEN), text.try_cast(kind))
+
+
+def parse_stored(text: Column, kind: str) -> Column:
+    """Like ``parse_as``, for a field that was written from a typed column: infinities stay."""
+    if kind == "double":
+        return F.when(text.rlike(DECIMAL) | text.rlike(INFINITE), text).cast("double")
+    return parse_as(text, kind)
+
+
+def escape_text(text: Column) -> Column:
+    """Give ``\\N``, ``\\\\N`` and so on one more backslash, so that no text reads as null."""
+    return F.regexp_replace(text, r"\A(?=\\++N\z)", r"\\")
+
+
+def parse_escaped(text: Column, kind: str) -> Column:
+    """Like ``parse_stored``, but text comes back as it was before ``escape_text``, even if empty."""
+    if kind == "string":
+        return F.regexp_replace(text, r"\A\\(?=\\++N\z)", "")
+    return parse_stored(text, kind)

@@ -17,6 +17,8 @@ CASES = {
         **{"3.0": 3, " 3\t": 3, "+3": 3, "-3.": -3, "30e-1": 3, ".3E1": 3, "-0.0": 0, "0e999": 0},
         **{"2147483647.0": 2**31 - 1, "2147483648": None, "-2147483648": -(2**31), "3.5": None},
         **{"1e-999999999": None, "1e-30": None, "1e30": None, "0" * 60 + "7": 7},
+        **{"2." + "9" * 19: None, "3." + "0" * 30 + "1": None, "3." + "0" * 30: 3, "1200e-2": 12},
+        **{"1230e-2": None, "0.012e3 ": 12},
     },
     "bigint": {
         "9007199254740993.0": 2**53 + 1,
