@@ -1,62 +1,86 @@
 """A keyed Parquet table that takes numbered batches of upserts and deletes.
 
-A batch writes only its changed rows, to a new folder, and counts once Spark has marked that
-folder complete. So a write costs as much as the change, and a stopped write leaves the earlier
-table readable. Now and then the changes are folded into a snapshot to keep reads short. No
-file is ever removed; folders older than the last two snapshots can be archived.
+Rows are bucketed by the hash of their key. A batch writes only its changed rows, to a new folder,
+and then lists the folders that make up each bucket. It counts once that list is marked complete,
+so a stopped write leaves the earlier table readable. Finding keys reads only their buckets, and a
+bucket is rewritten as a snapshot only when it has itself been changed often enough.
 """
 
 import re
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.operators.dedupe import keep_last
 from rostrum.operators.joins import lookup
+from rostrum.session import shuffle_partitions
 from rostrum.sources import files
 
 BATCH = "_batch"
 DELETED = "_deleted"
+BUCKET = "key_bucket"
 CHANGES = "changes"
 SNAPSHOT = "snapshot"
-FOLDER_NAME = re.compile(rf"(?P<batch>\d+)-(?P<attempt>\d+)-(?P<kind>{CHANGES}|{SNAPSHOT})")
+VERSION = "_version"
+FOLDER_NAME = re.compile(rf"(?P<batch>\d+)-\d+-({CHANGES}|{SNAPSHOT})")
+# A reader can finish its work until the writer is this many versions ahead.
+KEPT_VERSIONS = 8
+
+
+class _Version(NamedTuple):
+    """The table after a batch: its stored columns, and each bucket's folders, oldest first."""
+
+    batch: int
+    schema: str
+    buckets: list[list[str]]
 
 
 class UpsertTable:
-    """The table in ``folder``, with one row per non-null ``key``. It takes one writer at a time."""
+    """The table in ``folder``, with one row per non-null ``key``. It takes one writer at a time.
+
+    A new or replaced table gets ``n_buckets`` buckets, by default one per shuffle partition. A
+    writer removes the files that it has written itself once no recent version needs them.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        snapshot_every: int = 16,
+        n_buckets: int | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self.n_buckets = n_buckets or shuffle_partitions(spark)
+        self._written: set[str] = set()
+        self._needed: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the newest finished batch, or ``None`` if there is none."""
-        return max(self._live_folders(before), default=None)
+        version = self._version(before)
+        return version.batch if version else None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table held before the given batch."""
-        base, *later = self._live_paths(before)
-        rows = self.spark.read.parquet(base)
-        if later:
-            changes = self.spark.read.schema(rows.schema).parquet(*later)
-            unchanged = lookup(rows, changes.select(*self.key), self.key, "left_anti")
-            rows = unchanged.unionByName(keep_last(changes, self.key, [BATCH]))
-        return _visible(rows)
+        version = self._existing_version(before)
+        return self._merged(version, range(len(version.buckets)))
 
     def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, for just the keys that occur in ``wanted``, which is read twice.
 
-        The range of the first key column is pushed into the scan, and only the rows found are
-        merged.
+        Only their buckets are scanned, within the range of the first key column.
         """
-        low, high = wanted.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-        versions = self.spark.read.parquet(*self._live_paths(before))
-        in_range = versions.where(F.col(self.key[0]).between(low, high))
+        version = self._existing_version(before)
+        buckets, low, high = wanted.agg(
+            F.collect_set(self._bucket(version)), F.min(self.key[0]), F.max(self.key[0])
+        ).first()
+        in_range = self._scan(version, buckets).where(F.col(self.key[0]).between(low, high))
         found = lookup(in_range, wanted.select(*self.key), self.key, "left_semi")
         return _visible(keep_last(found, self.key, [BATCH]))
 
@@ -68,49 +92,95 @@ class UpsertTable:
         The batch gets the next number by default. Committing the newest number again replaces
         that batch, which is what a restarted stream does.
         """
-        batch = self._write(CHANGES, changes, batch, deleted)
-        if len(self._live_folders()) > self.snapshot_every:
-            self.replace(self.read(), batch)
+        batch = self._number(batch)
+        base = self._version(before=batch) or self._empty_version()
+        version = self._write(CHANGES, changes, base._replace(batch=batch), deleted)
+        due = {n for n, folders in enumerate(version.buckets) if len(folders) >= self.snapshot_every}
+        if due:
+            others = [[] if n in due else folders for n, folders in enumerate(version.buckets)]
+            self._write(SNAPSHOT, self._merged(version, due), version._replace(buckets=others))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table, in one step for its readers."""
-        self._write(SNAPSHOT, rows, batch)
+        self._write(SNAPSHOT, rows, self._empty_version()._replace(batch=self._number(batch)))
 
-    def _write(
-        self, kind: str, rows: DataFrame, batch: int | None, deleted: Column | None = None
-    ) -> int:
+    def _number(self, batch: int | None) -> int:
         last = self.last_batch()
         if batch is None:
-            batch = 0 if last is None else last + 1
+            return 0 if last is None else last + 1
         if batch < (last or 0):
             raise ValueError(f"Batch {batch} cannot follow batch {last} of {self.folder}")
-        prefix = f"{batch:012d}-"
-        attempt = sum(name.startswith(prefix) for name in files.list_names(self.spark, self.folder))
-        marks = {BATCH: F.lit(batch).cast("bigint"), DELETED: F.lit(False)}
-        if deleted is not None:
-            marks[DELETED] = deleted.eqNullSafe(True)
-        rows.withColumns(marks).write.parquet(f"{self.folder}/{prefix}{attempt:04d}-{kind}")
         return batch
 
-    def _live_paths(self, before: int | None) -> list[str]:
-        paths = list(self._live_folders(before).values())
-        if not paths:
-            raise FileNotFoundError(f"No batch has been committed to {self.folder}")
-        return paths
+    def _write(
+        self, kind: str, rows: DataFrame, base: _Version, deleted: Column | None = None
+    ) -> _Version:
+        """Put ``rows`` on top of the folders of ``base``."""
+        prefix = f"{base.batch:012d}-"
+        attempt = sum(name.startswith(prefix) for name in files.list_names(self.spark, self.folder))
+        name = f"{prefix}{attempt:04d}-{kind}"
+        path = f"{self.folder}/{name}"
+        gone = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
+        marked = rows.withColumns({BATCH: F.lit(base.batch).cast("bigint"), DELETED: gone})
+        bucketed = marked.withColumn(BUCKET, self._bucket(base))
+        bucketed = bucketed.repartitionById(len(base.buckets), BUCKET)
+        bucketed.sortWithinPartitions(BUCKET, *self.key).write.partitionBy(BUCKET).parquet(path)
+
+        filled = set(files.list_names(self.spark, path))
+        buckets = [
+            [*folders, name] if f"{BUCKET}={n}" in filled else folders
+            for n, folders in enumerate(base.buckets)
+        ]
+        version = _Version(base.batch, base.schema or marked.schema.toDDL(), buckets)
+        files.write_json(self.spark, f"{path}/{VERSION}/folders.json", version._asdict())
+        files.mark_complete(self.spark, f"{path}/{VERSION}")
+        self._written |= {path, *(f"{path}/{part}" for part in filled if part.startswith(BUCKET))}
+        self._retire(path, version)
+        return version
+
+    def _retire(self, path: str, version: _Version) -> None:
+        parts = self._paths(version, range(len(version.buckets)))
+        self._needed.append({path, *parts, *(part.rpartition("/")[0] for part in parts)})
+        for unused in self._written.difference(*self._needed):
+            files.remove(self.spark, unused)
+            self._written.remove(unused)
+
+    def _bucket(self, version: _Version) -> Column:
+        """As text, equal keys agree whatever their types."""
+        key_hash = F.xxhash64(*(F.col(name).cast("string") for name in self.key))
+        return F.pmod(key_hash, len(version.buckets)).cast("int")
+
+    def _merged(self, version: _Version, buckets: Collection[int]) -> DataFrame:
+        rows = self._scan(version, buckets, slice(1))
+        if any(version.buckets[n][1:] for n in buckets):
+            changes = self._scan(version, buckets, slice(1, None))
+            unchanged = lookup(rows, changes.select(*self.key), self.key, "left_anti")
+            rows = unchanged.unionByName(keep_last(changes, self.key, [BATCH]))
+        return _visible(rows)
+
+    def _scan(self, version: _Version, buckets: Collection[int], layers=slice(None)) -> DataFrame:
+        return self.spark.read.schema(version.schema).parquet(*self._paths(version, buckets, layers))
+
+    def _paths(self, version: _Version, buckets: Collection[int], layers=slice(None)) -> list[str]:
+        return [
+            f"{self.folder}/{name}/{BUCKET}={n}" for n in buckets for name in version.buckets[n][layers]
+        ]
+
+    def _empty_version(self) -> _Version:
+        return _Version(0, "", [[]] * self.n_buckets)
+
+    def _existing_version(self, before: int | None) -> _Version:
+        if version := self._version(before):
+            return version
+        raise FileNotFoundError(f"No batch has been committed to {self.folder}")
 
-    def _live_folders(self, before: int | None = None) -> dict[int, str]:
-        """The paths of the newest snapshot and the batches after it, by ascending number."""
-        live = {}
+    def _version(self, before: int | None = None) -> _Version | None:
         for name in reversed(files.list_names(self.spark, self.folder)):
-            parts = FOLDER_NAME.fullmatch(name)
-            if not parts or (before is not None and int(parts["batch"]) >= before):
-                continue
-            if files.is_complete(self.spark, f"{self.folder}/{name}"):
-                before = int(parts["batch"])
-                live[before] = f"{self.folder}/{name}"
-                if parts["kind"] == SNAPSHOT:
-                    break
-        return dict(reversed(live.items()))
+            parts, listing = FOLDER_NAME.fullmatch(name), f"{self.folder}/{name}/{VERSION}"
+            if parts and (before is None or int(parts["batch"]) < before):
+                if files.is_complete(self.spark, listing):
+                    return _Version(**files.read_json(self.spark, f"{listing}/folders.json"))
+        return None
 
 
 def _visible(rows: DataFrame) -> DataFrame:
