@@ -10,7 +10,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.jobs.evaluation import publish_log_evaluation
-from rostrum.jobs.ingestion import load_sources
+from rostrum.jobs.ingestion import SPLIT_TABLES, load_sources
 from rostrum.jobs.preparation import build_entry_table
 from rostrum.jobs.scoring import score_test_entries, score_upcoming_races
 from rostrum.jobs.training import STEPS, train
@@ -36,6 +36,7 @@ PATH_HELP = {
     "scores_feed": "folder in which Parquet files of scores land",
     "qualifying_feed": "folder in which Parquet files of qualifying runs land",
 }
+SPLIT_HELP = "without line breaks in values, so that many tasks can read one file"
 FEEDS = {
     "results_feed": schemas.FILED_RESULTS,
     "scores_feed": schemas.SCORE_LOG,
@@ -60,7 +61,7 @@ STREAMS = {
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the six source CSV files into a data folder."""
-    return load_sources(spark, args.csv_dir, args.out_dir)
+    return load_sources(spark, args.csv_dir, args.out_dir, args.split)
 
 
 def _entries(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -72,14 +73,16 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Train, calibrate, tune and compare the scorers, or resume doing so."""
     parts = (_settings(kind, args) for kind in (Seasons, FormSettings, TreeSettings))
     options = TrainingOptions(*parts, args.boost, args.calibrate, args.tune_threshold)
-    run = train(spark, args.source, args.out_dir, options, args.stop_after)
+    run = train(spark, args.source, args.out_dir, options, args.stop_after, args.split_csv)
     return None if args.stop_after else run.comparison.orderBy("split", "model")
 
 
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the test entries with a saved model."""
     seasons = _settings(Seasons, args)
-    scored = score_test_entries(spark, args.source, args.model_dir, seasons, args.sample, args.seed)
+    scored = score_test_entries(
+        spark, args.source, args.model_dir, seasons, args.sample, args.seed, args.split_csv
+    )
     return write_table(scored, args.out_dir, "test_scores")
 
 
@@ -155,7 +158,13 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(path, help=PATH_HELP[path])
         return subparser
 
-    command("load", _load, "csv_dir")
+    command("load", _load, "csv_dir").add_argument(
+        "--split",
+        nargs="*",
+        choices=schemas.SOURCES,
+        default=SPLIT_TABLES,
+        help=f"tables {SPLIT_HELP}; default: %(default)s",
+    )
     joining = command("entries", _entries, "data_dir")
     joining.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     training = command("train", _train, "source")
@@ -165,6 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     scoring.add_argument("--sample", type=int, help="score only this many random test entries")
     scoring.add_argument("--seed", type=int, default=SEED, help="seed of the sample")
     _add_settings(scoring, Seasons)
+    for reading in (training, scoring):
+        reading.add_argument("--split-csv", action="store_true", help=f"for a source {SPLIT_HELP}")
     command("predict", _predict, "data_dir", "model_dir")
     _add_settings(command("evaluate", _evaluate, "data_dir"), Seasons)
     command("correct", _correct, "data_dir")

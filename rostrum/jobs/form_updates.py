@@ -1,6 +1,6 @@
 """Extending and repairing stored form features without rebuilding them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.operators.dedupe import best_results
@@ -9,15 +9,16 @@ from rostrum.operators.form import (
     ENTITIES,
     HISTORY_COLUMNS,
     MEASURES,
+    entries_around,
     form_features,
     latest_entries,
     with_entity_form,
     with_form,
 )
 from rostrum.operators.joins import lookup, stack
-from rostrum.settings import ENTRY_KEY, FORM_FEATURES, LABEL, TOLERANCE, FormSettings
+from rostrum.settings import CHRONOLOGY, ENTRY_KEY, FORM_FEATURES, LABEL, TOLERANCE, FormSettings
 from rostrum.sources import files
-from rostrum.sources.scratch import materialize
+from rostrum.sources.scratch import materialize, scratch_scope
 from rostrum.sources.tables import write_table
 from rostrum.sources.upsert_table import UpsertTable
 
@@ -36,6 +37,7 @@ class SeasonFeatures:
         self.folder = folder
         self.form = FormSettings(length)
 
+    @scratch_scope()
     def append(self, entries: DataFrame, batch: int) -> None:
         """Add cleaned entries that follow all earlier batches. A repeated batch is replaced."""
         rows = entries.select(*HISTORY_COLUMNS).withColumn("is_new", F.lit(True))
@@ -67,18 +69,23 @@ class RepairableFeatures:
     """Form features that absorb results of any season, late ones included.
 
     One table holds the best result per key together with its form before debuts are masked. A
-    result changes only the histories of its driver and its teams, so only those are recomputed.
+    result changes the form of only the next few entries of its driver and its teams, so only
+    those are recomputed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, length: int = FormSettings.length):
         self.table = UpsertTable(spark, folder, ENTRY_KEY)
         self.length = length
 
+    @scratch_scope()
     def build(self, results: DataFrame, races: DataFrame) -> None:
         """Store the features of ``results``, replacing whatever was stored."""
         best = resolve_results(results, races)
-        blank = {name: F.lit(None) for name in ENTITIES}
-        self.table.replace(self._recompute(best.withColumns(blank | _all_touched())))
+        entries = self._with_form(self._with_form(label_entries(best), "team"), "driver")
+        # A result without a team is no entry: it has no form and is in nobody's history.
+        without_team = best.where(F.isnull("constructor_id"))
+        stored = entries.select(*best.columns, *ENTITIES)
+        self.table.replace(stored.unionByName(without_team, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The label and the four form features of every entry."""
@@ -91,42 +98,49 @@ class RepairableFeatures:
         result without a team displaces it. Absorbing the same results again changes nothing.
         """
         # Each row carries the state that it ``was`` in, so changes show without another join.
-        state = F.struct("result_id", "constructor_id", "position_order", *ENTITIES)
+        state = F.struct("result_id", "race_id", "constructor_id", "position_order", *ENTITIES)
         arrived = materialize(resolve_results(results, races))
         held = self.table.find(arrived).withColumn("was", state)
         best = best_results(held.unionByName(arrived, allowMissingColumns=True), was=F.max("was"))
         winners = materialize(best.where(~F.col("result_id").eqNullSafe(F.col("was.result_id"))))
 
         others = self._touched_by(winners).join(winners, list(ENTRY_KEY), "left_anti")
-        scope = others.withColumn("was", state).unionByName(winners.withColumns(_all_touched()))
-        changed = materialize(self._recompute(scope).where(~state.eqNullSafe(F.col("was"))))
+        histories = materialize(label_entries(others.withColumn("was", state).unionByName(winners)))
+        renewed = winners.select(*ENTRY_KEY, F.struct("*").alias("row"))
+        for entity in ENTITIES:
+            scope = materialize(self._scope(histories, winners, entity))
+            affected = self._with_form(scope.withColumn("row", F.struct(*winners.columns)), entity)
+            affected = affected.where("is_affected").select(*ENTRY_KEY, "row", entity)
+            renewed = renewed.unionByName(affected, allowMissingColumns=True)
+        row = F.first("row")
+        for entity in ENTITIES:
+            row = row.withField(entity, F.coalesce(F.max(entity), F.first("row")[entity]))
+        renewed = renewed.groupBy(*ENTRY_KEY).agg(row.alias("row")).select("row.*")
+
+        changed = materialize(renewed.where(~state.eqNullSafe(F.col("was"))))
         self.table.commit(changed.drop("was"))
         return _differences(_features(changed.select(*ENTRY_KEY, "was.*")), _features(changed))
 
     def _touched_by(self, winners: DataFrame) -> DataFrame:
         """The stored rows of each winner's driver, its team and the team that it displaced."""
         teams = F.explode(F.array("constructor_id", "was.constructor_id")).alias("constructor_id")
-        rows = self.table.read()
+        rows = stored = self.table.read()
         for entity, ids in {"driver": F.col("driver_id"), "team": teams}.items():
             marked = winners.select(ids).distinct().withColumn(f"{entity}_touched", F.lit(True))
             rows = lookup(rows, marked, ENTITIES[entity])
-        return rows.where(F.col("driver_touched") | F.col("team_touched"))
-
-    def _recompute(self, rows: DataFrame) -> DataFrame:
-        """Renew the ``driver`` and ``team`` form of rows that are marked as touched for it."""
-        columns = [name for name in rows.columns if name not in _all_touched()]
-        # A result without a team is no entry: it has no form and is in nobody's history.
-        without_team = rows.where(F.isnull("constructor_id")).select(*columns).drop(*ENTITIES)
-        entries = label_entries(rows)
-        for entity in ("team", "driver"):
-            form = F.struct(*(f"{entity}_{name}" for name in (*MEASURES, "debut")))
-            renewed = F.when(F.col(f"{entity}_touched"), form).otherwise(F.col(entity))
-            entries = with_entity_form(entries, entity, self.length).withColumn(entity, renewed)
-        return entries.select(*columns).unionByName(without_team, allowMissingColumns=True)
-
-
-def _all_touched() -> dict[str, Column]:
-    return {f"{entity}_touched": F.lit(True) for entity in ENTITIES}
+        return rows.where(F.col("driver_touched") | F.col("team_touched")).select(*stored.columns)
+
+    def _scope(self, histories: DataFrame, winners: DataFrame, entity: str) -> DataFrame:
+        """The entries around the places that the winners take, and those that they vacate."""
+        vacated = winners.select(*ENTRY_KEY, "was.race_id", "was.constructor_id")
+        changes = vacated.unionByName(winners.select(*CHRONOLOGY, "constructor_id"))
+        changes = changes.where(F.isnotnull("constructor_id"))
+        return entries_around(histories, changes, ENTITIES[entity], self.length)
+
+    def _with_form(self, entries: DataFrame, entity: str) -> DataFrame:
+        """Set the column ``driver`` or ``team`` to that form, before debuts are masked."""
+        form = F.struct(*(f"{entity}_{name}" for name in (*MEASURES, "debut")))
+        return with_entity_form(entries, entity, self.length).withColumn(entity, form)
 
 
 def _features(stored: DataFrame) -> DataFrame:

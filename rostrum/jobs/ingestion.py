@@ -1,5 +1,7 @@
 """Loading delivered files into typed tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,30 +12,37 @@ from rostrum.sources import files
 from rostrum.sources.csv_files import read_csv
 from rostrum.sources.result_lines import parse_result_lines
 from rostrum.sources.schemas import OUTCOME, SOURCES
-from rostrum.sources.scratch import materialize
+from rostrum.sources.scratch import materialize, scratch_scope
 from rostrum.sources.tables import write_table
 
 # Other names under which a source file is commonly delivered.
 FILE_ALIASES = {"race_results": "results"}
+# Only a table without text is sure to hold no line break.
+SPLIT_TABLES = ("qualifying",)
 
 
-def load_sources(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+def load_sources(
+    spark: SparkSession, csv_dir: str, out_dir: str, split: Collection[str] = SPLIT_TABLES
+) -> DataFrame:
     """Load the six source CSV files into a data folder, and profile what was stored.
 
     Each ``<table>.csv`` is a file or a folder of files. No row is dropped and no text altered.
-    The profile has one row per table and column.
+    The files of the tables in ``split`` are read by many tasks each, and a line break inside one
+    of their values is an error. The profile has one row per table and column.
     """
 
     def load(name: str) -> DataFrame:
         path = f"{csv_dir}/{name}.csv"
         if name in FILE_ALIASES and not files.exists(spark, path):
             path = f"{csv_dir}/{FILE_ALIASES[name]}.csv"
-        stored = write_table(read_csv(spark, path, SOURCES[name]), out_dir, f"{name}.parquet")
+        rows = read_csv(spark, path, SOURCES[name], name in split)
+        stored = write_table(rows, out_dir, f"{name}.parquet")
         return profile_columns(stored).select(F.lit(name).alias("table_name"), "*")
 
     return stack(run_concurrently(spark, load, SOURCES))
 
 
+@scratch_scope()
 def ingest_result_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store the readable lines as ``accepted`` results and the others in ``quarantine``.
 

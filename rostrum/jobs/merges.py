@@ -8,7 +8,7 @@ from rostrum.operators.dedupe import keep_first, keep_last, result_priority
 from rostrum.operators.entries import RESOLVED_COLUMNS, finished_in_top, resolve_results
 from rostrum.operators.joins import lookup
 from rostrum.settings import ENTRY_KEY, STARTER_KEY
-from rostrum.sources.scratch import materialize, stored_briefly
+from rostrum.sources.scratch import materialize, scratch_scope
 from rostrum.sources.upsert_table import UpsertTable
 
 RESULT_COLUMNS = (
@@ -36,6 +36,7 @@ def store_results(table: UpsertTable, results: DataFrame) -> None:
     )
 
 
+@scratch_scope()
 def merge_corrections(table: UpsertTable, accepted: DataFrame) -> None:
     """Replace or insert each result by the accepted line that was sent last.
 
@@ -45,17 +46,17 @@ def merge_corrections(table: UpsertTable, accepted: DataFrame) -> None:
     newest = keep_last(accepted.select(*RESULT_COLUMNS, *version), ["result_id"], version)
     is_newer = F.isnull("stored_version") | (F.struct(*version) > F.col("stored_version"))
     was_filed = F.col("action").isin("kept", "updated")
-    with stored_briefly(newest) as changes:
-        stored = table.find(changes).withColumn("stored_version", F.struct(*version))
-        stored = stored.select("result_id", "action", "stored_version")
-        table.commit(
-            changes.join(stored, "result_id", "left")
-            .where(is_newer)
-            .withColumn("action", F.when(was_filed, "updated").otherwise("inserted"))
-            .drop("stored_version")
-        )
+    changes = materialize(newest)
+    stored = table.find(changes).withColumn("stored_version", F.struct(*version))
+    table.commit(
+        changes.join(stored.select("result_id", "action", "stored_version"), "result_id", "left")
+        .where(is_newer)
+        .withColumn("action", F.when(was_filed, "updated").otherwise("inserted"))
+        .drop("stored_version")
+    )
 
 
+@scratch_scope()
 def upsert_result_batch(
     table: UpsertTable, results: DataFrame, races: DataFrame, batch: int, is_open: bool = False
 ) -> None:
@@ -72,11 +73,11 @@ def upsert_result_batch(
     if table.last_batch(before=batch) is None:
         table.commit(best, batch)
         return
-    with stored_briefly(best) as arrived:
-        rivals = arrived.unionByName(table.find(arrived, before=batch))
-        order = [*result_priority(RESOLVED_COLUMNS), "kept_batch"]
-        winners = keep_first(rivals, ENTRY_KEY, order, first_batch=F.min("first_batch"))
-        table.commit(winners.where(F.col("kept_batch") == batch), batch)
+    arrived = materialize(best)
+    rivals = arrived.unionByName(table.find(arrived, before=batch))
+    order = [*result_priority(RESOLVED_COLUMNS), "kept_batch"]
+    winners = keep_first(rivals, ENTRY_KEY, order, first_batch=F.min("first_batch"))
+    table.commit(winners.where(F.col("kept_batch") == batch), batch)
 
 
 def backfill_labels(table: UpsertTable, results: DataFrame) -> DataFrame:

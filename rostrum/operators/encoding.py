@@ -13,7 +13,10 @@ from pyspark.sql.types import IntegralType
 
 from rostrum.operators.joins import lookup
 from rostrum.operators.ordered import running_totals
+from rostrum.session import fits_broadcast
 from rostrum.settings import CATEGORIES, NUMERIC_FEATURES
+from rostrum.sources.hot_keys import HotKeys
+from rostrum.sources.scratch import materialize
 
 MANIFEST = {
     "feature_index": "bigint",
@@ -86,25 +89,32 @@ def align_inputs(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: blanks[name] for name in blanks if name not in rows.columns})
 
 
-def with_level_values(
-    rows: DataFrame, features: DataFrame, value: Column, suffix: str
-) -> DataFrame:
-    """Add ``<category><suffix>`` per category: ``value`` of the level's row in ``features``.
+class LevelValues:
+    """``value`` for each level of ``features``, which is a manifest with any further columns.
 
-    ``features`` is a manifest with any further columns. Null, unknown and left-out levels get null.
+    The planner takes a filtered table to be as large as the whole. So if the manifest is too large
+    to broadcast, each category is stored on its own, and the small ones are still broadcast.
     """
-    joined = rows
-    for name in CATEGORIES:
-        levels = features.where(F.col("column_name") == name)
-        levels = levels.select(F.col("level").alias("_level"), value.alias(name + suffix))
-        key = {"_level": F.col(name).cast("string")}
-        joined = lookup(joined.withColumns(key), levels, "_level", like=rows.withColumns(key))
-    return joined.drop("_level")
-
-
-def with_level_indexes(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Add ``<category>_index``: the positions in the feature matrix that hold a 1."""
-    return with_level_values(rows, manifest, F.col("feature_index"), "_index")
+
+    def __init__(self, features: DataFrame, value: Column, suffix: str):
+        self._tables = {}
+        for name in CATEGORIES:
+            levels = features.where(F.col("column_name") == name)
+            levels = levels.select(F.col("level").alias(f"_{name}"), value.alias(name + suffix))
+            self._tables[f"_{name}"] = levels if fits_broadcast(levels) else materialize(levels)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add ``<category><suffix>`` per category. Null, unknown and left-out levels get null."""
+        rows = rows.withColumns({f"_{name}": F.col(name).cast("string") for name in CATEGORIES})
+        hot = HotKeys(rows, *self._tables)
+        for key, levels in self._tables.items():
+            rows = lookup(rows, levels, key, like=hot)
+        return rows.drop(*self._tables)
+
+
+def level_indexes(manifest: DataFrame) -> LevelValues:
+    """``<category>_index``: the positions in the feature matrix that hold a 1."""
+    return LevelValues(manifest, F.col("feature_index"), "_index")
 
 
 def feature_values(rows: DataFrame, numeric: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -55,11 +55,16 @@ def upcoming_races(races: DataFrame, results: DataFrame) -> DataFrame:
     return races.where(all_present(["year", "round"])).join(finished, "race_id", "left_anti")
 
 
+def best_runs(qualifying: DataFrame) -> DataFrame:
+    """The best qualifying run of each driver for each race. Runs may be a stream."""
+    keyed = qualifying.where(all_present(STARTER_KEY))
+    return keep_first(keyed, STARTER_KEY, [*nulls_last(F.col("position")), "qualify_id"])
+
+
 def qualified_starters(qualifying: DataFrame, races: DataFrame) -> DataFrame:
-    """The best run of each driver who qualified for one of ``races``. Runs may be a stream."""
+    """The best run of each driver who qualified for one of ``races``."""
     keyed = qualifying.where(all_present(STARTER_KEY))
-    runs = lookup(keyed, races, "race_id", "inner", like=keyed)
-    best = keep_first(runs, STARTER_KEY, [*nulls_last(F.col("position")), "qualify_id"])
+    best = best_runs(lookup(keyed, races, "race_id", "inner", like=keyed))
     return best.withColumnRenamed("position", "qpos").drop("qualify_id")
 
 

@@ -8,10 +8,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rostrum.operators.dedupe import keep_last
-from rostrum.operators.joins import lookup
+from rostrum.operators.dedupe import keep_last, keep_top
+from rostrum.operators.joins import lookup, stack
 from rostrum.operators.ordered import WindowColumns, over_recent_rows
 from rostrum.settings import CHRONOLOGY, FORM_FEATURES, LABEL, FormSettings
+from rostrum.sources.scratch import materialize
 
 # Who has a form, with the column that identifies them.
 ENTITIES = {"driver": "driver_id", "team": "constructor_id"}
@@ -111,6 +112,34 @@ def latest_entries(entries: DataFrame, group: Sequence[str], length: int) -> Dat
     return keep_last(entries, group, CHRONOLOGY, length)
 
 
+def entries_around(entries: DataFrame, changes: DataFrame, id_column: str, reach: int) -> DataFrame:
+    """The entries within ``reach`` of a change in their history, which ``changes`` locate by
+    ``id_column`` and ``CHRONOLOGY``. The entries are read several times.
+
+    ``is_affected`` marks those that can look back on a change; the others are their history. The
+    changed rounds cut a history into stretches, of which only the two ends leave their task.
+    """
+    round_key, place = [id_column, "year", "round"], F.struct("race_id", "driver_id")
+    spans = changes.groupBy(*round_key).agg(F.min(place).alias("_from"), F.max(place).alias("_to"))
+    history = Window.partitionBy(id_column)
+    earlier = history.orderBy("year", "round").rowsBetween(Window.unboundedPreceding, -1)
+    counts = {"_stretch": F.count("_from").over(earlier), "_last": F.count("_from").over(history)}
+    rounds = entries.select(*round_key).distinct().join(spans, round_key, "full")
+    located = lookup(entries, materialize(rounds.withColumns(counts)), round_key, "inner")
+
+    inside = place.between(F.col("_from"), F.col("_to")).eqNullSafe(True)
+    passed = (place > F.col("_to")).eqNullSafe(True).cast("int")
+    stretches = located.where(~inside).withColumn("_stretch", F.col("_stretch") + passed)
+    stretch = [id_column, "_stretch"]
+    parts = [
+        (located.where(inside), True),
+        (keep_top(stretches.where("_stretch > 0"), stretch, CHRONOLOGY, reach, "_rank"), True),
+        (keep_last(stretches.where("_stretch < _last"), stretch, CHRONOLOGY, reach), False),
+    ]
+    marked = stack(rows.select(*entries.columns, F.lit(mark).alias("_mark")) for rows, mark in parts)
+    return marked.groupBy(*entries.columns).agg(F.max("_mark").alias("is_affected"))
+
+
 def current_form(
     entries: DataFrame, id_column: str, length: int = FormSettings.length, **extra: Column
 ) -> DataFrame:

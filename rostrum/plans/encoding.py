@@ -8,7 +8,7 @@ from rostrum.operators.encoding import (
     build_manifest,
     category_levels,
     feature_values,
-    with_level_indexes,
+    level_indexes,
     with_scales,
 )
 from rostrum.operators.entries import race_entries, with_names, with_qpos
@@ -46,7 +46,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix positions of each entry's driver, team, circuit and country."""
     entries = materialize(_categories(spark, data_dir))
     manifest = materialize(build_manifest(entries))
-    return with_level_indexes(entries, manifest).select(
+    encoded = level_indexes(manifest).add_to(entries)
+    return encoded.select(
         *ENTRY_KEY,
         F.col("driver_ref_index").alias("driver_index"),
         F.col("constructor_name_index").alias("team_index"),

@@ -65,7 +65,7 @@ def build_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def export_entries_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The entry table handed over as CSV and read back, where empty text and ``\\N`` are null."""
+    """The entry table handed over as CSV and read back, with every value unchanged."""
     return build_entry_table(spark, data_dir, output_folder(spark, out_dir), as_csv=True)
 
 

@@ -53,14 +53,6 @@ SELECT result_id, race_id, driver_id, constructor_id, grid,
 FROM ({described("joined")}) e
 WHERE grid IS NOT NULL AND position_order IS NOT NULL AND year IS NOT NULL"""
 
-_TEXT_COLUMNS = (
-    "position_text name date circuit_name location country driver_ref code nationality "
-    "constructor_name"
-).split()
-_BLANKS_AS_NULL = ", ".join(rf"nullif(nullif({c}, ''), '\N') AS {c}" for c in _TEXT_COLUMNS)
-
-ENTRY_TABLE_THROUGH_CSV = f"SELECT * REPLACE ({_BLANKS_AS_NULL}) FROM ({ENTRY_TABLE})"
-
 SHOWN_CONTEXT = f"""
 SELECT result_id, year, coalesce(round, -1) AS round, name AS event_name, country, driver_ref,
        constructor_name, grid, coalesce(qpos::VARCHAR, 'NA') AS qpos_text,

@@ -1,13 +1,14 @@
 """CSV files with a header, read and written without altering any text."""
 
 import re
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rostrum.functions.parsing import NULL_TOKEN, parse_as
-from rostrum.sources.schemas import Schema, require_columns
+from rostrum.functions.parsing import NULL_TOKEN, parse_stored
+from rostrum.sources.schemas import Schema, available_columns
 
 # Text is double-quoted, inner quotes are doubled, and outer spaces belong to the value.
 DIALECT = {
@@ -18,6 +19,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With a separator of noncharacters and no quoting, each line is read as one value.
+WHOLE_LINES = {"header": True, "sep": "\ufdd0\ufdd1", "quote": "", "enforceSchema": False}
 
 
 def snake_case(name: str) -> str:
@@ -25,25 +28,46 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name.strip()).lower()
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    split: bool = False,
+    optional: Collection[str] = (),
+    parse: Callable[[Column, str], Column] = parse_stored,
+) -> DataFrame:
     """Read the declared columns from a CSV file or a folder of them.
 
     Columns are found by their header name, in camel or snake case, and others are ignored. A
-    missing column is an error, as is a file whose header differs from the first. Values that
-    do not fit the declared type become null, so no row is lost.
+    missing column is an error unless it is ``optional``, as is a file whose header differs from
+    the first. ``parse`` turns a field into its declared type, or into null, so no row is lost.
 
-    Spark cannot split a file whose values may hold line breaks. Pass ``multiline=False`` for
-    large files that have none; tables without text columns are always split.
+    One task reads a whole file, unless ``split`` promises that no value holds a line break. If one
+    does after all, reading fails.
     """
-    multiline = multiline and "string" in schema.values()
-    reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(**DIALECT, multiLine=not split, enforceSchema=False)
     header = reader.csv(path).columns
-    require_columns(map(snake_case, header), schema, f"the header of {path}")
-    # Spark invents a name for an unnamed column, but checks headers as if it were null.
-    names = [NULL_TOKEN if name == f"_c{i}" else name for i, name in enumerate(header)]
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    text = reader.schema(as_text).csv(path).toDF(*map(snake_case, header))
-    return text.select(*(parse_as(F.col(name), kind).alias(name) for name, kind in schema.items()))
+    schema = available_columns(map(snake_case, header), schema, optional, f"the header of {path}")
+    if split:
+        fields = _split_fields(spark, path, len(header))
+    else:
+        # Spark invents a name for an unnamed column, but checks headers as if it were null.
+        names = [NULL_TOKEN if name == f"_c{i}" else name for i, name in enumerate(header)]
+        fields = reader.schema(StructType([StructField(n, StringType()) for n in names])).csv(path)
+    text = fields.toDF(*map(snake_case, header))
+    return text.select(*(parse(F.col(name), kind).alias(name) for name, kind in schema.items()))
+
+
+def _split_fields(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The fields of every line. A line with an odd number of quotes ends inside a value."""
+    line = F.col("line")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    complaint = f"A value in {path} has a line break or a stray quote, so it cannot be split: "
+    checked = F.when(quotes % 2 == 1, F.raise_error(F.concat(F.lit(complaint), line)))
+    layout = ", ".join(f"field_{number} string" for number in range(width))
+    fields = F.from_csv(checked.otherwise(line), layout, DIALECT)
+    lines = spark.read.options(**WHOLE_LINES).csv(path).toDF("line")
+    return lines.select(F.inline(F.array(fields)))
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> str:

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,9 +47,25 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read back from a scratch table.
 
     This cuts the lineage, and it gives the planner the table's true size, from which it decides
-    whether the table may be broadcast.
+    whether the table may be broadcast. It lasts as long as the enclosing ``scratch_scope``, or
+    else until the application ends.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "table"), schema)
+    folder = scratch_folder(rows.sparkSession, "table")
+    _remove_with_scope(rows.sparkSession, folder)
+    return _store(rows, folder, schema)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables materialized in the block when it ends. Write its results elsewhere."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
+def _remove_with_scope(spark: SparkSession, folder: str) -> None:
+    if removals := _scope.get():
+        removals.callback(files.remove, spark, folder)
 
 
 def _store(rows: DataFrame, folder: str, schema: StructType | None = None) -> DataFrame:
@@ -74,8 +92,10 @@ class Workspace:
         return stored
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Like ``store``, for a result: it lasts until the application ends."""
-        return self._tables.pop(id(self.store(rows)))[0]
+        """Like ``store``, for a result: it lasts as long as a materialized table."""
+        stored, folder = self._tables.pop(id(self.store(rows)))
+        _remove_with_scope(rows.sparkSession, folder)
+        return stored
 
     def discard(self, *tables: DataFrame) -> None:
         """Remove stored tables that no later step reads."""
@@ -87,39 +107,3 @@ class Workspace:
 
     def __exit__(self, *exception) -> None:
         self.discard(*(table for table, _ in self._tables.values()))
-
-
-class RollingTable:
-    """The state of an iteration, as a scratch table that gives way to its next version."""
-
-    def __init__(self, cached: bool = False):
-        self._cached = cached
-        self._current: tuple[DataFrame, str] | None = None
-
-    def advance(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, then discard the version that was stored before."""
-        folder = scratch_folder(rows.sparkSession, "state")
-        stored = _store(rows, folder)
-        self._discard()
-        self._current = stored, folder
-        return stored.persist() if self._cached else stored
-
-    def _discard(self) -> None:
-        if self._current:
-            rows, folder = self._current
-            rows.unpersist()
-            files.remove(rows.sparkSession, folder)
-            self._current = None
-
-    def __enter__(self) -> "RollingTable":
-        return self
-
-    def __exit__(self, *exception) -> None:
-        self._discard()
-
-
-@contextmanager
-def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for work that recurs: the table goes when the block ends."""
-    with RollingTable() as table:
-        yield table.advance(rows)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rostrum.jobs.scoring import UpcomingScorer
-from rostrum.operators.features import qualified_starters
+from rostrum.operators.features import best_runs, qualified_starters
 from rostrum.settings import STARTER_KEY
-from rostrum.sources.scratch import stored_briefly
+from rostrum.sources.scratch import materialize
 from rostrum.sources.tables import Tables
 from rostrum.sources.upsert_table import UpsertTable
 from rostrum.streaming.runner import start_batches
@@ -18,16 +18,16 @@ def start_predictions(
     """Keep one probability per qualified driver of each race that has no results yet.
 
     A better run replaces a starter's earlier score. The model, the open races and the form of
-    drivers and teams are read once, so a restart picks up newer results.
+    drivers and teams are read once, so a restart picks up newer results. Races are joined batch
+    by batch, where a race that fills most of the batch can be salted.
     """
     scorer = UpcomingScorer(tables, model_dir)
     table = UpsertTable(tables.spark, f"{folder}/table", STARTER_KEY)
 
-    def predict(starters: DataFrame, batch: int) -> None:
-        with stored_briefly(starters) as changed:
-            table.commit(scorer.score(changed), batch)
+    def predict(runs: DataFrame, batch: int) -> None:
+        table.commit(scorer.score(qualified_starters(materialize(runs), scorer.races)), batch)
 
-    return start_batches(qualified_starters(qualifying, scorer.races), predict, folder, interval)
+    return start_batches(best_runs(qualifying), predict, folder, interval)
 
 
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,9 @@ from rostrum.operators.entries import (
 from rostrum.operators.form import current_form, latest_entries
 from rostrum.operators.joins import lookup
 from rostrum.settings import ENTRY_KEY, LABEL, STARTER_KEY, FormSettings
-from rostrum.sources.scratch import stored_briefly
-from rostrum.sources.tables import Tables, write_table
+from rostrum.sources.hot_keys import HotKeys
+from rostrum.sources.scratch import materialize
+from rostrum.sources.tables import RESULT_KEYS, Tables, write_table
 from rostrum.sources.upsert_table import UpsertTable
 from rostrum.streaming.runner import first_arrivals, start_batches
 
@@ -48,15 +49,16 @@ def start_entries(
     """Append each arriving result once, joined with the static tables."""
 
     def append(arrived: DataFrame, batch: int) -> None:
-        with stored_briefly(arrived) as new:
-            # Of the two largest static tables, only the races of this batch are shuffled.
-            race_ids = new.select("race_id").distinct()
-            races, runs = (
-                lookup(table, race_ids, "race_id", "left_semi")
-                for table in (tables.calendar, tables.qualifying)
-            )
-            entries = with_names(with_qpos(placed_results(new, races), runs, new), tables, new)
-            write_table(entries.select(*ENTRY_COLUMNS), folder, f"table/batch={batch}")
+        new = materialize(arrived)
+        hot = HotKeys(new, *RESULT_KEYS)
+        # Of the two largest static tables, only the races of this batch are shuffled.
+        race_ids = new.select("race_id").distinct()
+        races, runs = (
+            lookup(table, race_ids, "race_id", "left_semi")
+            for table in (tables.calendar, tables.qualifying)
+        )
+        entries = with_names(with_qpos(placed_results(new, races, hot), runs, hot), tables, hot)
+        write_table(entries.select(*ENTRY_COLUMNS), folder, f"table/batch={batch}")
 
     needed = results.select(*(name for name in results.columns if name in ENTRY_COLUMNS))
     return start_batches(first_arrivals(needed, "result_id"), append, folder, interval, "append")
@@ -70,11 +72,22 @@ def read_entries(spark: SparkSession, folder: str) -> DataFrame:
 def start_best_results(
     results: DataFrame, tables: Tables, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the best result per season, round and driver, with the number of rows seen."""
-    scheduled = scheduled_results(results, tables.calendar).select(*RANKED_COLUMNS, "recorded_at")
+    """Keep the best result per season, round and driver, with the number of rows seen.
+
+    The stored table is all the state there is. Races are joined batch by batch, where a race that
+    fills most of the batch can be salted.
+    """
     table = UpsertTable(results.sparkSession, f"{folder}/table", ENTRY_KEY)
-    best = best_results(scheduled, n_seen=F.count("*"))
-    return start_batches(best, table.commit, folder, interval)
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        new = scheduled_results(arrived, tables.calendar).select(*RANKED_COLUMNS, "recorded_at")
+        best = materialize(best_results(new, n_seen=F.count("*")))
+        if table.last_batch(before=batch) is not None:
+            rivals = best.unionByName(table.find(best, before=batch))
+            best = best_results(rivals, n_seen=F.sum("n_seen"))
+        table.commit(best, batch)
+
+    return start_batches(results, update, folder, interval)
 
 
 def read_best_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,12 +112,12 @@ def start_driver_form(
 
     def update(arrived: DataFrame, batch: int) -> None:
         placed = placed_results(arrived, tables.calendar).select(*RANKED_COLUMNS)
-        with stored_briefly(latest_entries(best_results(placed), ["driver_id"], length)) as rows:
-            if table.last_batch(before=batch) is not None:
-                stored = table.find(rows, before=batch).select(F.inline("history"))
-                rows = best_results(rows.unionByName(stored))
-            entries = rows.withColumn(LABEL, finished_in_top())
-            table.commit(current_form(entries, "driver_id", length, history=history), batch)
+        rows = materialize(latest_entries(best_results(placed), ["driver_id"], length))
+        if table.last_batch(before=batch) is not None:
+            stored = table.find(rows, before=batch).select(F.inline("history"))
+            rows = best_results(rows.unionByName(stored))
+        entries = rows.withColumn(LABEL, finished_in_top())
+        table.commit(current_form(entries, "driver_id", length, history=history), batch)
 
     return start_batches(results, update, folder, interval)
 

@@ -1,13 +1,13 @@
 """Reading folders as streams, and starting queries that can be stopped and resumed."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rostrum.sources.schemas import Schema, ddl
+from rostrum.sources.scratch import scratch_scope
 
 # Bounds a micro-batch, and with it the work that a backlog causes at once.
 FILES_PER_BATCH = 1000
@@ -32,14 +32,11 @@ def read_stream(
 def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
     """Each id's row once, however late or often it comes.
 
-    Spark sends all copies of a row to one task, so neighbouring copies are thinned out first.
+    Spark would send all copies of a row to one task. So the copies within each input partition
+    are dropped first, at the price of holding each id twice in the state.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
+    thinned = stream.withColumn("_part", F.spark_partition_id()).dropDuplicates([id_column, "_part"])
+    return thinned.drop("_part").dropDuplicates([id_column])
 
 
 def start_appending(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
@@ -59,8 +56,11 @@ def start_batches(
     interval: str | None,
     mode: str = "update",
 ) -> StreamingQuery:
-    """Hand each micro-batch and its number to ``write``, which may see the last one again."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(write)
+    """Hand each micro-batch and its number to ``write``, which may see the last one again.
+
+    The scratch tables of a batch go when it is written.
+    """
+    writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(write))
     return _start(rows.sparkSession, writer, folder, interval)
 
 

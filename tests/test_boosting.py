@@ -12,7 +12,7 @@ from rostrum.models.store import load_model, save_model
 from rostrum.operators.encoding import build_manifest
 from rostrum.plans import baselines, experiments, modelling
 from rostrum.plans.encoding import stored_features
-from rostrum.settings import LABEL, TreeSettings
+from rostrum.settings import ENTRY_KEY, LABEL, TreeSettings
 from rostrum.sources.scratch import materialize
 from tests.brute_force import average_precision, dense_matrix
 from tests.comparison import assert_same_rows
@@ -52,23 +52,23 @@ def test_every_split_is_the_best_and_every_leaf_a_newton_step(features, manifest
     weight = np.where(y == 1, (y == 0).sum() / y.sum(), 1.0)
     candidates = np.column_stack([column >= value for column in x.T for value in np.unique(column)])
 
-    margin, derivatives = np.zeros(len(y)), []
-    for number, tree in enumerate(model.forest):
+    margin = np.zeros(len(y))
+    for tree in model.forest:
         p = 1 / (1 + np.exp(-margin))
-        derivatives.append(weight * np.array([p - y, p * (1 - p)]))
+        derivatives = weight * np.array([p - y, p * (1 - p)])
         node = np.ones(len(y), int)
-        for lag in reversed(range(EXHAUSTIVE.max_depth)):
-            splits, seen = tree[node], derivatives[max(0, number - lag)]
+        for _ in range(EXHAUSTIVE.max_depth):
+            splits = tree[node]
             value = x[np.arange(len(y)), splits["feature_index"]]
             threshold = np.where(np.isinf(splits["high"]), splits["low"], 1.0)
             right = (splits["feature_index"] >= 0) & (value >= threshold)
             for parent in np.unique(node):
                 inside = node == parent
-                best = split_gains(seen[:, inside], candidates[inside]).max()
-                chosen = split_gains(seen[:, inside], right[inside, None])[0]
+                best = split_gains(derivatives[:, inside], candidates[inside]).max()
+                chosen = split_gains(derivatives[:, inside], right[inside, None])[0]
                 assert (chosen, tree["gain"][parent]) == pytest.approx((best, best), abs=1e-3)
             node = 2 * node + right
-        slope, curvature = (np.bincount(node, sums) for sums in derivatives[-1])
+        slope, curvature = (np.bincount(node, sums) for sums in derivatives)
         margin += (-0.05 * slope / (curvature + 1))[node]
     np.testing.assert_allclose(rows.p, 1 / (1 + np.exp(-margin)), atol=1e-5)
     assert (model.forest["feature_index"] >= 8).any()
@@ -118,12 +118,37 @@ def test_one_class_still_gives_probabilities(features, manifest, label):
     assert all(0 < row.p <= 0.5 for row in model.score(features).collect())
 
 
-def test_the_default_model_beats_the_grid_rule_on_the_test_seasons(spark, medium_dir):
-    scores = modelling.boosted_scores(spark, medium_dir).where("split = 'test'").toPandas()
+def test_the_default_model_beats_the_grid_rule_and_leans_on_the_start(spark, medium_dir, tmp_path):
+    scores = modelling.boosted_scores(spark, medium_dir, out_dir=str(tmp_path))
+    scores = scores.where("split = 'test'").toPandas()
     rule = baselines.rule_baseline(spark, medium_dir).where("split = 'test'").first()
     assert len(scores) == rule.n and scores.p.between(0, 1).all()
     assert average_precision(scores.p, scores[LABEL]) >= rule.pr_auc + 0.05
     assert scores.p.mean() > scores[LABEL].mean()
+    first_ten = load_model(spark, f"{tmp_path}/model").model.importance(top=10).collect()
+    assert {"grid", "qpos"} & {row.feature for row in first_ten}
+
+
+def test_the_importance_query_ranks_features_by_gain(spark, medium_dir, tmp_path):
+    ranking = modelling.feature_importance(spark, medium_dir, TreeSettings(20), str(tmp_path))
+    ranks, names, gains, n_splits = zip(*sorted(ranking.collect()))
+    assert ranks == tuple(range(1, len(set(names)) + 1)) and len(ranks) <= 50
+    assert list(gains) == sorted(gains, reverse=True) and gains[-1] > 0
+    assert min(n_splits) >= 1 and sum(n_splits) <= 20 * 31
+    assert {"grid", "qpos"} & set(names[:10])
+    assert spark.read.csv(f"{tmp_path}/feature_importance", header=True).columns == ranking.columns
+
+
+def test_the_scoring_query_repeats_the_fit_and_refuses_a_used_folder_at_once(
+    spark, rough_dir, features, tmp_path
+):
+    scored = modelling.score_saved_model(spark, rough_dir, SAMPLED, str(tmp_path))
+    model = fit_boosted(*modelling.training_inputs(features), SAMPLED)
+    expected = model.score(features.where("year BETWEEN 2021 AND 2023"))
+    assert_same_rows(*(rows.select(*ENTRY_KEY, LABEL, "p") for rows in (scored, expected)))
+    for query in (modelling.score_saved_model, modelling.boosted_scores, modelling.logistic_scores):
+        with pytest.raises(FileExistsError):
+            query(spark, "no data is read", out_dir=str(tmp_path))
 
 
 def test_the_search_picks_on_validation_and_tests_only_the_winner(spark, small_dir):

@@ -6,8 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostrum.jobs.ingestion import ingest_result_lines, load_sources
-from rostrum.jobs.preparation import clean_entry_table, open_entries, store_splits
+from rostrum.jobs.preparation import (
+    TRAINING_COLUMNS,
+    clean_entry_table,
+    export_entries,
+    open_entries,
+    store_splits,
+)
 from rostrum.operators.dedupe import best_results
+from rostrum.operators.encoding import build_manifest
 from rostrum.operators.entries import race_entries
 from rostrum.operators.splits import sample_entries
 from rostrum.operators.validation import count_violations, profile_columns, validate
@@ -70,6 +77,29 @@ def test_loaded_csv_files_form_a_data_folder(spark, rough_dir, tmp_path):
     assert_same_rows(race_entries(Tables(spark, f"{tmp_path}/loaded")), race_entries(tables))
 
 
+def test_the_csv_hand_over_loses_no_text_and_no_level(spark, rough_dir, tmp_path):
+    texts = [None, "", " ", "N", "\\N", "\\\\N", "\\N\n", "a\\N", "\\", '""']
+    country = F.lit(texts)[(F.col("result_id") % len(texts)).cast("int")]
+    entries = open_entries(spark, rough_dir).withColumn("country", country)
+    loaded = open_entries(spark, export_entries(entries, str(tmp_path)))
+    assert_same_rows(loaded, entries)
+    assert_same_rows(build_manifest(loaded), build_manifest(entries))
+
+
+def test_an_entry_table_needs_only_the_columns_that_training_reads(spark, tmp_path):
+    header = ",country,circuitId,constructor_name,driverRef,points,positionOrder,qpos,grid,"
+    header += "constructorId,driverId,round,year,resultId\n"
+    (tmp_path / "mine.csv").write_text(header + '0,,7,"",ref,junk,2.0,,3,4,5,6,2020,1\n')
+    for source in (tmp_path, tmp_path / "mine.csv"):
+        entries = open_entries(spark, str(source), split=True)
+        assert set(entries.columns) == set(TRAINING_COLUMNS)
+    [row] = clean_entry_table(entries, f"{tmp_path}/out", keep=("name",)).collect()
+    assert (row.country, row.constructor_name, row.points, row.y_podium) == (None, "", None, 1)
+    entries.drop("qpos").write.parquet(f"{tmp_path}/narrower")
+    with pytest.raises(ValueError, match="missing.*: qpos"):
+        open_entries(spark, f"{tmp_path}/narrower")
+
+
 def test_ingestion_keeps_rejected_text_and_can_be_rerun(spark, rough_dir, tmp_path):
     lines = Tables(spark, rough_dir).result_lines
     ingest_result_lines(lines, str(tmp_path))

@@ -2,16 +2,20 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.operators.dedupe import keep_first, keep_top
+from rostrum.operators.encoding import build_manifest, level_indexes
+from rostrum.operators.entries import join_entries, placed_results
 from rostrum.operators.joins import lookup
 from rostrum.operators.ordered import over_recent_rows, running_totals
 from rostrum.plans import evaluation, form, preparation
 from rostrum.sources.scratch import materialize
+from rostrum.sources.tables import Tables
 from tests.comparison import assert_same_rows
 
 
@@ -84,6 +88,36 @@ def test_a_salted_lookup_spreads_its_hot_key_and_equals_a_plain_join(spark, sess
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20_000
 
 
+def test_the_entry_table_profiles_each_large_source_once(spark, session_conf, small_dir, profiled):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    join_entries(Tables(spark, small_dir))
+    assert sorted(path.rpartition("/")[2] for path in profiled) == [
+        "race_results.parquet",
+        "races.parquet",
+    ]
+
+
+def test_null_filters_reach_the_scan_below_a_salted_join(spark, session_conf):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    columns = ["1L AS race_id", "id AS position_order", "id AS grid", "0D AS points"]
+    results = materialize(spark.range(30_000).selectExpr(*columns))
+    plan = plan_of(placed_results(results, spark.range(9).selectExpr("id AS race_id", "id AS year")))
+    assert "SPARK_PARTITION_ID" in plan
+    assert "PushedFilters: [IsNotNull(position_order), IsNotNull(grid)]" in plan
+
+
+def test_small_categories_are_broadcast_beside_a_large_one(spark, session_conf):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    small = [f"id % 20 AS {name}" for name in ("constructor_name", "circuit_id", "country")]
+    rows = materialize(spark.range(5000).selectExpr("md5(string(id)) AS driver_ref", *small))
+    plan = plan_of(level_indexes(materialize(build_manifest(rows))).add_to(rows))
+    joins = re.findall(r"\) (\w+Join)\nLeft keys .*?\b_([a-z_]+)#\d+\]", plan)
+    assert {key: kind for kind, key in joins} == {
+        "driver_ref": "SortMergeJoin",
+        **dict.fromkeys(["constructor_name", "circuit_id", "country"], "BroadcastHashJoin"),
+    }
+
+
 @pytest.mark.parametrize("limit", ["-1", "10m"])
 def test_lookup_matches_keys_of_different_widths_but_never_nulls(spark, session_conf, limit):
     session_conf({"spark.sql.autoBroadcastJoinThreshold": limit})

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostrum.cli import main
+from rostrum.jobs import form_updates
 from rostrum.jobs.form_updates import RepairableFeatures, SeasonFeatures
 from rostrum.jobs.ingestion import ingest_result_lines
 from rostrum.jobs.merges import merge_corrections, store_results, upsert_result_batch
 from rostrum.operators.entries import race_entries
+from rostrum.operators.form import with_entity_form
 from rostrum.plans import form_sql, maintenance_sql
-from rostrum.settings import ENTRY_KEY
+from rostrum.settings import ENTRY_KEY, FormSettings
 from rostrum.sources.tables import Tables
 from rostrum.sources.upsert_table import UpsertTable
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
@@ -92,3 +94,22 @@ def test_repairs_add_up_to_a_full_build(spark, tables, rough_dir, tmp_path):
     assert stored.absorb(results, tables.races).isEmpty()
     assert_agrees_with(stored.read(), form_sql.FEATURE_TABLE, rough_dir)
     assert_same_rows(stored.read(), [key + values for key, values in replayed.items()])
+
+
+def test_one_late_row_of_the_largest_team_recomputes_only_its_neighbours(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    tables, stored = Tables(spark, small_dir), RepairableFeatures(spark, str(tmp_path))
+    team = race_entries(tables).where("constructor_id = 1").orderBy(*ENTRY_KEY).collect()
+    is_late = F.col("result_id") == team[len(team) // 2].result_id
+    stored.build(tables.race_results.where(~is_late), tables.races)
+    recomputed = []
+
+    def counting(entries, *arguments):
+        recomputed.append(entries.count())
+        return with_entity_form(entries, *arguments)
+
+    monkeypatch.setattr(form_updates, "with_entity_form", counting)
+    stored.absorb(tables.race_results.where(is_late), tables.races)
+    assert max(recomputed) == 2 * FormSettings.length + 1 < len(team) / 10
+    assert_agrees_with(stored.read(), form_sql.FEATURE_TABLE, small_dir)

@@ -30,7 +30,7 @@ PLANS = [
     (preparation.coerce_numeric, preparation_sql.COERCED_NUMBERS),
     (preparation.best_qualifying, preparation_sql.BEST_QUALIFYING),
     (preparation.build_entries, preparation_sql.ENTRY_TABLE),
-    (preparation.export_entries_csv, preparation_sql.ENTRY_TABLE_THROUGH_CSV),
+    (preparation.export_entries_csv, preparation_sql.ENTRY_TABLE),
     (preparation.prediction_context, preparation_sql.SHOWN_CONTEXT),
     (preparation.resolve_duplicates, preparation_sql.RESOLVED_RESULTS),
     (preparation.clean_entries, preparation_sql.CLEAN_ENTRIES),

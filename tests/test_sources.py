@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rostrum.session import run_concurrently
 from rostrum.sources.csv_files import read_csv, write_csv
 from rostrum.sources.reports import read_metrics, write_metrics, write_model_reports
-from rostrum.sources.scratch import RollingTable, materialize, shared_folder
+from rostrum.sources.scratch import Workspace, materialize, scratch_scope, shared_folder
 from rostrum.sources.tables import read_table, write_table
-from rostrum.sources.upsert_table import UpsertTable
+from rostrum.sources.upsert_table import KEPT_VERSIONS, UpsertTable
 from tests.comparison import assert_same_rows
 from tests.rough_data import MODELS, NAMES
 
@@ -41,20 +42,47 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path):
 
 
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
-def test_csv_columns_are_found_by_name_and_read_leniently(spark, tmp_path, newline):
+@pytest.mark.parametrize("split", [False, True])
+def test_csv_columns_are_found_by_name_and_read_leniently(spark, tmp_path, newline, split):
     lines = [",name,url,driverId", '0,"a",x,1.0', "1,\\N,x,oops", "2,short"]
     (tmp_path / "t.csv").write_bytes(newline.join(lines).encode())
-    loaded = read_csv(spark, f"{tmp_path}/t.csv", NAMED)
+    loaded = read_csv(spark, f"{tmp_path}/t.csv", NAMED, split)
     assert_same_rows(loaded, [(1, "a"), (None, None), (None, "short")])
 
 
-def test_a_column_missing_from_any_header_is_an_error(spark, tmp_path):
+def test_one_file_is_split_over_tasks_but_never_inside_a_value(spark, session_conf, tmp_path):
+    session_conf({"spark.sql.files.maxPartitionBytes": "4k"})
+    path, rows = tmp_path / "results.csv", [(n, f' "{n}", \\ ') for n in range(2000)]
+
+    def write(rows: list[tuple]) -> None:
+        with path.open("w", newline="") as file:
+            csv.writer(file, quoting=csv.QUOTE_ALL).writerows([tuple(NAMED), *rows])
+
+    write(rows)
+    loaded = read_csv(spark, str(path), NAMED, split=True)
+    assert loaded.select(F.spark_partition_id()).distinct().count() > 4
+    assert_same_rows(loaded, rows)
+    rows.insert(1000, (-1, "two\nlines"))
+    write(rows)
+    assert_same_rows(read_csv(spark, str(path), NAMED), rows)
+    with pytest.raises(Exception, match="line break"):
+        read_csv(spark, str(path), NAMED, split=True).count()
+
+
+def test_infinities_survive_loading(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("points\nInfinity\n-inf\nNaN\n1.5\n")
+    loaded = read_csv(spark, f"{tmp_path}/t.csv", {"points": "double"})
+    assert [row.points for row in loaded.collect()] == [float("inf"), float("-inf"), None, 1.5]
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_a_column_missing_from_any_header_is_an_error(spark, tmp_path, split):
     (tmp_path / "b.csv").write_text("driver_id,other\n1,x\n")
     with pytest.raises(ValueError, match="missing.*: name"):
-        read_csv(spark, f"{tmp_path}/b.csv", NAMED)
+        read_csv(spark, f"{tmp_path}/b.csv", NAMED, split)
     (tmp_path / "a.csv").write_text("driver_id,name\n1,x\n2,y\n")
     with pytest.raises(Exception, match="b.csv|header"):
-        read_csv(spark, str(tmp_path), NAMED).collect()
+        read_csv(spark, str(tmp_path), NAMED, split).collect()
 
 
 def test_each_model_gets_its_own_ordered_report(spark, tmp_path):
@@ -92,13 +120,29 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_rolling_table_keeps_one_version(spark):
-    with RollingTable() as table:
-        first = table.advance(spark.range(3))
-        first_file = Path(first.inputFiles()[0].removeprefix("file://"))
-        second = table.advance(first.select((F.col("id") + 1).alias("id")))
-        assert not first_file.exists()
-        assert_same_rows(second, [(1,), (2,), (3,)])
+def is_on_disk(table) -> bool:
+    return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+
+def test_a_workspace_leaves_only_its_results(spark):
+    with Workspace() as work:
+        first = work.store(spark.range(3))
+        second = work.store(first.select((F.col("id") + 1).alias("id")))
+        work.discard(first)
+        assert not is_on_disk(first)
+        result = work.keep(second)
+    assert not is_on_disk(second)
+    assert_same_rows(result, [(1,), (2,), (3,)])
+
+
+def test_a_scope_removes_its_tables_also_those_of_its_threads(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        inside = run_concurrently(spark, materialize, [outside, outside])
+        with scratch_scope():
+            nested = materialize(outside)
+        assert all(map(is_on_disk, inside)) and not is_on_disk(nested)
+    assert is_on_disk(outside) and not any(map(is_on_disk, inside))
 
 
 class TestUpsertTable:
@@ -122,6 +166,19 @@ class TestUpsertTable:
         assert table.find(rows()).isEmpty()
         assert list(tmp_path.glob("*snapshot"))
 
+    def test_only_touched_buckets_are_read_and_rewritten_and_old_folders_go(
+        self, table, rows, tmp_path
+    ):
+        expected = {f"key{n}": 0 for n in range(50)}
+        table.replace(rows(**expected))
+        at_first = set(table.read().inputFiles())
+        for value in range(KEPT_VERSIONS):
+            table.commit(rows(key7=value).coalesce(1))
+        assert dict(table.read().collect()) == expected | {"key7": value}
+        assert len(at_first - set(table.read().inputFiles())) == 1
+        assert len({Path(file).parent.name for file in table.find(rows(key7=0)).inputFiles()}) == 1
+        assert not list(tmp_path.glob("*01-0000-changes"))
+
     def test_a_failed_write_leaves_the_earlier_rows(self, table, rows):
         table.commit(rows(a=1))
         with pytest.raises(Exception, match="stopped"):

@@ -6,8 +6,9 @@ from itertools import count
 import pytest
 
 from rostrum.cli import main
-from rostrum.jobs.scoring import score_upcoming_races
-from rostrum.plans.modelling import saved_logistic_model
+from rostrum.jobs.scoring import UpcomingScorer
+from rostrum.operators.features import qualified_starters
+from rostrum.plans.modelling import predict_upcoming_races
 from rostrum.sources import schemas
 from rostrum.sources.tables import Tables
 from rostrum.streaming import predictions, results, scores
@@ -133,11 +134,28 @@ def test_the_best_threshold_is_published_after_every_batch(spark, site):
         assert_same_rows(published.where("is_best"), [("m", best, 2, 0, 0, 1.0, True)])
 
 
-def test_streamed_predictions_equal_those_of_a_batch(spark, site, rough_dir):
-    model_dir = saved_logistic_model(spark, rough_dir)
+@pytest.fixture(scope="module")
+def predicted(spark, rough_dir, tmp_path_factory) -> tuple[list, str]:
+    """The predictions of the batch query, and the folder of the model that it saved."""
+    folder = str(tmp_path_factory.mktemp("predicted"))
+    return predict_upcoming_races(spark, rough_dir, folder).collect(), f"{folder}/model"
+
+
+def test_streamed_predictions_equal_those_of_a_batch(spark, site, rough_dir, predicted):
+    expected, model_dir = predicted
+    assert expected and all(0 <= row.p <= 1 for row in expected)
     runs = Tables(spark, rough_dir).qualifying.toArrow().to_pylist()
     for half in (runs[::2], runs[1::2]):
         site.deliver("runs", *half)
         site.run("stream-predictions", "runs", rough_dir, model_dir)
-    expected = score_upcoming_races(spark, rough_dir, model_dir)
     assert_same_rows(predictions.read_predictions(spark, site.job), expected)
+
+
+def test_scoring_a_batch_never_reads_the_results(spark, session_conf, rough_dir, predicted, profiled):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = Tables(spark, rough_dir)
+    scorer = UpcomingScorer(tables, predicted[1])
+    profiled.clear()
+    scored = scorer.score(qualified_starters(tables.qualifying, scorer.races))
+    assert_same_rows(scored, predicted[0])
+    assert profiled and not any("race_results" in path for path in profiled + scored.inputFiles())
