@@ -10,7 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.operators.joins import lookup
+from rostrum.operators.joins import lookup, shuffled_lookup
+from rostrum.sources.hot_keys import Key
 
 KEY = ["doc_order", "doc_hash"]
 KEY_DDL = "doc_order long, doc_hash long"
@@ -47,6 +48,14 @@ def unkeyed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(own | {name: c.alias(name) for name, c in results.items()}).values())
 
 
+def join_growing(rows: DataFrame, table: DataFrame, key: Key, how: str = "left") -> DataFrame:
+    """Join a table that grows with the corpus, by the same spilling join at every size.
+
+    Its stored size says too little about its lists and hashes in memory to risk a broadcast.
+    """
+    return shuffled_lookup(rows, table.hint("merge"), key, how)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``KEY`` is not in ``unwanted``."""
     return lookup(keyed(docs), unwanted.select(*KEY).distinct(), KEY, "left_anti").select("row.*")

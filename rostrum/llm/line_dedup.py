@@ -15,8 +15,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.documents import KEY, digest, keyed, unkeyed
-from rostrum.operators.joins import lookup, stack
+from rostrum.llm.documents import KEY, digest, join_growing, keyed, unkeyed
+from rostrum.operators.joins import stack
 from rostrum.sources.scratch import Workspace
 
 MAX_EDITS = 1
@@ -59,7 +59,7 @@ def _with_removed_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     rows = keyed(docs)
-    rows = lookup(rows.select(*KEY, "row"), _repeated_lines(rows, max_edits), KEY)
+    rows = join_growing(rows.select(*KEY, "row"), _repeated_lines(rows, max_edits), KEY)
     rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), _lines("row.text")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
@@ -95,7 +95,7 @@ def _repeated_lines(rows: DataFrame, max_edits: int) -> DataFrame:
             )
         )
         repeated = distinct.where("n > 1").select("digest", "first")
-        copies = lookup(hashed.drop("halves"), repeated, "digest", "inner")
+        copies = join_growing(hashed.drop("halves"), repeated, "digest", "inner")
         removed = [work.store(copies.where(F.col("place") > F.col("first")).select("place"))]
         work.discard(hashed)
 
@@ -128,7 +128,7 @@ def _with_text(rows: DataFrame, places: DataFrame) -> DataFrame:
         F.collect_list(F.struct(*places.columns)).alias("wanted")
     )
     return (
-        lookup(rows.select(*KEY, "text"), wanted, KEY, "inner")
+        join_growing(rows.select(*KEY, "text"), wanted, KEY, "inner")
         .select("wanted", _lines("text").alias("lines"))
         .select("lines", F.inline("wanted"))
         .select(*places.columns, F.col("lines")[F.col("place.line_no")].alias("line"))
@@ -169,7 +169,7 @@ def _with_shared_context(gaps: DataFrame, work: Workspace) -> DataFrame:
     context counts only if some line was cut for a shorter partner."""
     counts = gaps.groupBy("context").agg(F.count("*").alias("n"), F.max("shorter").alias("shorter"))
     shared = work.store(counts.where("n > 1 AND shorter = 1").select("context"))
-    return lookup(gaps, shared, "context", "left_semi")
+    return join_growing(gaps, shared, "context", "left_semi")
 
 
 def _near_an_earlier_line(gaps: DataFrame, max_edits: int) -> DataFrame:
@@ -194,7 +194,7 @@ def _near_an_earlier_line(gaps: DataFrame, max_edits: int) -> DataFrame:
         F.min(F.struct("place", "context", "gap")).alias("partner")
     )
     return (
-        lookup(variants.select("key", "place", "context", "gap"), partners, "key", "inner")
+        join_growing(variants.select("key", "place", "context", "gap"), partners, "key", "inner")
         .where(F.col("partner.place") < F.col("place"))
         .where(F.col("partner.context") == F.col("context"))
         .where(F.levenshtein("gap", "partner.gap", max_edits) >= 0)
