@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rostrum.llm.arrays import run_starts
 from rostrum.llm.components import connected_components
 from rostrum.llm.documents import KEY, digest, keyed
+from rostrum.llm.shards import group_by_shard, number_in_part
 from rostrum.llm.weighted_minhash import (
     MinHashSettings,
     answer_tallies,
@@ -36,7 +37,6 @@ SHARD_BYTES = 4 << 20
 MAX_SHARD_TEXTS = 2**16 - 1
 BYTES_PER_HASH_RANGE = 4 << 20
 TILE_SHINGLES = 1 << 18
-TILE_TEXTS = 256
 
 _VECTOR = ["hashes", "weights", "total"]
 
@@ -57,11 +57,12 @@ def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettin
         n_texts, n_bytes = sizes.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
 
         per_shard = min(SHARD_BYTES * n_texts // (n_bytes + 1) + 1, MAX_SHARD_TEXTS)
+        place = number_in_part("node")
         texts = work.store(
             rows.groupBy("digest")
             .agg(F.first("text").alias("text"))
             .withColumn("node", F.monotonically_increasing_id())
-            .withColumn("shard", F.col("node") - F.col("node") % per_shard)
+            .withColumn("shard", F.col("node") - place + F.floor(place / per_shard))
         )
         vectors = _sketch(texts, n_texts, n_bytes, settings, work)
         roots = connected_components(_verified_links(vectors, settings, work), work)
@@ -106,16 +107,12 @@ def _sketch(
             for start, end in zip(starts, [*starts[1:], len(shards)]):
                 yield tally_shard(shards[start], batch["text"][start:end], settings, n_ranges)
 
-    answers = work.store(
-        texts.select("shard", "text")
-        .mapInArrow(tally, "hash_range long, shard long, hashes binary, counts binary")
-        .groupBy("hash_range")
-        .applyInArrow(answer_tallies, "shard long, hashes binary, counts binary")
-    )
+    counts = "shard long, hashes binary, counts binary"
+    tallies = texts.select("shard", "text").mapInArrow(tally, f"hash_range long, {counts}")
+    answers = work.store(group_by_shard(tallies, "hash_range").applyInArrow(answer_tallies, counts))
     return work.store(
-        texts.select("shard", "node", "text")
-        .groupBy("shard")
-        .cogroup(answers.groupBy("shard"))
+        group_by_shard(texts.select("shard", "node", "text"), "shard")
+        .cogroup(group_by_shard(answers, "shard"))
         .applyInArrow(
             lambda own, totals: sketch_shard(own, totals, settings, n_texts),
             "node long, total double, unshared double, size long, hashes binary, weights binary, "
@@ -161,11 +158,14 @@ def _followers(vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _links_of_strays(seats: DataFrame, vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Set the texts that are unlike their leader against all of its followers, tile by tile."""
-    load = F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS))
+    """Set the texts that are unlike their leader against all of its followers, tile by tile.
+
+    A tile's side grows with the square root of its bucket, up to ``TILE_SHINGLES``.
+    """
+    side = F.least(2 * F.sqrt(F.count("*")) * F.avg("size"), F.lit(TILE_SHINGLES))
     grids = seats.groupBy("bucket").agg(
-        F.ceil(F.sum(F.when(F.col("is_stray"), load))).alias("n_rows"),
-        F.ceil(F.sum(load)).alias("n_columns"),
+        F.ceil(F.sum(F.when(F.col("is_stray"), F.col("size"))) / side).alias("n_rows"),
+        F.ceil(F.sum("size") / side).alias("n_columns"),
         F.count("*").alias("n"),
     )
     placed = lookup(seats, grids.where("n_rows > 0 AND n > 1"), "bucket", "inner")
