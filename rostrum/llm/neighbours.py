@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.llm.arrays import Values, offsets_of, ranges, unpack
+from rostrum.llm.shards import group_by_shard
 from rostrum.session import ship_with_tasks
 from rostrum.sources.scratch import materialize
 
@@ -106,11 +107,9 @@ class PermutationIndex:
             files = {n: [a.astype(kind).tobytes()] for (n, kind), a in zip(_FILES.items(), arrays)}
             return pa.table({"shard": shard["shard"][:1]} | files)
 
-        shards = (
-            vectors.withColumn("shard", F.pmod(F.xxhash64("embedding", "vec_id"), n_shards))
-            .groupBy("shard")
-            .applyInArrow(write_shard, "shard long, " + ", ".join(f"{n} binary" for n in _FILES))
-        )
+        dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("embedding", "vec_id"), n_shards))
+        layout = "shard long, " + ", ".join(f"{name} binary" for name in _FILES)
+        shards = group_by_shard(dealt, "shard").applyInArrow(write_shard, layout)
         return cls(pivots, prefix_length, n_shards, materialize(shards))
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -134,24 +133,24 @@ class PermutationIndex:
         queries = materialize(queries.withColumn("prefix", prefix))
         n_blocks = queries.count() // QUERIES_PER_BLOCK + 1
 
-        def every(count: int):
+        def every(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
         visits = queries.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), n_blocks))
+        visits = visits.withColumn("shard", every(self.n_shards))
         found = (
-            self.shards.withColumn("block", every(n_blocks))
-            .groupBy("shard", "block")
-            .cogroup(visits.withColumn("shard", every(self.n_shards)).groupBy("shard", "block"))
+            group_by_shard(self.shards.withColumn("block", every(n_blocks)), "shard", "block")
+            .cogroup(group_by_shard(visits, "shard", "block"))
             .applyInArrow(
                 lambda shard, block: _search_shard(shard, block, k),
                 "query_id long, vec_id long, distance double",
             )
         )
-        nearest_first = Window.partitionBy("query_id").orderBy("distance", "vec_id")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
         return (
             found.groupBy("query_id", "vec_id")
             .agg(F.min("distance").alias("distance"))
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "distance")
+            .select("query_id", rank.alias("rank"), "vec_id", "distance")
             .where(F.col("rank") <= k)
         )
 
