@@ -11,15 +11,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-N_GROUPS = 192
-SMALL_SHARE = 1 / 16
+N_GROUPS = 512
+# Pieces up to this share of the capacity are small.
+SMALL_SHARE = 1 / 4
 
 # The optimisation stops once it is provably within this share of the fewest sequences.
 _TOLERANCE = 2e-4
 
 
 class Run(NamedTuple):
-    """``count`` sequences with ``free`` room, each holding the ``(length, copies)`` of ``pieces``."""
+    """``count`` sequences with ``free`` room, each holding ``pieces``: lengths and copies."""
 
     free: int
     count: int
@@ -121,7 +122,7 @@ def _best_configurations(demand: Mapping[int, int], capacity: int) -> list[tuple
 
 
 def _richest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The copies of each size that fit one sequence for the highest price: an unbounded knapsack."""
+    """The copies of each size that fit one sequence for the highest price: a knapsack problem."""
     step = int(sizes.min())
     # The best price for a room lies at ``capacity + room``; below that, sizes do not fit.
     best = np.r_[np.full(capacity, -np.inf), np.zeros(capacity + step)]
