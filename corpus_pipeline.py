@@ -2,8 +2,12 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last
 return the columns of ``docs``, extra ones included. An empty table passes through as empty.
+
+    python corpus_pipeline.py <data folder> <output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,9 @@ from rostrum.llm.language_id import LanguageModel
 from rostrum.llm.line_dedup import drop_repeated_lines
 from rostrum.llm.near_dedup import drop_near_duplicates
 from rostrum.llm.queries import open_table, packing_layout
+from rostrum.session import build_session
 from rostrum.sources.scratch import Workspace
+from rostrum.sources.tables import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if number > 1:
                 work.discard(used)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and store its result as the table ``layout``."""
+    parser = argparse.ArgumentParser(description=main.__doc__.replace("``", ""))
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="folder to write to")
+    args = parser.parse_args()
+    write_table(run(build_session(), args.data_dir), args.out_dir, "layout")
+
+
+if __name__ == "__main__":
+    main()
