@@ -77,16 +77,18 @@ class Workspace:
     """The scratch tables of a job of several steps. They go when its block ends.
 
     A step's shuffle files go as soon as its table is written, so the job needs the disk of its
-    largest step, not of all steps together.
+    largest step, not of all steps together. That takes a setting of the whole session, so jobs
+    that run side by side in one session must switch ``free_shuffles`` off.
     """
 
-    def __init__(self):
+    def __init__(self, free_shuffles: bool = True):
+        self._settings = {SHUFFLE_CLEANUP_SETTING: "true"} if free_shuffles else {}
         self._tables: dict[int, tuple[DataFrame, str]] = {}
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read back."""
         folder = scratch_folder(rows.sparkSession, "step")
-        with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        with session_settings(rows.sparkSession, self._settings):
             stored = _store(rows, folder)
         self._tables[id(stored)] = stored, folder
         return stored
