@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from rostrum.llm.documents import KEY, KEY_DDL, keyed, without
 from rostrum.llm.postings import DOCUMENT_STARTS, match_windows, write_segments
+from rostrum.llm.shards import group_by_shard
 from rostrum.llm.words import words_of
 from rostrum.operators.joins import lookup
 from rostrum.sources.scratch import Workspace, materialize
@@ -118,9 +119,8 @@ class PositionalIndex:
             task = ["segment", "block"]
             item_type = benchmark.select("item_id").dtypes[0][1]
             return work.keep(
-                lists.select(*task, "term", "positions")
-                .groupBy(*task)
-                .cogroup(visits.select(*task, "item_id", "words").groupBy(*task))
+                group_by_shard(lists.select(*task, "term", "positions"), *task)
+                .cogroup(group_by_shard(visits.select(*task, "item_id", "words"), *task))
                 .applyInArrow(
                     lambda found, wanted: match_windows(found, wanted, slop),
                     f"segment long, item_id {item_type}, first_word long, start long, end long",

@@ -18,6 +18,7 @@ from rostrum.llm.arrays import (
     text_blocks,
     unpack,
 )
+from rostrum.llm.shards import PART_BITS
 from rostrum.llm.words import split_words
 from rostrum.session import ship_with_tasks
 
@@ -27,7 +28,6 @@ ship_with_tasks(__name__)
 DOCUMENT_STARTS = ""
 
 _POSITION_BITS = 32
-_SEGMENTS_PER_TASK = 1 << 32
 _CANDIDATES_AT_ONCE = 1 << 19
 
 
@@ -41,7 +41,7 @@ def write_segments(
         columns["segment"] = np.full(size, segment)
         return pa.record_batch([columns.get(f.name, pa.nulls(size)) for f in schema], schema=schema)
 
-    first = TaskContext.get().partitionId() * _SEGMENTS_PER_TASK
+    first = TaskContext.get().partitionId() << PART_BITS
     for segment, block in enumerate(text_blocks(batches, segment_bytes), first):
         words = split_words(block["text"])
         starts = offsets_of(words.counts)[:-1]
