@@ -12,8 +12,9 @@ from typing import NamedTuple
 import numpy as np
 
 N_GROUPS = 512
-# Pieces up to this share of the capacity are small.
-SMALL_SHARE = 1 / 4
+# The shares of the capacity up to which pieces count as small, each with a divisor of the number of
+# groups: the more large pieces fit one sequence, the more each group costs to optimise.
+SMALL_SHARES = {1 / 4: 1, 1 / 16: 4}
 
 # The optimisation stops once it is provably within this share of the fewest sequences.
 _TOLERANCE = 2e-4
@@ -43,21 +44,22 @@ class Slot(NamedTuple):
     first_offset: int
 
 
-def plan_slots(
-    counts: Mapping[int, int],
-    capacity: int,
-    n_groups: int = N_GROUPS,
-    small_share: float = SMALL_SHARE,
-) -> list[Slot]:
+def plan_slots(counts: Mapping[int, int], capacity: int, n_groups: int = N_GROUPS) -> list[Slot]:
     """Find a place for ``counts[length]`` pieces of each length.
 
     Large lengths are cut into ``n_groups`` groups of equally many pieces and rounded up to their
     group's longest. The best mix of configurations of these few sizes is computed, and the real
     lengths take the places of the rounded ones. What is left, the small pieces and those lost in
-    rounding the mix down to whole sequences, goes in by best fit, longest first.
+    rounding the mix down to whole sequences, goes in by best fit, longest first. Of the plans for
+    the ``SMALL_SHARES``, the one with the fewest sequences is taken.
     """
     if not all(length is not None and 0 < length <= capacity for length in counts):
         raise ValueError(f"Lengths must lie between 1 and {capacity}")
+    plans = (_plan(counts, capacity, -(-n_groups // d), share) for share, d in SMALL_SHARES.items())
+    return list(_slots(min(plans, key=lambda runs: sum(run.count for run in runs))))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, n_groups: int, small_share: float) -> list[Run]:
     large = {size: n for size, n in counts.items() if capacity * small_share < size < capacity}
     groups = _group_linearly(large, n_groups)
     demand = {size: sum(n for _, n in members) for size, members in groups.items()}
@@ -73,7 +75,7 @@ def plan_slots(
     for members in groups.values():
         for length, n in members:
             left[length] += n
-    return list(_slots(_best_fit(runs, left, capacity)))
+    return _best_fit(runs, left, capacity)
 
 
 def _group_linearly(counts: Mapping[int, int], n_groups: int) -> dict[int, deque[tuple[int, int]]]:
