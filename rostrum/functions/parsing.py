@@ -67,7 +67,7 @@ def escape_text(text: Column) -> Column:
 
 
 def parse_escaped(text: Column, kind: str) -> Column:
-    """Like ``parse_stored``, but text comes back as it was before ``escape_text``, even if empty."""
+    """Like ``parse_stored``, but text is as it was before ``escape_text``, even if empty."""
     if kind == "string":
         return F.regexp_replace(text, r"\A\\(?=\\++N\z)", "")
     return parse_stored(text, kind)

@@ -136,7 +136,7 @@ def entries_around(entries: DataFrame, changes: DataFrame, id_column: str, reach
         (keep_top(stretches.where("_stretch > 0"), stretch, CHRONOLOGY, reach, "_rank"), True),
         (keep_last(stretches.where("_stretch < _last"), stretch, CHRONOLOGY, reach), False),
     ]
-    marked = stack(rows.select(*entries.columns, F.lit(mark).alias("_mark")) for rows, mark in parts)
+    marked = stack(rows.select(*entries.columns, F.lit(on).alias("_mark")) for rows, on in parts)
     return marked.groupBy(*entries.columns).agg(F.max("_mark").alias("is_affected"))
 
 

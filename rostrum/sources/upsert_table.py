@@ -95,7 +95,7 @@ class UpsertTable:
         batch = self._number(batch)
         base = self._version(before=batch) or self._empty_version()
         version = self._write(CHANGES, changes, base._replace(batch=batch), deleted)
-        due = {n for n, folders in enumerate(version.buckets) if len(folders) >= self.snapshot_every}
+        due = {n for n, own in enumerate(version.buckets) if len(own) >= self.snapshot_every}
         if due:
             others = [[] if n in due else folders for n, folders in enumerate(version.buckets)]
             self._write(SNAPSHOT, self._merged(version, due), version._replace(buckets=others))
@@ -159,11 +159,14 @@ class UpsertTable:
         return _visible(rows)
 
     def _scan(self, version: _Version, buckets: Collection[int], layers=slice(None)) -> DataFrame:
-        return self.spark.read.schema(version.schema).parquet(*self._paths(version, buckets, layers))
+        paths = self._paths(version, buckets, layers)
+        return self.spark.read.schema(version.schema).parquet(*paths)
 
     def _paths(self, version: _Version, buckets: Collection[int], layers=slice(None)) -> list[str]:
         return [
-            f"{self.folder}/{name}/{BUCKET}={n}" for n in buckets for name in version.buckets[n][layers]
+            f"{self.folder}/{name}/{BUCKET}={n}"
+            for n in buckets
+            for name in version.buckets[n][layers]
         ]
 
     def _empty_version(self) -> _Version:

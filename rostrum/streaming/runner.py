@@ -35,8 +35,8 @@ def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
     Spark would send all copies of a row to one task. So the copies within each input partition
     are dropped first, at the price of holding each id twice in the state.
     """
-    thinned = stream.withColumn("_part", F.spark_partition_id()).dropDuplicates([id_column, "_part"])
-    return thinned.drop("_part").dropDuplicates([id_column])
+    in_parts = stream.withColumn("_part", F.spark_partition_id())
+    return in_parts.dropDuplicates([id_column, "_part"]).drop("_part").dropDuplicates([id_column])
 
 
 def start_appending(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:

@@ -101,7 +101,8 @@ def test_null_filters_reach_the_scan_below_a_salted_join(spark, session_conf):
     session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     columns = ["1L AS race_id", "id AS position_order", "id AS grid", "0D AS points"]
     results = materialize(spark.range(30_000).selectExpr(*columns))
-    plan = plan_of(placed_results(results, spark.range(9).selectExpr("id AS race_id", "id AS year")))
+    races = spark.range(9).selectExpr("id AS race_id", "id AS year")
+    plan = plan_of(placed_results(results, races))
     assert "SPARK_PARTITION_ID" in plan
     assert "PushedFilters: [IsNotNull(position_order), IsNotNull(grid)]" in plan
 

@@ -151,7 +151,9 @@ def test_streamed_predictions_equal_those_of_a_batch(spark, site, rough_dir, pre
     assert_same_rows(predictions.read_predictions(spark, site.job), expected)
 
 
-def test_scoring_a_batch_never_reads_the_results(spark, session_conf, rough_dir, predicted, profiled):
+def test_scoring_a_batch_never_reads_the_results(
+    spark, session_conf, rough_dir, predicted, profiled
+):
     session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     tables = Tables(spark, rough_dir)
     scorer = UpcomingScorer(tables, predicted[1])
