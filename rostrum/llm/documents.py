@@ -7,6 +7,7 @@ the other. Documents are ordered by id, with null ids last and equal ids told ap
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,15 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return lookup(keyed(docs), unwanted.select(*KEY).distinct(), KEY, "left_anti").select("row.*")
 
 
+def bounded_sample(rows: DataFrame, row_hash: Column, size: int) -> pa.Table:
+    """At most ``size`` rows with distinct hashes, the same whatever the partitioning.
+
+    Rows are thinned out where they lie, so that only about twice as many meet to be sorted.
+    """
+    drawn = rows.withColumn("_draw", row_hash).where(F.pmod("_draw", rows.count() + 1) <= 2 * size)
+    return drawn.dropDuplicates(["_draw"]).orderBy("_draw").limit(size).drop("_draw").toArrow()
+
+
 def digest(text: Column | str) -> Column:
     """128 bits of a text's SHA-256: enough to stand for the text in a corpus of any size."""
     return F.substring(F.unhex(F.sha2(text, 256)), 1, _DIGEST_BYTES)

@@ -2,20 +2,20 @@
 
 import numpy as np
 
+from rostrum.functions.draws import INCREMENT, MULTIPLIERS
 from rostrum.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN_GAMMA = 0x9E3779B97F4A7C15
-_MIXERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# An odd number whose multiples and powers spread well over 64 bits.
+GOLDEN_GAMMA = INCREMENT
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values, one to one."""
-    values = (values ^ (values >> 30)) * np.uint64(_MIXERS[0])
+    """Scramble unsigned 64-bit values, one to one, as the SplitMix64 generator does."""
+    values = (values ^ (values >> 30)) * np.uint64(MULTIPLIERS[0])
     values ^= values >> 27
-    values *= np.uint64(_MIXERS[1])
+    values *= np.uint64(MULTIPLIERS[1])
     values ^= values >> 31
     return values
 

@@ -190,8 +190,9 @@ def _inherited_licenses(own: DataFrame, work: Workspace) -> DataFrame:
         names, lambda _, depth: F.array_join(F.array_append(F.slice(names, 1, depth), ""), "/")
     )
     directories = own.select(_directory().alias("directory")).distinct()
+    lineage = directories.withColumn("ancestor", F.explode(ancestors))
     return (
-        lookup(directories.withColumn("ancestor", F.explode(ancestors)), declared, "ancestor", "inner")
+        lookup(lineage, declared, "ancestor", "inner")
         .groupBy("directory")
         .agg(F.max_by("above", F.length("ancestor")).alias("above"))
     )

@@ -101,7 +101,8 @@ def _repeated_lines(rows: DataFrame, max_edits: int) -> DataFrame:
 
         firsts = distinct.select(F.col("first").alias("place"), "halves")
         if max_edits:
-            gaps = _narrow_gaps(rows, firsts, work) if max_edits == 1 else _whole_lines(rows, firsts)
+            can_narrow = max_edits == 1
+            gaps = _narrow_gaps(rows, firsts, work) if can_narrow else _whole_lines(rows, firsts)
             removed.append(_near_an_earlier_line(work.store(gaps), max_edits))
         numbers = F.array_sort(F.collect_set("line_no")).alias("removed")
         return work.keep(stack(removed).select("place.*").groupBy(*KEY).agg(numbers))

@@ -175,8 +175,9 @@ def _links_of_strays(seats: DataFrame, vectors: DataFrame, settings: MinHashSett
         own = F.array(F.pmod(F.xxhash64("node"), F.col(count)))
         return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
+    roles = F.array_distinct(F.array(F.lit(False), "is_stray"))
     return (
-        placed.withColumn("is_probe", F.explode(F.array_distinct(F.array(F.lit(False), "is_stray"))))
+        placed.withColumn("is_probe", F.explode(roles))
         .withColumn("tile_row", tiles(F.col("is_probe"), "n_rows"))
         .withColumn("tile_column", tiles(~F.col("is_probe"), "n_columns"))
         .select("bucket", "tile_row", "tile_column", "is_probe", "node", *_VECTOR)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.llm.arrays import Values, offsets_of, ranges, unpack
+from rostrum.llm.documents import bounded_sample
 from rostrum.llm.shards import group_by_shard
 from rostrum.session import ship_with_tasks
 from rostrum.sources.scratch import materialize
@@ -92,8 +93,9 @@ class PermutationIndex:
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
         dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         vectors = vectors.where(F.size("embedding") == dimension)
-        sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(SAMPLE_PER_PIVOT * n_pivots)
-        pivots = _far_apart(_matrix(sample.toArrow()["embedding"], dimension), n_pivots)
+        draw = F.xxhash64("vec_id", "embedding")
+        sample = bounded_sample(vectors, draw, SAMPLE_PER_PIVOT * n_pivots)
+        pivots = _far_apart(_matrix(sample["embedding"], dimension), n_pivots)
         prefix_length, n_shards = min(prefix_length, len(pivots)), n_vectors // shard_vectors + 1
         shared = rows.sparkSession.sparkContext.broadcast(pivots)
 
@@ -107,7 +109,7 @@ class PermutationIndex:
             files = {n: [a.astype(kind).tobytes()] for (n, kind), a in zip(_FILES.items(), arrays)}
             return pa.table({"shard": shard["shard"][:1]} | files)
 
-        dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("embedding", "vec_id"), n_shards))
+        dealt = vectors.withColumn("shard", F.pmod(draw, n_shards))
         layout = "shard long, " + ", ".join(f"{name} binary" for name in _FILES)
         shards = group_by_shard(dealt, "shard").applyInArrow(write_shard, layout)
         return cls(pivots, prefix_length, n_shards, materialize(shards))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.documents import KEY, keyed
+from rostrum.llm.documents import KEY, bounded_sample, keyed
 from rostrum.llm.text_style import MEASURES, measure_style
 from rostrum.operators.joins import lookup
 from rostrum.session import ship_with_tasks
@@ -83,7 +83,7 @@ def score_quality(
     """
     corpus = materialize(describe(docs))
     trusted = lookup(corpus, trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    model = fit_quality(trusted, corpus, max_sample_rows)
+    model = fit_quality(materialize(trusted), corpus, max_sample_rows)
     return corpus.select(*KEY, "doc_id", model.score().alias("score"))
 
 
@@ -103,7 +103,9 @@ def fit_quality(
     moments = corpus.agg(F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures)))
     mean, spread = np.nan_to_num(np.array(moments.first(), float))
     model = QualityModel(mean, np.maximum(spread, 1e-3), np.zeros(1 + 2 * len(MEASURES)))
-    good, mixed = (model.inputs(_sample(rows, max_sample_rows)) for rows in (trusted, corpus))
+    draw = F.col("doc_hash")
+    samples = (bounded_sample(rows, draw, max_sample_rows) for rows in (trusted, corpus))
+    good, mixed = (model.inputs(sample["style"]) for sample in samples)
     if len(good) < 2 or not len(mixed):
         return model
 
@@ -122,10 +124,6 @@ def fit_quality(
     return replace(model, weights=weights, prior=prior)
 
 
-def _sample(rows: DataFrame, size: int) -> pa.ChunkedArray:
-    return rows.orderBy("doc_hash").limit(size).select("style").toArrow()["style"]
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 

@@ -3,19 +3,17 @@
 _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _WORDS = rf"""regexp_extract_all(translate(coalesce(text, ''), {_LOWER}),
                                  '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+_STARTS = "range(1, len(words) - size + 2)"
+_PHRASES = f"[array_to_string(words[i:i + size - 1], ' ') FOR i IN {_STARTS}]"
 
 BENCHMARK_OVERLAP = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
 windows AS (
-    SELECT item_id, size,
-           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-               AS phrase
+    SELECT item_id, size, unnest({_PHRASES}) AS phrase
     FROM items WHERE size > 0),
 phrases AS (
-    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-               AS phrase
+    SELECT doc_id, unnest({_STARTS}) AS start, unnest({_PHRASES}) AS phrase
     FROM texts, (SELECT DISTINCT size FROM windows)),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
@@ -32,7 +30,8 @@ WITH rules(verdict, host, path) AS (VALUES
     ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
     ('allow', 'com', '/fr/'), ('block', 'com', '/de/')),
 urls AS (
-    SELECT page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_LOWER}) AS host,
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_LOWER}) AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages)
 SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict

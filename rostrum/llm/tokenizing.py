@@ -97,7 +97,8 @@ class Encoder:
 
         starts, counts = np.empty((2, len(chunks)), np.int64)
         starts[plain], counts[plain] = edges[:-1], np.diff(edges)
-        starts[~plain], counts[~plain] = len(plain_ids) + offsets_of(other_counts)[:-1], other_counts
+        starts[~plain] = len(plain_ids) + offsets_of(other_counts)[:-1]
+        counts[~plain] = other_counts
         return np.concatenate([plain_ids, other_ids]), starts, counts
 
 

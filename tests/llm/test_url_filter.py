@@ -9,9 +9,10 @@ from tests.llm.corpus import with_clashing_columns
 
 ODD_URLS = [
     *[None, "", "example.org/es/", "://", "x://org", "x://org/", "x://xorg/", "x://.org//"],
-    *["HTTP://WWW.Example.ORG/en/12", "a://example.org/EN/1", "a://example.org/es", "a://É.com/de/"],
+    *["HTTP://WWW.Example.ORG/en/12", "a://example.org/EN/1", "a://example.org/es"],
     *["a://example.org:80/es/", "a://com?/de/", "a://b.com/fr/#/de/", "a://b.net/?u=c://com/de/"],
-    *["a://notexample.org/es/", "a\n://b.org/\n", "a://" + "x." * 50_000 + "com/de/" + "y/" * 50_000],
+    *["a://notexample.org/es/", "a\n://b.org/\n", "a://É.com/de/"],
+    "a://" + "x." * 50_000 + "com/de/" + "y/" * 50_000,
 ]
 
 
