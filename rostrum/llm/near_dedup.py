@@ -4,8 +4,8 @@
 2. Every shingle's document frequency is counted over all texts. Shards of texts send their
    tallies to ranges of hashes as packed arrays, and get the totals back the same way.
 3. Consistent weighted samples are cut into bands, and texts with an equal band form a bucket.
-4. Each text is verified against the leader of its bucket. Those that fail are verified against
-   the rest of the bucket in tiles of bounded size, so no link within a bucket is lost.
+4. Each text is verified against the leaders of its buckets. Where that fails, it is verified
+   against the leader's other followers in tiles of bounded size, so no link in a bucket is lost.
 5. The classes are the connected components of the verified links.
 """
 
@@ -123,24 +123,21 @@ def _sketch(
 
 def _verified_links(vectors: DataFrame, settings: MinHashSettings, work: Workspace) -> DataFrame:
     """Links ``node, other`` that connect every similar pair of texts with a bucket in common."""
-    seats = work.store(_followers(vectors, settings))
 
     def vector_of(name: str) -> DataFrame:
         return vectors.select(F.col("node").alias(name), F.struct(*_VECTOR).alias(f"{name}_vector"))
 
-    pairs = seats.select("node", "other").distinct()
+    pairs = _followers(vectors, settings)
     pairs = lookup(lookup(pairs, vector_of("node"), "node"), vector_of("other"), "other")
     similarity = F.arrow_udf(pair_similarity, "double")("node_vector", "other_vector")
-    verdicts = work.store(
-        pairs.select("node", "other", (similarity < settings.least_similarity).alias("is_stray"))
-    )
-    seats = work.store(lookup(seats, verdicts, ["node", "other"]))
+    is_stray = (similarity < settings.least_similarity).alias("is_stray")
+    verdicts = work.store(pairs.select("node", "size", "other", is_stray))
     to_leaders = verdicts.where(~F.col("is_stray")).select("node", "other")
-    return stack([to_leaders, _links_of_strays(seats, vectors, settings)])
+    return stack([to_leaders, _links_of_strays(verdicts, vectors, settings)])
 
 
 def _followers(vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """``bucket, node, size`` and the bucket's leader as ``other``, for all but the leaders.
+    """Each ``node`` and its ``size``, once for each ``other`` text that leads one of its buckets.
 
     The leader has the least weight in shingles of its own. A text that would miss the threshold
     even with so little added to the union has no partner in the bucket, and is left out.
@@ -153,22 +150,25 @@ def _followers(vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
     return (
         lookup(seats, buckets.where("n > 1"), "bucket", "inner")
         .where((F.col("node") != F.col("leader.node")) & (at_best >= settings.least_similarity))
-        .select("bucket", "node", "size", F.col("leader.node").alias("other"))
+        .select("node", "size", F.col("leader.node").alias("other"))
+        .distinct()
     )
 
 
-def _links_of_strays(seats: DataFrame, vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _links_of_strays(
+    followers: DataFrame, vectors: DataFrame, settings: MinHashSettings
+) -> DataFrame:
     """Set the texts that are unlike their leader against all of its followers, tile by tile.
 
-    A tile's side grows with the square root of its bucket, up to ``TILE_SHINGLES``.
+    A tile's side grows with the square root of their number, up to ``TILE_SHINGLES``.
     """
     side = F.least(2 * F.sqrt(F.count("*")) * F.avg("size"), F.lit(TILE_SHINGLES))
-    grids = seats.groupBy("bucket").agg(
+    grids = followers.groupBy("other").agg(
         F.ceil(F.sum(F.when(F.col("is_stray"), F.col("size"))) / side).alias("n_rows"),
         F.ceil(F.sum("size") / side).alias("n_columns"),
         F.count("*").alias("n"),
     )
-    placed = lookup(seats, grids.where("n_rows > 0 AND n > 1"), "bucket", "inner")
+    placed = lookup(followers, grids.where("n_rows > 0 AND n > 1"), "other", "inner")
     placed = lookup(placed, vectors.select("node", *_VECTOR), "node", "inner")
 
     def tiles(is_own: Column, count: str) -> Column:
@@ -180,7 +180,7 @@ def _links_of_strays(seats: DataFrame, vectors: DataFrame, settings: MinHashSett
         placed.withColumn("is_probe", F.explode(roles))
         .withColumn("tile_row", tiles(F.col("is_probe"), "n_rows"))
         .withColumn("tile_column", tiles(~F.col("is_probe"), "n_columns"))
-        .select("bucket", "tile_row", "tile_column", "is_probe", "node", *_VECTOR)
-        .groupBy("bucket", "tile_row", "tile_column")
+        .select("other", "tile_row", "tile_column", "is_probe", "node", *_VECTOR)
+        .groupBy("other", "tile_row", "tile_column")
         .applyInArrow(lambda tile: link_tile(tile, settings), "node long, other long")
     )
