@@ -17,7 +17,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 3 << 20
 
 
 def cut_pieces(
@@ -85,7 +85,7 @@ def place_pieces(
     sizes = materialize(stored.groupBy("length", "part").agg(F.count("*").alias("n")))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     within = F.row_number().over(Window.partitionBy("length", "part").orderBy("number")) - 1
-    ranked = stored.join(sizes.withColumn("before", before), ["length", "part"])
+    ranked = stored.join(sizes.withColumn("before", before).hint("merge"), ["length", "part"])
     ranked = ranked.withColumn("rank", F.col("before") + within)
 
     plan = plan_slots(dict(sizes.groupBy("length").agg(F.sum("n")).collect()), capacity, n_groups)

@@ -11,13 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-N_GROUPS = 512
+N_GROUPS = 384
 # The shares of the capacity up to which pieces count as small, each with a divisor of the number of
 # groups: the more large pieces fit one sequence, the more each group costs to optimise.
 SMALL_SHARES = {1 / 4: 1, 1 / 16: 4}
 
-# The optimisation stops once it is provably within this share of the fewest sequences.
+# The optimisation stops once it is provably within this share of the fewest sequences. Every mix
+# on the way covers the demand, so a run that stalls can be ended too.
 _TOLERANCE = 2e-4
+_MAX_PIVOTS_PER_SIZE = 50
 
 
 class Run(NamedTuple):
@@ -106,7 +108,7 @@ def _best_configurations(demand: Mapping[int, int], capacity: int) -> list[tuple
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
     uses, bound = inverse @ wanted, sizes @ wanted / capacity
-    while True:
+    for _ in range(_MAX_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         column = _richest_configuration(sizes, prices, capacity)
         bound = max(bound, uses.sum() / (prices @ column))
@@ -116,7 +118,8 @@ def _best_configurations(demand: Mapping[int, int], capacity: int) -> list[tuple
         limits = np.divide(uses, direction, np.full(len(uses), np.inf), where=direction > 1e-9)
         leaving = limits.argmin()
         pivot_row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot_row)
+        moving = np.flatnonzero(np.abs(direction) > 1e-12)
+        inverse[moving] -= np.outer(direction[moving], pivot_row)
         uses = np.maximum(uses - direction * limits[leaving], 0)
         inverse[leaving], uses[leaving], basis[leaving] = pivot_row, limits[leaving], column
     whole = zip(basis, (uses + 1e-4).astype(np.int64).tolist())
