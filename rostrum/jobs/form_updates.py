@@ -106,17 +106,7 @@ class RepairableFeatures:
 
         others = self._touched_by(winners).join(winners, list(ENTRY_KEY), "left_anti")
         histories = materialize(label_entries(others.withColumn("was", state).unionByName(winners)))
-        renewed = winners.select(*ENTRY_KEY, F.struct("*").alias("row"))
-        for entity in ENTITIES:
-            scope = materialize(self._scope(histories, winners, entity))
-            affected = self._with_form(scope.withColumn("row", F.struct(*winners.columns)), entity)
-            affected = affected.where("is_affected").select(*ENTRY_KEY, "row", entity)
-            renewed = renewed.unionByName(affected, allowMissingColumns=True)
-        row = F.first("row")
-        for entity in ENTITIES:
-            row = row.withField(entity, F.coalesce(F.max(entity), F.first("row")[entity]))
-        renewed = renewed.groupBy(*ENTRY_KEY).agg(row.alias("row")).select("row.*")
-
+        renewed = self._renew(histories, winners)
         changed = materialize(renewed.where(~state.eqNullSafe(F.col("was"))))
         self.table.commit(changed.drop("was"))
         return _differences(_features(changed.select(*ENTRY_KEY, "was.*")), _features(changed))
@@ -130,12 +120,20 @@ class RepairableFeatures:
             rows = lookup(rows, marked, ENTITIES[entity])
         return rows.where(F.col("driver_touched") | F.col("team_touched")).select(*stored.columns)
 
-    def _scope(self, histories: DataFrame, winners: DataFrame, entity: str) -> DataFrame:
-        """The entries around the places that the winners take, and those that they vacate."""
+    def _renew(self, histories: DataFrame, winners: DataFrame) -> DataFrame:
+        """The winners, and the entries that follow a place they take or vacate, with new form."""
         vacated = winners.select(*ENTRY_KEY, "was.race_id", "was.constructor_id")
         changes = vacated.unionByName(winners.select(*CHRONOLOGY, "constructor_id"))
         changes = changes.where(F.isnotnull("constructor_id"))
-        return entries_around(histories, changes, ENTITIES[entity], self.length)
+        row = F.struct(*winners.columns)
+        parts, merged = winners.select(*ENTRY_KEY, row.alias("row")), F.first("row")
+        for entity, id_column in ENTITIES.items():
+            scope = materialize(entries_around(histories, changes, id_column, self.length))
+            affected = self._with_form(scope.withColumn("row", row), entity).where("is_affected")
+            part = affected.select(*ENTRY_KEY, "row", entity)
+            parts = parts.unionByName(part, allowMissingColumns=True)
+            merged = merged.withField(entity, F.coalesce(F.max(entity), F.first("row")[entity]))
+        return parts.groupBy(*ENTRY_KEY).agg(merged.alias("row")).select("row.*")
 
     def _with_form(self, entries: DataFrame, entity: str) -> DataFrame:
         """Set the column ``driver`` or ``team`` to that form, before debuts are masked."""
