@@ -1,97 +1,205 @@
-"""Language identification by words, backing off to character n-grams (see ``lexicon``)."""
+"""Language identification by words, backing off to character n-grams.
+
+A word that any language knows costs each language its negative log frequency there. An unknown
+word costs the mean over its known n-grams of the greatest length at which it has any. The
+language with the lowest cost over all words of a text wins. Costs are kept as savings: how much
+less a feature costs than one that the language lacks.
+
+The model is a table of every word and n-gram, so it grows with the corpus. Only its most frequent
+words are broadcast; they settle most of the text without a shuffle. All other words are looked up
+by joins, once each.
+"""
 
 from dataclasses import dataclass
+from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostrum.llm.documents import text_or_empty, unkeyed
-from rostrum.llm.lexicon import LONGEST_GRAM, Lexicon, count_features
-from rostrum.sources.scratch import Workspace
+from rostrum.llm.documents import KEY, KEY_DDL, join_growing, keyed, text_or_empty, unkeyed, without
+from rostrum.llm.lexicon import Lexicon, count_words, hash_words
+from rostrum.operators.joins import lookup, stack
+from rostrum.sources.scratch import Workspace, materialize
 
-MAX_MODEL_ENTRIES = 2_000_000
+UNDETERMINED = "und"
+LONGEST_GRAM = 4
+MAX_BROADCAST_ENTRIES = 2_000_000
 MIN_SCORE = 0.5
 
+# The size under which whole words are filed among the n-grams.
+_WHOLE_WORD = 0
+_BACKOFF = (_WHOLE_WORD, *range(LONGEST_GRAM, 0, -1))
+# Savings are whole multiples of this, so that their sums do not depend on the order of adding.
+_QUANTUM = 2.0**-24
+_WEIGHED_DDL = (
+    f"{KEY_DDL}, doc_id long, n_words long, evidence array<long>, "
+    "unlisted array<struct<word: string, n: long>>"
+)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A lexicon, with the means to learn it from a table and to apply it to one."""
+    """The sorted languages, a table of all features with their savings, and its broadcast part."""
 
+    languages: tuple[str, ...]
+    features: DataFrame
     lexicon: Lexicon
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_entries: int = MAX_MODEL_ENTRIES) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, max_entries: int = MAX_BROADCAST_ENTRIES) -> "LanguageModel":
         """Learn from the ``text`` of all rows with a ``lang``; a repeated row counts each time.
 
-        Words and n-grams are counted exactly over all of that text. So that the model can be
-        broadcast, it lists at most ``max_entries`` of them, the most frequent of each language and
-        length. Rarer words are scored by their n-grams.
+        At most ``max_entries`` pairs of word and language are broadcast. No result depends on that.
         """
         labelled = docs.where(F.col("lang").isNotNull())
-        labelled = labelled.select(F.col("lang").cast("string"), _valid_text().alias("text"))
-        kind = ["lang", "size"]
+        labelled = labelled.select(F.col("lang").cast("string"), _valid_text())
         with Workspace() as work:
-            counts = work.store(
-                labelled.mapInArrow(count_features, "lang string, size int, feature long, n long")
-                .groupBy(*kind, "feature")
+            words = work.store(
+                labelled.mapInArrow(count_words, "lang string, word string, n long")
+                .groupBy("lang", "word")
                 .agg(F.sum("n").alias("n"))
             )
-            spectrum = work.store(counts.groupBy(*kind, "n").agg(F.count("*").alias("features")))
-            languages = sorted(row.lang for row in spectrum.select("lang").distinct().collect())
-            quota = max_entries // (max(len(languages), 1) * (LONGEST_GRAM + 1))
-            listed = F.sum("features").over(Window.partitionBy(*kind).orderBy(F.desc("n")))
-            limits = (
-                spectrum.withColumn("listed", listed)
-                .groupBy(*kind)
-                .agg(
-                    F.min(F.when(F.col("listed") <= quota, F.col("n"))).alias("least"),
-                    F.sum(F.col("n") * F.col("features")).alias("total"),
-                )
-            )
-            # An unknown feature is taken to be half as frequent as the rarest that is listed.
-            rarest = F.min(F.col("least") / F.col("total")).over(Window.partitionBy("size"))
-            limits = work.store(limits.withColumn("unknown", rarest / 2))
-            saving = F.log(F.col("n") / F.col("total") / F.col("unknown")).cast("float")
-            number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-            entries = (
-                counts.join(limits, kind)
-                .where(F.col("n") >= F.col("least"))
-                .select("feature", number.cast("int").alias("language"), saving.alias("saving"))
-                .toArrow()
-                .sort_by([("feature", "ascending"), ("language", "ascending")])
-            )
-        return cls(Lexicon(tuple(languages), *(column.to_numpy() for column in entries.columns)))
+            languages = sorted(row.lang for row in words.select("lang").distinct().collect())
+            features = work.keep(_feature_table(words, languages, work))
+        return cls(tuple(languages), features, _frequent(features, len(languages), max_entries))
 
-    def identify(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and ``score`` (from 0 to 1), replacing columns of these names.
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """For every row: its key, ``doc_id``, ``lang_pred`` and ``score`` (from 0 to 1).
 
         A text that is null or has no letter gets ``und`` and 0, and so does every text if no
-        language was learned. Ties go to the language that sorts first.
+        language was learned. Ties go to the language that sorts first. Repeated rows each get
+        their result, and other columns are ignored.
         """
-        results = {name: F.col("guess")[name] for name in ("lang_pred", "score")}
-        return unkeyed(self._guess(docs), results)
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(self.lexicon))
+        texts = keyed(docs).select(*KEY, "doc_id", _valid_text())
+        weighed = texts.mapInArrow(lambda rows: Lexicon(*shared.value).weigh(rows), _WEIGHED_DDL)
+        with Workspace() as work:
+            weighed = work.store(weighed.withColumn("number", F.monotonically_increasing_id()))
+            uses = weighed.select("number", F.inline("unlisted"))
+            savings = self._look_up(work.store(uses.select("word").distinct()), work)
+            further = (
+                join_growing(uses.select("number", "n", _word_id()), savings, "word_id", "inner")
+                .groupBy("number", "language")
+                .agg(F.sum(F.col("n") * F.col("saving")).alias("sum"))
+                .groupBy("number")
+                .agg(F.map_from_entries(F.collect_list(F.struct("language", "sum"))).alias("more"))
+            )
+            evidence = F.transform(
+                "evidence", lambda own, language: own + F.ifnull(F.col("more")[language], F.lit(0))
+            )
+            judged = join_growing(weighed.drop("unlisted"), further, "number")
+            judged = judged.withColumn("evidence", evidence)
+            return work.keep(judged.select(*KEY, "doc_id", *self._verdict()))
+
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """Add ``lang_pred`` and ``score`` of ``predict``, replacing columns of these names."""
+        results = {name: F.col(name) for name in ("lang_pred", "score")}
+        guesses = self.predict(docs).select(*KEY, *results).distinct()
+        return unkeyed(lookup(keyed(docs), guesses, KEY), results)
 
     def keep_identified(
         self, docs: DataFrame, min_score: float = MIN_SCORE, languages: list[str] | None = None
     ) -> DataFrame:
         """The rows, unchanged, that score above ``min_score`` for one of ``languages`` (any, by
         default). A model that learned no language rejects only texts without a letter."""
-        if not self.lexicon.languages:
+        if not self.languages:
             return docs.where(F.col("text").rlike(r"\p{L}"))
-        wanted = F.col("guess.lang_pred").isin(list(languages or self.lexicon.languages))
-        return self._guess(docs).where(wanted & (F.col("guess.score") > min_score)).select("row.*")
-
-    def _guess(self, docs: DataFrame) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(self.lexicon))
-
-        def guess(texts: pa.Array) -> pa.Array:
-            return Lexicon(*shared.value).classify(texts)
-
-        # Marked as nondeterministic only so that the planner evaluates it once per row.
-        guesser = F.arrow_udf(guess, "lang_pred string, score double").asNondeterministic()
-        return docs.select(F.struct("*").alias("row"), guesser(_valid_text()).alias("guess"))
+        wanted = F.col("lang_pred").isin(list(languages or self.languages))
+        rejected = self.predict(docs).where(~wanted | (F.col("score") <= min_score))
+        return without(docs, materialize(rejected.select(*KEY)))
+
+    def _look_up(self, words: DataFrame, work: Workspace) -> DataFrame:
+        """``word_id, language, saving``. Each size of feature scores what the last left open."""
+        found = []
+        for size in _BACKOFF:
+            words = words.select("word", _word_id())
+            parts = words.select("word_id", _features_of(size))
+            table = self.features.where(F.col("size") == size).select("feature", "savings")
+            n_known = F.sum("n").over(Window.partitionBy("word_id"))
+            mean = F.round(F.col("sum") / n_known).cast("long")
+            scored = work.store(
+                join_growing(parts, table, "feature", "inner")
+                .select("word_id", F.posexplode("savings").alias("place", "entry"))
+                .groupBy("word_id", "entry.language")
+                .agg(F.sum("entry.saving").alias("sum"), F.count_if(F.col("place") == 0).alias("n"))
+                .select("word_id", "language", mean.alias("saving"))
+            )
+            found.append(scored)
+            if size == _BACKOFF[-1]:
+                break
+            words = work.store(join_growing(words, scored, "word_id", "left_anti"))
+            if words.isEmpty():
+                break
+        return stack(found)
+
+    def _verdict(self) -> tuple[Column, Column]:
+        """The winner and its share, with the evidence of ``n`` words counted ``sqrt(n)`` times:
+        the words of one text are far from independent."""
+        judged = (F.col("n_words") > 0) & F.lit(bool(self.languages))
+        best, weight = F.array_max("evidence"), _QUANTUM / F.sqrt("n_words")
+        place = F.array_position("evidence", best).cast("int")
+        winner = F.element_at(_names(list(self.languages)), place)
+        odds = F.aggregate("evidence", F.lit(0.0), lambda s, own: s + F.exp((own - best) * weight))
+        return (
+            F.when(judged, winner).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(judged, 1 / odds).otherwise(0.0).alias("score"),
+        )
 
 
 def _valid_text() -> Column:
-    return F.make_valid_utf8(text_or_empty())
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
+def _word_id() -> Column:
+    """Stands for a ``word`` beside its n-grams, since a word can be as long as a text."""
+    return F.xxhash64("word").alias("word_id")
+
+
+def _names(languages: list[str]) -> Column:
+    return F.lit(languages).cast("array<string>")
+
+
+def _features_of(size: int) -> Column:
+    """The ``word`` itself, or each of its n-grams. All but single letters see the word's edges."""
+    if size == _WHOLE_WORD:
+        return F.col("word").alias("feature")
+    edge = F.lit(" " if size > 1 else "")
+    grams = F.regexp_extract_all(F.concat(edge, "word", edge), F.lit(f"(?=(.{{{size}}}))."), 1)
+    return F.explode(grams).alias("feature")
+
+
+def _feature_table(words: DataFrame, languages: list[str], work: Workspace) -> DataFrame:
+    """``size, feature, n, savings`` from the counts of each language's words.
+
+    A feature that a language lacks is taken to occur half a time in the best attested language.
+    """
+    kind = ["lang", "size"]
+    uses = (words.select("lang", F.lit(n).alias("size"), "n", _features_of(n)) for n in _BACKOFF)
+    counts = work.store(stack(uses).groupBy(*kind, "feature").agg(F.sum("n").alias("n")))
+    totals = counts.groupBy(*kind).agg(F.sum("n").alias("total"))
+    lacking = 0.5 / F.max("total").over(Window.partitionBy("size"))
+    saving = F.log(F.col("n") / F.col("total") / F.col("lacking"))
+    entry = F.struct(
+        (F.array_position(_names(languages), F.col("lang")) - 1).cast("int").alias("language"),
+        F.round(saving / _QUANTUM).cast("long").alias("saving"),
+    )
+    return (
+        lookup(counts, work.store(totals.withColumn("lacking", lacking)), kind)
+        .groupBy("size", "feature")
+        .agg(F.sum("n").alias("n"), F.collect_list(entry).alias("savings"))
+    )
+
+
+def _frequent(features: DataFrame, n_languages: int, max_entries: int) -> Lexicon:
+    """The words down to the lowest power of two in count at which all their entries still fit."""
+    words = features.where(F.col("size") == _WHOLE_WORD).withColumn("power", F.floor(F.log2("n")))
+    sizes = sorted(words.groupBy("power").agg(F.sum(F.size("savings"))).collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [power for (power, _), total in zip(sizes, totals) if total <= max_entries]
+    entries = (
+        words.where(F.col("power").isin(fitting))
+        .select(F.arrow_udf(hash_words, "long")("feature").alias("word"), F.inline("savings"))
+        .toArrow()
+        .sort_by("word")
+    )
+    return Lexicon(n_languages, *(column.to_numpy() for column in entries.columns))

@@ -1,9 +1,4 @@
-"""The work of language identification inside a task: counting features, and scoring texts.
-
-A word that any language knows costs each language its negative log frequency there. An unknown
-word costs the mean over its known n-grams of the greatest length at which it has any. The
-language with the lowest cost over all words of a text wins.
-"""
+"""The work of language identification inside a task: counting words, and weighing frequent ones."""
 
 import unicodedata
 from collections.abc import Iterator
@@ -18,6 +13,7 @@ from rostrum.llm.arrays import (
     encode,
     marked_runs,
     offsets_of,
+    owners,
     pack,
     ranges,
     text_blocks,
@@ -29,34 +25,26 @@ from rostrum.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-UNDETERMINED = "und"
-LONGEST_GRAM = 4
-
-# The length under which whole words are filed among the n-grams.
-_WHOLE_WORD = 0
-_EDGE = ord(" ")
 # A word is looked up once per block, however often it occurs.
 _BLOCK_BYTES = 4 << 20
 
 
 class _Words(NamedTuple):
-    """The words of some texts as numbers, and the spelling, between edge marks, of each number."""
+    """The words of some texts as numbers, how many each text has, and each number's spelling."""
 
     codes: np.ndarray
     counts: np.ndarray
-    spelling: np.ndarray
-    offsets: np.ndarray
+    spellings: pa.Array
 
-    def grams(self, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each n-gram of the ``chosen`` distinct words: its word, its start and its end."""
-        starts, ends = self.offsets[chosen], self.offsets[chosen + 1]
-        if size == _WHOLE_WORD:
-            return chosen, starts, ends
-        if size == 1:
-            starts, ends = starts + 1, ends - 1
-        counts = np.maximum(ends - starts - size + 1, 0)
-        starts = ranges(starts, counts)
-        return np.repeat(chosen, counts), starts, starts + size
+    def tally(self, chosen: np.ndarray) -> pa.Array:
+        """For each text, a list of its ``chosen`` distinct words and how often it has them."""
+        uses, width = chosen[self.codes], len(chosen) + 1
+        cells = owners(self.counts)[uses] * width + self.codes[uses]
+        cells, n = np.unique(cells, return_counts=True)
+        text, code = np.divmod(cells, width)
+        offsets = np.searchsorted(text, np.arange(len(self.counts) + 1)).astype(np.int32)
+        tallies = pa.StructArray.from_arrays([self.spellings.take(code), n], ["word", "n"])
+        return pa.ListArray.from_arrays(offsets, tallies)
 
 
 def _split(texts: Values) -> _Words:
@@ -76,8 +64,8 @@ def _split(texts: Values) -> _Words:
         counts.append(np.diff(np.searchsorted(starts[lettered], offsets)))
     codes, distinct = encode(pa.chunked_array(words))
     letters, offsets = unpack(distinct, np.uint32)
-    spelling = np.insert(letters, np.repeat(offsets, 2)[1:-1], _EDGE)
-    return _Words(codes, np.concatenate(counts), spelling, offsets + 2 * np.arange(len(offsets)))
+    spaced = np.insert(letters, offsets[1:], ord(" ")).tobytes().decode("utf-32-le")
+    return _Words(codes, np.concatenate(counts), pc.split_pattern([spaced], " ").flatten()[:-1])
 
 
 def _fold(character: str) -> int:
@@ -86,72 +74,55 @@ def _fold(character: str) -> int:
     return ord(character.lower()[0]) if kind == "L" else -ord(character) if kind == "M" else 0
 
 
-def _features(hashes: np.ndarray, size: int) -> np.ndarray:
-    return (hashes + np.uint64(size)).view(np.int64)
-
-
-def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each language uses each word and n-gram in a block of ``lang, text`` rows."""
-    hasher = PolynomialHash()
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each language uses each word in a block of ``lang, text`` rows."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         language_of, languages = encode(block["lang"])
         for number, language in enumerate(languages):
-            words = _split(block["text"].filter(language_of == number))
-            uses, prefixes = np.bincount(words.codes), hasher.prefixes(words.spelling)
-            for size in range(LONGEST_GRAM + 1):
-                word, starts, ends = words.grams(np.arange(len(uses)), size)
-                codes, features = encode(_features(hasher.between(prefixes, starts, ends), size))
-                yield pa.record_batch(
-                    {
-                        "lang": pa.repeat(language, len(features)),
-                        "size": np.full(len(features), size, np.int32),
-                        "feature": features,
-                        "n": np.bincount(codes, uses[word]).astype(np.int64),
-                    }
-                )
+            codes, _, words = _split(block["text"].filter(language_of == number))
+            yield pa.record_batch(
+                {"lang": pa.repeat(language, len(words)), "word": words, "n": np.bincount(codes)}
+            )
+
+
+def hash_words(words: pa.Array) -> pa.Array:
+    """The numbers under which a ``Lexicon`` lists the words."""
+    hasher, (letters, offsets) = PolynomialHash(), unpack(words)
+    hashes = hasher.between(hasher.prefixes(letters), offsets[:-1], offsets[1:])
+    return pa.array(hashes.view(np.int64))
 
 
 class Lexicon(NamedTuple):
-    """Entries sorted by feature: a language that knows it, and how much less than an unknown
-    feature it costs there."""
+    """Entries sorted by the hash of a word: a language that knows it, and its saving there."""
 
-    languages: tuple[str, ...]
-    features: np.ndarray
+    n_languages: int
+    words: np.ndarray
     language: np.ndarray
     savings: np.ndarray
 
-    def classify(self, texts: pa.Array) -> pa.Array:
-        """``lang_pred`` and ``score`` for each text."""
-        hasher, blocks = PolynomialHash(), text_cuts(texts, _BLOCK_BYTES)
-        return pa.concat_arrays([self._classify(texts[rows], hasher) for rows in blocks])
-
-    def _classify(self, texts: pa.Array, hasher: PolynomialHash) -> pa.Array:
-        """The score is the winner's share, with the evidence of ``n`` words counted ``sqrt(n)``
-        times: the words of one text are far from independent."""
-        words = _split(texts)
-        choice, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        judged = (words.counts > 0) & bool(self.languages)
-        if judged.any():
-            starts = offsets_of(words.counts)[:-1][judged]
-            savings = self._word_savings(words, hasher)
-            evidence = np.array([np.add.reduceat(row[words.codes], starts) for row in savings])
-            evidence /= np.sqrt(words.counts[judged])
-            choice[judged] = evidence.argmax(axis=0)
-            score[judged] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        names = pa.array([*self.languages, UNDETERMINED]).take(choice)
-        return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
-
-    def _word_savings(self, words: _Words, hasher: PolynomialHash) -> np.ndarray:
-        """By language and distinct word: how much less the word costs than a wholly unknown one."""
-        n_words, prefixes = len(words.offsets) - 1, hasher.prefixes(words.spelling)
-        savings, n_known = np.zeros((len(self.languages), n_words)), np.zeros(n_words, np.int64)
-        for size in (_WHOLE_WORD, *range(LONGEST_GRAM, 0, -1)):
-            word, starts, ends = words.grams(np.flatnonzero(n_known == 0), size)
-            codes, features = encode(_features(hasher.between(prefixes, starts, ends), size))
-            first = np.searchsorted(self.features, features.to_numpy())
-            found = (np.searchsorted(self.features, features.to_numpy(), "right") - first)[codes]
-            entries = ranges(first[codes], found)
-            cells = self.language[entries].astype(np.int64) * n_words + np.repeat(word, found)
-            savings += np.bincount(cells, self.savings[entries], savings.size).reshape(-1, n_words)
-            n_known += np.bincount(word[found > 0], minlength=n_words)
-        return savings / np.maximum(n_known, 1)
+    def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace ``text`` by ``n_words``, the ``evidence`` of its listed words for each language,
+        and a tally of its ``unlisted`` words."""
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            words = _split(block["text"])
+            hashes = hash_words(words.spellings).to_numpy()
+            first = np.searchsorted(self.words, hashes)
+            found = np.searchsorted(self.words, hashes, "right") - first
+            evidence = self._evidence(words, owners(found), ranges(first, found))
+            yield (
+                block.drop_columns("text")
+                .append_column("n_words", pa.array(words.counts))
+                .append_column("evidence", evidence)
+                .append_column("unlisted", words.tally(found == 0))
+            )
+
+    def _evidence(self, words: _Words, codes: np.ndarray, entries: np.ndarray) -> pa.Array:
+        """Each text's sum of savings by language, given the ``entries`` of the words' ``codes``."""
+        bounds = offsets_of(words.counts)
+        sums = np.zeros((len(words.counts), self.n_languages), np.int64)
+        for language in range(self.n_languages):
+            own = self.language[entries] == language
+            saving = np.zeros(len(words.spellings), np.int64)
+            saving[codes[own]] = self.savings[entries[own]]
+            sums[:, language] = np.diff(offsets_of(saving[words.codes])[bounds])
+        return pa.array(list(sums), pa.list_(pa.int64()))

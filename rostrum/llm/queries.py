@@ -109,5 +109,5 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the documents outside a held-out quarter."""
     docs, held_out = open_table(spark, data_dir, "documents"), _in_fold(2, 4)
-    guesses = LanguageModel.fit(docs.where(~held_out)).identify(docs.select("doc_id", "text"))
+    guesses = LanguageModel.fit(docs.where(~held_out)).predict(docs)
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -124,3 +124,35 @@ def best_fit_decreasing(lengths, capacity: int) -> int:
         free[room] -= room < capacity
         free[room - length] += 1
     return sum(free.values())
+
+
+def backoff_languages(labelled: list[tuple[str, str]], texts: list[str]) -> list[tuple[str, float]]:
+    """The language and score of each text of lower-case words, from one text per language."""
+
+    def features(word: str, size: int) -> list[str]:
+        padded = f" {word} " if size > 1 else word
+        return [padded[at : at + size] for at in range(len(padded) - size + 1)] if size else [word]
+
+    languages, samples = zip(*sorted(labelled))
+    counts = {
+        size: [Counter(f for w in text.split() for f in features(w, size)) for text in samples]
+        for size in (0, 4, 3, 2, 1)
+    }
+
+    def log_frequencies(word: str) -> list[float]:
+        for size, tables in counts.items():
+            known = [f for f in features(word, size) if any(f in table for table in tables)]
+            if known:
+                totals = [table.total() for table in tables]
+                return [
+                    sum(math.log(table[f] / total or 0.5 / max(totals)) for f in known) / len(known)
+                    for table, total in zip(tables, totals)
+                ]
+        return [0.0] * len(languages)
+
+    guesses = []
+    for words in map(str.split, texts):
+        sums = [sum(own) / math.sqrt(len(words)) for own in zip(*map(log_frequencies, words))]
+        odds = sum(math.exp(own - max(sums)) for own in sums)
+        guesses.append((languages[sums.index(max(sums))], 1 / odds))
+    return guesses

@@ -8,6 +8,7 @@ import pytest
 from rostrum.llm import queries
 from rostrum.llm.language_id import LanguageModel
 from tests.comparison import assert_same_rows
+from tests.llm.brute_force import backoff_languages
 from tests.llm.corpus import documents, prose, stored_rows
 
 LABELLED = "lang string, text string"
@@ -55,8 +56,21 @@ def test_the_model_keeps_to_its_bound_and_may_be_empty(spark):
     rows = [("early", prose(1, 5000, "abcdefg")), ("late", prose(2, 5000, "efghijk"))]
     bounded = LanguageModel.fit(spark.createDataFrame(rows, LABELLED), max_entries=500)
     docs = documents(spark, [(1, prose(3, 9, "efghijk"))])
-    assert 0 < len(bounded.lexicon.features) <= 500
+    assert 0 < len(bounded.lexicon.words) <= 500
     assert bounded.identify(docs).first().lang_pred == "late"
     empty = LanguageModel.fit(spark.createDataFrame([], LABELLED))
     assert empty.identify(docs).first()[-2:] == ("und", 0.0)
     assert_same_rows(empty.keep_identified(docs), docs)
+
+
+@pytest.mark.parametrize("max_entries", [0, 300, 10**6])
+def test_scores_equal_brute_force_however_little_is_broadcast(spark, max_entries):
+    alphabets = {"early": "abcdé", "middle": "cdéf𐐨", "late": "éf𐐨日本"}
+    rows = [(name, prose(1, 2000, letters)) for name, letters in alphabets.items()]
+    texts = [prose(n, 1 + n % 5, "abcdéf𐐨日本qz") for n in range(60)]
+    texts += [prose(1, 3, letters) for letters in alphabets.values()] + ["cdé" * 50_000, "qz"]
+    model = LanguageModel.fit(spark.createDataFrame(rows, LABELLED), max_entries)
+    guesses = model.predict(documents(spark, enumerate(texts)))
+    expected = [(n, *guess) for n, guess in enumerate(backoff_languages(rows, texts))]
+    assert len(model.lexicon.words) <= max_entries
+    assert_same_rows(guesses.select("doc_id", "lang_pred", "score"), expected, tolerance=1e-6)
