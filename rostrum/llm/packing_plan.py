@@ -14,7 +14,7 @@ import numpy as np
 N_GROUPS = 384
 # The shares of the capacity up to which pieces count as small, each with a divisor of the number of
 # groups: the more large pieces fit one sequence, the more each group costs to optimise.
-SMALL_SHARES = {1 / 4: 1, 1 / 16: 4}
+SMALL_SHARES = {1 / 3: 1, 1 / 4: 1, 1 / 16: 4}
 
 # The optimisation stops once it is provably within this share of the fewest sequences. Every mix
 # on the way covers the demand, so a run that stalls can be ended too.
