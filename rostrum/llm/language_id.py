@@ -191,8 +191,13 @@ def _feature_table(words: DataFrame, languages: list[str], work: Workspace) -> D
 
 
 def _frequent(features: DataFrame, n_languages: int, max_entries: int) -> Lexicon:
-    """The words down to the lowest power of two in count at which all their entries still fit."""
-    words = features.where(F.col("size") == _WHOLE_WORD).withColumn("power", F.floor(F.log2("n")))
+    """The words down to the lowest power of two in count at which all their entries still fit.
+
+    Words seen only once are left to the joins at every size. They are most of any vocabulary, and
+    a broadcast would copy each to all workers for a single use.
+    """
+    words = features.where((F.col("size") == _WHOLE_WORD) & (F.col("n") > 1))
+    words = words.withColumn("power", F.floor(F.log2("n")))
     sizes = sorted(words.groupBy("power").agg(F.sum(F.size("savings"))).collect(), reverse=True)
     totals = accumulate(size for _, size in sizes)
     fitting = [power for (power, _), total in zip(sizes, totals) if total <= max_entries]
