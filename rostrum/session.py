@@ -1,5 +1,6 @@
 """Creating a Spark session and running work on it."""
 
+import socket
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP, every short Python task waits some 40 ms for a delayed acknowledgement. Clusters keep
+# their own setting, because their temporary folders can be too long for the path of a socket.
+LOCAL_CONF = {"spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower()}
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -33,6 +37,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("rostrum")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_CONF)
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
