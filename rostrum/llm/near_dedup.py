@@ -4,8 +4,10 @@
 2. Every shingle's document frequency is counted over all texts. Shards of texts send their
    tallies to ranges of hashes as packed arrays, and get the totals back the same way.
 3. Consistent weighted samples are cut into bands, and texts with an equal band form a bucket.
-4. Each text is verified against the leaders of its buckets. Where that fails, it is verified
-   against the leader's other followers in tiles of bounded size, so no link in a bucket is lost.
+   Each text is sampled with and without IDF, which alone would pull large groups of copies apart.
+4. Each text is verified against the leaders of its buckets. If that leaves it outside a leader's
+   class, it is verified against the leader's other followers in tiles of bounded size, so no link
+   in a bucket is lost.
 5. The classes are the connected components of the verified links.
 """
 
@@ -21,6 +23,7 @@ from rostrum.llm.components import connected_components
 from rostrum.llm.documents import KEY, digest, keyed
 from rostrum.llm.shards import group_by_shard, number_in_part
 from rostrum.llm.weighted_minhash import (
+    WEIGHTING_BITS,
     MinHashSettings,
     answer_tallies,
     link_tile,
@@ -130,10 +133,23 @@ def _verified_links(vectors: DataFrame, settings: MinHashSettings, work: Workspa
     pairs = _followers(vectors, settings)
     pairs = lookup(lookup(pairs, vector_of("node"), "node"), vector_of("other"), "other")
     similarity = F.arrow_udf(pair_similarity, "double")("node_vector", "other_vector")
-    is_stray = (similarity < settings.least_similarity).alias("is_stray")
-    verdicts = work.store(pairs.select("node", "size", "other", is_stray))
-    to_leaders = verdicts.where(~F.col("is_stray")).select("node", "other")
-    return stack([to_leaders, _links_of_strays(verdicts, vectors, settings)])
+    is_similar = (similarity >= settings.least_similarity).alias("is_similar")
+    verdicts = work.store(pairs.select("node", "size", "other", is_similar))
+    roots = connected_components(_between_texts(verdicts.where("is_similar")), work)
+
+    for name in ("node", "other"):
+        text = F.shiftright(name, WEIGHTING_BITS)
+        verdicts = lookup(verdicts.withColumn("text", text), roots.toDF("text", "root"), "text")
+        verdicts = verdicts.withColumn(f"{name}_class", F.coalesce("root", "text")).drop("root")
+    is_stray = (F.col("node_class") != F.col("other_class")).alias("is_stray")
+    followers = work.store(verdicts.select("node", "size", "other", is_stray))
+    further = _between_texts(_links_of_strays(followers, vectors, settings))
+    return stack([roots.toDF("node", "other"), further])
+
+
+def _between_texts(links: DataFrame) -> DataFrame:
+    """Links between vectors as links between their texts."""
+    return links.select(*(F.shiftright(n, WEIGHTING_BITS).alias(n) for n in ("node", "other")))
 
 
 def _followers(vectors: DataFrame, settings: MinHashSettings) -> DataFrame:

@@ -1,7 +1,11 @@
 """The work of near-duplicate detection inside a task: counting, weighing, sampling and comparing.
 
-A text's vector gives each of its shingles the weight ``tf * (1 + ln((1 + N) / (1 + df)))``. Only
-shingles that some other text has too are listed; the weight of the rest is kept as a sum.
+A text has two vectors. One gives each shingle the weight ``tf * (1 + ln((1 + N) / (1 + df)))``, so
+that common boilerplate hardly sets texts apart. But near copies raise the ``df`` of all that they
+share, so under these weights a group drifts apart as it grows. The other vector has the weight
+``tf`` alone, which no other text can change. Either can link two texts.
+
+Only shingles that some other text has too are listed; the weight of the rest is kept as a sum.
 """
 
 from dataclasses import dataclass
@@ -20,11 +24,14 @@ ship_with_tasks(__name__)
 # Allows for rounding, so that a similarity exactly at the threshold counts.
 _SLACK = 1e-12
 _SHINGLES_AT_ONCE = 256
+# A vector's number is its text's, followed by this many bits that name the weighting.
+WEIGHTING_BITS = 1
 
 
 @dataclass(frozen=True)
 class MinHashSettings:
-    """Texts are linked if their weighted Jaccard similarity is at least ``threshold``.
+    """Texts are linked if their weighted Jaccard similarity, by TF-IDF or by term frequency alone,
+    is at least ``threshold``.
 
     A pair of similarity ``s`` shares a band with probability ``1 - (1 - s ** rows) ** bands``:
     by default 0.9996 at the threshold.
@@ -85,27 +92,45 @@ def answer_tallies(tallies: pa.Table) -> pa.Table:
 def sketch_shard(
     texts: pa.Table, answers: pa.Table, settings: MinHashSettings, n_texts: int
 ) -> pa.Table:
-    """The vector and the band keys of each text that can reach the threshold.
-
-    The similarity to any other text is at most the share of the weight in shared shingles.
-    """
-    text, hashes, frequency = _shingles(texts["text"], settings.shingle_words)
+    """Under both weightings, the vectors that can reach the threshold, with their band keys."""
+    shingles = _, hashes, frequency = _shingles(texts["text"], settings.shingle_words)
     known = unpack(answers["hashes"], np.uint64)[0]
     found = pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy()
     df = np.r_[unpack(answers["counts"], np.int64)[0], 1]
-    weights = frequency * (1 + np.log((1 + n_texts) / (1 + df)))[found]
-    total = np.bincount(text, weights, texts.num_rows).astype(float)
-    shared = np.bincount(text, weights * (found >= 0), texts.num_rows).astype(float)
+    idf = (1 + np.log((1 + n_texts) / (1 + df)))[found]
+    nodes = texts["node"].to_numpy()
+    return pa.concat_tables(
+        _sketches(nodes, shingles, found >= 0, weights, weighting, settings)
+        for weighting, weights in enumerate([frequency * idf, frequency.astype(float)])
+    )
+
+
+def _sketches(
+    nodes: np.ndarray,
+    shingles: Shingles,
+    is_shared: np.ndarray,
+    weights: np.ndarray,
+    weighting: int,
+    settings: MinHashSettings,
+) -> pa.Table:
+    """The vectors of one weighting, whose band keys never meet those of the other.
+
+    The similarity to any other text is at most the share of the weight in shared shingles.
+    """
+    text, hashes, _ = shingles
+    total = np.bincount(text, weights, len(nodes)).astype(float)
+    shared = np.bincount(text, weights * is_shared, len(nodes)).astype(float)
     able = (total > 0) & (shared >= settings.least_similarity * total)
 
-    bounds = np.searchsorted(text, np.arange(texts.num_rows + 1))
+    bounds = np.searchsorted(text, np.arange(len(nodes) + 1))
     own = [slice(bounds[row], bounds[row + 1]) for row in np.flatnonzero(able)]
     keys = [band_keys(hashes[rows], weights[rows], settings) for rows in own]
-    listed = able[text] & (found >= 0)
-    sizes = np.bincount(text[listed], minlength=texts.num_rows)[able]
+    keys = [bands << WEIGHTING_BITS | weighting for bands in keys]
+    listed = able[text] & is_shared
+    sizes = np.bincount(text[listed], minlength=len(nodes))[able]
     return pa.table(
         {
-            "node": texts["node"].filter(able),
+            "node": nodes[able] << WEIGHTING_BITS | weighting,
             "total": total[able],
             "unshared": (total - shared)[able],
             "size": sizes,

@@ -91,7 +91,8 @@ def without_repeated_lines(texts, edits=1):
 
 
 def near_duplicate_classes(texts_by_id: dict, size=5, threshold=0.8) -> dict:
-    """Each id's class, from the weighted Jaccard similarity of all pairs of distinct texts."""
+    """Each id's class, from the weighted Jaccard similarity of all pairs of distinct texts, by
+    TF-IDF and by term frequency alone."""
     first = {}
     for doc_id, text in sorted(texts_by_id.items()):
         first.setdefault(text or "", doc_id)
@@ -105,14 +106,15 @@ def near_duplicate_classes(texts_by_id: dict, size=5, threshold=0.8) -> dict:
         doc_id: {s: n * (1 + math.log((1 + len(first)) / (1 + df[s]))) for s, n in own.items()}
         for doc_id, own in counts.items()
     }
-    totals = {doc_id: sum(vector.values()) for doc_id, vector in vectors.items()}
+    weightings = [(w, {doc_id: sum(w[doc_id].values()) for doc_id in w}) for w in (vectors, counts)]
     shared = {doc_id: {s for s in vector if df[s] > 1} for doc_id, vector in vectors.items()}
     label = {doc_id: doc_id for doc_id in vectors}
     for a, b in combinations(vectors, 2):
-        common = sum(min(vectors[a][s], vectors[b][s]) for s in shared[a] & shared[b])
-        if common and common / (totals[a] + totals[b] - common) >= threshold - 1e-12:
-            low, high = sorted((label[a], label[b]))
-            label = {doc_id: low if own == high else own for doc_id, own in label.items()}
+        for weights, totals in weightings:
+            common = sum(min(weights[a][s], weights[b][s]) for s in shared[a] & shared[b])
+            if common and common / (totals[a] + totals[b] - common) >= threshold - 1e-12:
+                low, high = sorted((label[a], label[b]))
+                label = {doc_id: low if own == high else own for doc_id, own in label.items()}
     return {doc_id: label[first[text or ""]] for doc_id, text in texts_by_id.items()}
 
 
