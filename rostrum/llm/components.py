@@ -1,48 +1,5 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components, which the corpus operators share with the logistic model."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from rostrum.operators.components import connected_components
 
-from rostrum.operators.joins import lookup
-from rostrum.sources.scratch import Workspace
-
-
-def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
-    """``node, root`` for each node of the links ``node, other`` but the least of its component.
-
-    A node's links are only ever aggregated or joined, never gathered, so it may have any number.
-    """
-    edges = links.select(
-        F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
-    )
-    edges = work.store(edges.where("high > low").distinct())
-    while not _is_forest_of_stars(edges):
-        halfway = work.store(_large_star(edges))
-        work.discard(edges)
-        edges = work.store(_small_star(halfway))
-        work.discard(halfway)
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-
-
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbours over to its least one."""
-    moved = lookup(edges, _least_neighbours(edges, "low"), "low")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    moved = lookup(edges, _least_neighbours(edges, "high"), "high", "inner")
-    high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
-
-
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether no node has two lesser neighbours, or both a lesser and a greater one."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    ties = ends.groupBy("node").agg((F.sum("is_high") + 1 - F.min("is_high")).alias("ties"))
-    return ties.where("ties > 1").count() == 0
+__all__ = ["connected_components"]
