@@ -10,6 +10,7 @@ from rostrum.session import fits_broadcast, shuffle_partitions
 from rostrum.sources.hot_keys import HotKeys, Key, columns_of
 
 SALT = "_salt"
+COPY = "_salted_copy"
 
 
 def lookup(
@@ -44,36 +45,30 @@ def shuffled_lookup(
 ) -> DataFrame:
     """``lookup`` for a table that is not known to be small."""
     key = list(columns_of(key))
-    salted_rows, salted_table = _with_salt(rows, table, key, like)
-    return _in_order(salted_rows.join(salted_table, [SALT, *key], how), rows)
+    types = dict(table.dtypes)
+    theirs = {name: f"_key_{number}" for number, name in enumerate(key)}
+    left, right = rows, table.withColumnsRenamed(theirs)
+    # Spark only splits a shuffle that belongs to the join alone, and matching the hashes too keeps
+    # an aggregate or window on the same key from sharing it. As expressions they are not shuffled.
+    left_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
+    right_hash = F.xxhash64(*theirs.values())
+    profile = HotKeys(like, key) if isinstance(like, DataFrame) else like
+    is_hot = profile.is_hot(key) if profile else None
+    if is_hot is not None:
+        spread = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+        left = rows.withColumn(SALT, F.spark_partition_id() % spread)
+        right = table.withColumn(COPY, F.explode(F.sequence(F.lit(0), spread - 1)))
+        right = right.withColumnsRenamed(theirs)
+        left_hash = left_hash.bitwiseXOR(F.col(SALT))
+        right_hash = right_hash.bitwiseXOR(F.col(COPY))
+    matches = [left_hash == right_hash, *(F.col(name) == F.col(theirs[name]) for name in key)]
+    return _in_order(left.join(right, matches, how).drop(COPY, *theirs.values()), rows)
 
 
 def _in_order(joined: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *joined.drop(SALT, *rows.columns).columns)
 
 
-def _with_salt(
-    rows: DataFrame, table: DataFrame, key: list[str], like: HotKeys | DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a further join column: the key's hash, varied by task for hot keys.
-
-    Even unvaried it has a use. Spark only splits a shuffle that belongs to the join alone, and
-    the further column keeps an aggregate or window on the same key from sharing it.
-    """
-    types = dict(table.dtypes)
-    key_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
-    profile = HotKeys(like, key) if isinstance(like, DataFrame) else like
-    is_hot = profile.is_hot(key) if profile else None
-    if is_hot is None:
-        return rows.withColumn(SALT, key_hash), table.withColumn(SALT, key_hash)
-    spread = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
-    return (
-        rows.withColumn(SALT, key_hash.bitwiseXOR(F.spark_partition_id() % spread)),
-        copies.withColumn(SALT, key_hash.bitwiseXOR(F.col(SALT))),
-    )
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)
