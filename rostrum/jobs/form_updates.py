@@ -117,7 +117,7 @@ class RepairableFeatures:
         rows = stored = self.table.read()
         for entity, ids in {"driver": F.col("driver_id"), "team": teams}.items():
             marked = winners.select(ids).distinct().withColumn(f"{entity}_touched", F.lit(True))
-            rows = lookup(rows, marked, ENTITIES[entity])
+            rows = lookup(rows, materialize(marked), ENTITIES[entity])
         return rows.where(F.col("driver_touched") | F.col("team_touched")).select(*stored.columns)
 
     def _renew(self, histories: DataFrame, winners: DataFrame) -> DataFrame:
