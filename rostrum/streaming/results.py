@@ -18,6 +18,7 @@ from rostrum.operators.entries import (
 )
 from rostrum.operators.form import current_form, latest_entries
 from rostrum.operators.joins import lookup
+from rostrum.session import fits_broadcast
 from rostrum.settings import ENTRY_KEY, LABEL, STARTER_KEY, FormSettings
 from rostrum.sources.hot_keys import HotKeys
 from rostrum.sources.scratch import materialize
@@ -51,10 +52,11 @@ def start_entries(
     def append(arrived: DataFrame, batch: int) -> None:
         new = materialize(arrived)
         hot = HotKeys(new, *RESULT_KEYS)
-        # Of the two largest static tables, only the races of this batch are shuffled.
-        race_ids = new.select("race_id").distinct()
+        # The two largest static tables are cut down to the races of this batch, unless that would
+        # itself shuffle them whole.
+        race_ids = materialize(new.select("race_id").distinct())
         races, runs = (
-            lookup(table, race_ids, "race_id", "left_semi")
+            lookup(table, race_ids, "race_id", "left_semi") if fits_broadcast(race_ids) else table
             for table in (tables.calendar, tables.qualifying)
         )
         entries = with_names(with_qpos(placed_results(new, races, hot), runs, hot), tables, hot)

@@ -2,6 +2,8 @@
 
 from rostrum.jobs.form_updates import RepairableFeatures
 from rostrum.sources.scratch import materialize
+from rostrum.sources.tables import Tables
+from rostrum.streaming import results
 from tests.test_hot_keys import plan_of
 
 
@@ -13,3 +15,12 @@ def test_many_results_of_few_drivers_find_their_histories_unshuffled(spark, sess
     was = "named_struct('constructor_id', 1L, 'result_id', xxhash64(id)) AS was"
     touched = stored._touched_by(materialize(spark.range(50_000).selectExpr(*ids, was)))
     assert "SortMergeJoin" not in plan_of(touched) and touched.count() == 20
+
+
+def test_a_batch_of_very_many_races_adds_no_shuffle(spark, session_conf, rough_dir, monkeypatch):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables, plans = Tables(spark, rough_dir), []
+    monkeypatch.setattr(results, "start_batches", lambda rows, append, *_: append(rows, 0))
+    monkeypatch.setattr(results, "write_table", lambda rows, *_: plans.append(plan_of(rows)))
+    results.start_entries(tables.race_results, tables, "unused")
+    assert len(plans) == 1 and "LeftSemi" not in plans[0]
