@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rostrum.functions.missing import all_present, nan_to_null
 from rostrum.functions.parsing import parse_whole
 from rostrum.operators.dedupe import best_results
-from rostrum.operators.joins import lookup
+from rostrum.operators.joins import lookup, nested_lookup, shuffled_lookup
 from rostrum.session import fits_broadcast
-from rostrum.settings import ENTRY_KEY, LABEL, PODIUM_PLACES, STARTER_KEY
+from rostrum.settings import ENTRY_KEY, LABEL, PAIRING_KEY, PODIUM_PLACES, STARTER_KEY
 from rostrum.sources.hot_keys import HotKeys
 from rostrum.sources.schemas import ENTRIES
 from rostrum.sources.tables import Tables
@@ -118,10 +118,22 @@ def with_team_name(
 
 
 def join_entries(tables: Tables) -> DataFrame:
-    """The entry table: one row per placed result, with its context from all six sources."""
-    results = with_qpos(_placed(tables.race_results), tables.qualifying, tables.hot_results)
-    joins = [*_name_joins(tables), (_placed(tables.races), "race_id", "inner")]
-    entries = _with_circuit(_joined(results, joins, tables.hot_results), tables)
+    """The entry table: one row per placed result, with its context from all six sources.
+
+    Where the sources are too large to broadcast, drivers and teams share one shuffle of the
+    results, and races and qualifying another.
+    """
+    results, like, small, large = _placed(tables.race_results), tables.hot_results, [], []
+    for join in _name_joins(tables):
+        (small if fits_broadcast(join[0]) else large).append(join)
+    if small:
+        results = _joined(results, large, like)
+    else:
+        pairings = _joined(results.select(*PAIRING_KEY).distinct(), large, like)
+        results = shuffled_lookup(results, pairings, PAIRING_KEY, like=like, match_nulls=True)
+    positions = best_qualifying_positions(tables.qualifying)
+    results = nested_lookup(results, _placed(tables.races), positions, STARTER_KEY, like)
+    entries = _with_circuit(_joined(results, small, like), tables)
     numbers = {"position": parse_whole(F.col("position")), "points": nan_to_null("points")}
     return entries.withColumns(numbers).select(*ENTRIES)
 

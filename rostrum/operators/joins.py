@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.session import fits_broadcast, shuffle_partitions
@@ -11,6 +11,7 @@ from rostrum.sources.hot_keys import HotKeys, Key, columns_of
 
 SALT = "_salt"
 COPY = "_salted_copy"
+OFFERED = "_offered_value"
 
 
 def lookup(
@@ -42,6 +43,7 @@ def shuffled_lookup(
     key: Key,
     how: str = "left",
     like: HotKeys | DataFrame | None = None,
+    match_nulls: bool = False,
 ) -> DataFrame:
     """``lookup`` for a table that is not known to be small."""
     key = list(columns_of(key))
@@ -61,10 +63,47 @@ def shuffled_lookup(
         right = right.withColumnsRenamed(theirs)
         left_hash = left_hash.bitwiseXOR(F.col(SALT))
         right_hash = right_hash.bitwiseXOR(F.col(COPY))
-    matches = [left_hash == right_hash, *(F.col(name) == F.col(theirs[name]) for name in key)]
+
+    def agree(name: str) -> Column:
+        own, other = F.col(name), F.col(theirs[name])
+        return own.eqNullSafe(other) if match_nulls else own == other
+
+    matches = [left_hash == right_hash, *map(agree, key)]
     return _in_order(left.join(right, matches, how).drop(COPY, *theirs.values()), rows)
 
 
+def nested_lookup(
+    rows: DataFrame, groups: DataFrame, members: DataFrame, key: tuple[str, str], like: HotKeys
+) -> DataFrame:
+    """Two lookups that shuffle ``rows`` at most once, for a ``key`` of a group and its member.
+
+    Rows without a match in ``groups`` are dropped. ``members`` has at most one row per key, and
+    one further column, which is null without a match. ``like`` knows the hot groups and keys.
+    """
+    group, member = key
+    if fits_broadcast(members):
+        return lookup(lookup(rows, groups, group, "inner", like), members, key)
+    [value] = members.drop(*key).columns
+    columns = [*rows.columns, *groups.drop(group).columns, value]
+    rows, members, place = rows.where(F.isnotnull(group)), members.dropna(), [group]
+    if (is_hot := like.is_hot(group)) is not None:
+        # A hot group is divided by member, and a hot member's value goes to all its parts.
+        spread = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+        is_repeated = like.is_hot(key)
+        copies = F.lit(1) if is_repeated is None else F.when(is_repeated, spread).otherwise(1)
+        home = F.pmod(F.hash(F.col(member).cast("string")), spread)
+        rows = rows.withColumn(SALT, (home + F.spark_partition_id() % copies) % spread)
+        members = members.withColumn(SALT, F.explode(F.sequence(home, home + copies - 1)))
+        members = members.withColumn(SALT, F.col(SALT) % spread)
+        groups = groups.withColumn(SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
+        place.append(SALT)
+    # A join on the whole key would need a shuffle of its own. A window shares that of the groups.
+    both = rows.unionByName(members.withColumnRenamed(value, OFFERED), allowMissingColumns=True)
+    found = F.max(OFFERED).over(Window.partitionBy(*place, member))
+    matched = both.repartition(*place).withColumn(value, found).where(F.isnull(OFFERED))
+    return matched.join(groups, place).select(*columns)
+
+
 def _in_order(joined: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *joined.drop(SALT, *rows.columns).columns)
 

@@ -8,6 +8,8 @@ ENTRY_KEY = ("year", "round", "driver_id")
 CHRONOLOGY = ("year", "round", "race_id", "driver_id")
 # What ties a result, a qualifying run and a logged score to each other.
 STARTER_KEY = ("race_id", "driver_id")
+# A driver in a team. Each such pairing has many results.
+PAIRING_KEY = ("driver_id", "constructor_id")
 
 LABEL = "y_podium"
 PODIUM_PLACES = 3

@@ -5,13 +5,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostrum.settings import STARTER_KEY
+from rostrum.settings import PAIRING_KEY, STARTER_KEY
 from rostrum.sources import schemas
 from rostrum.sources.hot_keys import HotKeys
 from rostrum.sources.schemas import Schema, available_columns, ddl
 
 # The keys by which results are joined to the other tables.
-RESULT_KEYS = ("race_id", STARTER_KEY, "driver_id", "constructor_id")
+RESULT_KEYS = ("race_id", STARTER_KEY, "driver_id", "constructor_id", PAIRING_KEY)
 
 
 def read_table(
@@ -49,7 +49,7 @@ class Tables:
 
     @cached_property
     def hot_results(self) -> HotKeys:
-        """The hot races, starters, drivers and teams among the results."""
+        """The hot races, starters, drivers, teams and pairings among the results."""
         return HotKeys(self.race_results, *RESULT_KEYS)
 
     @cached_property

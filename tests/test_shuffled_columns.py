@@ -2,9 +2,13 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from rostrum.operators.entries import join_entries
-from rostrum.operators.joins import lookup
+from rostrum.operators.joins import lookup, nested_lookup
+from rostrum.sources.hot_keys import HotKeys
 from rostrum.sources.tables import Tables
+from tests.comparison import assert_same_rows
 from tests.test_hot_keys import plan_of
 
 
@@ -25,3 +29,28 @@ def test_results_are_not_shuffled_with_the_text_of_circuits(spark, session_conf,
     of_results = [columns for columns in shuffles if "result_id" in columns]
     assert not any("location" in columns for columns in of_results)
     assert sum("date" in columns for columns in of_results) == 1
+
+
+def test_two_shuffles_bring_four_sources_to_the_results(spark, session_conf, rough_dir):
+    expected = join_entries(Tables(spark, rough_dir)).collect()
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = join_entries(Tables(spark, rough_dir))
+    before_circuits = [columns for columns in shuffled_columns(entries) if "date" not in columns]
+    assert sum("result_id" in columns for columns in before_circuits) == 2
+    assert_same_rows(entries, expected)
+
+
+def test_a_nested_lookup_spreads_hot_groups_and_members_and_equals_two_joins(spark, session_conf):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    key = ("group", "member")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "IF(id % 10 = 0, nullif(id % 70, 20), 1) AS group",
+        "IF(id % 2 = 1, 5, nullif(id % 97, 3)) AS member",
+    )
+    groups = spark.range(45).selectExpr("id % 41 AS group", "-id AS name")
+    members = spark.range(4000).selectExpr(
+        "id DIV 80 AS group", "nullif(id % 80, 3) AS member", "nullif(id % 9, 0) AS value"
+    )
+    joined = nested_lookup(rows, groups, members, key, HotKeys(rows, "group", key))
+    assert_same_rows(joined, rows.join(groups, "group").join(members, list(key), "left"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 55_000
