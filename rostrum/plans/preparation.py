@@ -85,7 +85,7 @@ def resolve_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None =
 def clean_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored entry table as validated, labelled entries, one per season, round and driver."""
     folder = output_folder(spark, out_dir)
-    cleaned = clean_entry_table(build_entry_table(spark, data_dir, folder), folder)
+    cleaned = clean_entry_table(build_entry_table(spark, data_dir, folder), folder, is_stored=True)
     outcome = ["grid", "qpos", "position_order", "points", LABEL]
     names = ["driver_ref", "constructor_name", "country"]
     return cleaned.select(*ENTRY_IDS, "circuit_id", *outcome, *names)
