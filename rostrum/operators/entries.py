@@ -1,7 +1,8 @@
 """From filed results to entries: joining, cleaning and labelling."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +65,23 @@ def resolve_results(results: DataFrame, races: DataFrame) -> DataFrame:
     return best_results(placed_results(results, races).select(*RESOLVED_COLUMNS))
 
 
-def best_qualifying_positions(qualifying: DataFrame) -> DataFrame:
-    """``qpos``, the best position over all runs, per race and driver."""
-    runs = qualifying.where(all_present(STARTER_KEY))
-    return runs.groupBy(*STARTER_KEY).agg(F.min("position").alias("qpos"))
+def best_qualifying_positions(qualifying: DataFrame, per_batch: bool = False) -> DataFrame:
+    """``qpos``, the best position over all runs, per race and driver.
+
+    ``per_batch`` spares the shuffle: a starter may then keep one row of each batch that holds its
+    runs, and the caller takes the lowest.
+    """
+    runs, key = qualifying.where(all_present(STARTER_KEY)), list(STARTER_KEY)
+    if not per_batch:
+        return runs.groupBy(*key).agg(F.min("position").alias("qpos"))
+
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = pa.table(batch).group_by(key, use_threads=False).aggregate([("qpos", "min")])
+            yield from best.select([*key, "qpos_min"]).rename_columns([*key, "qpos"]).to_batches()
+
+    runs = runs.select(*key, F.col("position").alias("qpos"))
+    return runs.mapInArrow(lowest, runs.schema)
 
 
 def with_qpos(rows: DataFrame, qualifying: DataFrame, like: HotKeys | None = None) -> DataFrame:
@@ -120,8 +134,8 @@ def with_team_name(
 def join_entries(tables: Tables) -> DataFrame:
     """The entry table: one row per placed result, with its context from all six sources.
 
-    Where the sources are too large to broadcast, drivers and teams share one shuffle of the
-    results, and races and qualifying another.
+    Races and qualifying share one shuffle of the results. Where drivers and teams are too large to
+    broadcast, they share another.
     """
     results, like, small, large = _placed(tables.race_results), tables.hot_results, [], []
     for join in _name_joins(tables):
@@ -131,7 +145,7 @@ def join_entries(tables: Tables) -> DataFrame:
     else:
         pairings = _joined(results.select(*PAIRING_KEY).distinct(), large, like)
         results = shuffled_lookup(results, pairings, PAIRING_KEY, like=like, match_nulls=True)
-    positions = best_qualifying_positions(tables.qualifying)
+    positions = best_qualifying_positions(tables.qualifying, per_batch=True)
     results = nested_lookup(results, _placed(tables.races), positions, STARTER_KEY, like)
     entries = _with_circuit(_joined(results, small, like), tables)
     numbers = {"position": parse_whole(F.col("position")), "points": nan_to_null("points")}

@@ -75,14 +75,13 @@ def shuffled_lookup(
 def nested_lookup(
     rows: DataFrame, groups: DataFrame, members: DataFrame, key: tuple[str, str], like: HotKeys
 ) -> DataFrame:
-    """Two lookups that shuffle ``rows`` at most once, for a ``key`` of a group and its member.
+    """Two lookups that shuffle ``rows`` once, for a ``key`` of a group and its member.
 
-    Rows without a match in ``groups`` are dropped. ``members`` has at most one row per key, and
-    one further column, which is null without a match. ``like`` knows the hot groups and keys.
+    Rows without a match in ``groups`` are dropped. ``members`` has one or a few rows per key, and
+    one further column. A row gets its lowest value, or null without a match. The members grow with
+    the rows, so they are never broadcast. ``like`` knows the hot groups and keys.
     """
     group, member = key
-    if fits_broadcast(members):
-        return lookup(lookup(rows, groups, group, "inner", like), members, key)
     [value] = members.drop(*key).columns
     columns = [*rows.columns, *groups.drop(group).columns, value]
     rows, members, place = rows.where(F.isnotnull(group)), members.dropna(), [group]
@@ -99,7 +98,7 @@ def nested_lookup(
         place.append(SALT)
     # A join on the whole key would need a shuffle of its own. A window shares that of the groups.
     both = rows.unionByName(members.withColumnRenamed(value, OFFERED), allowMissingColumns=True)
-    found = F.max(OFFERED).over(Window.partitionBy(*place, member))
+    found = F.min(OFFERED).over(Window.partitionBy(*place, member))
     matched = both.repartition(*place).withColumn(value, found).where(F.isnull(OFFERED))
     return matched.join(groups, place).select(*columns)
 

@@ -54,3 +54,20 @@ def test_a_nested_lookup_spreads_hot_groups_and_members_and_equals_two_joins(spa
     joined = nested_lookup(rows, groups, members, key, HotKeys(rows, "group", key))
     assert_same_rows(joined, rows.join(groups, "group").join(members, list(key), "left"))
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 55_000
+
+
+def test_qualifying_never_passes_through_a_broadcast(spark, rough_dir):
+    plan = plan_of(join_entries(Tables(spark, rough_dir)))
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert broadcast and not any("qpos#" in columns for columns in broadcast)
+
+
+def test_qualifying_is_shuffled_once_and_the_best_run_of_any_batch_wins(
+    spark, session_conf, rough_dir
+):
+    session_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    tables, key = Tables(spark, rough_dir), ["race_id", "driver_id"]
+    entries = join_entries(tables)
+    assert len(shuffled_columns(entries)) == 1
+    best = tables.qualifying.groupBy(key).agg(F.min("position"))
+    assert_same_rows(entries.select(*key, "qpos"), entries.select(key).join(best, key, "left"))
